@@ -81,17 +81,22 @@ class KeyedTable:
             df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
         return df
 
-    def upsert(self, df: DataFrame, load_id: str | int | None = None) -> str:
+    def upsert(self, df: DataFrame, load_id: str | int | None = None, only_winners: bool = True) -> str:
         """Write the rows of ``df`` that win against the stored table.
 
         ``df`` must hold the key, value and order columns. Returns the load id
         used. Repeating a load id replaces that load's rows.
+
+        With ``only_winners`` the load is compared with the stored keys first,
+        so rows that would change nothing are not written. Streams turn it off:
+        each micro-batch then writes its own latest rows without scanning the
+        table, and reads resolve the winners.
         """
         load_id = str(load_id) if load_id is not None else uuid.uuid4().hex[:12]
         if not self.columns:
             self.columns = [c for c in df.columns if c not in self.order]
         incoming = latest_by_key(df.select(*self.columns, *self.order), self.keys, self.order)
-        stored = self._raw(exclude_load=load_id)
+        stored = self._raw(exclude_load=load_id) if only_winners else None
         if stored is not None:
             best = latest_by_key(stored.select(*self.keys, *self.order), self.keys, self.order)
             best = best.select(*[F.col(k).alias(f"_s_{k}") for k in self.keys],

@@ -87,10 +87,13 @@ def monthly_delays(raw: DataFrame) -> DataFrame:
     )
 
 
-def flight_samples(raw: DataFrame) -> DataFrame:
-    """Sampled flight lines to typed rows; ids, codes and causes are kept as given."""
+def flight_samples(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Sampled flight lines to typed rows; ids, codes and causes are kept as given.
+
+    With ``keep_raw`` every raw text column is kept beside the typed ones.
+    """
     return raw.select(
-        "batch_id", "line_no",
+        *(["*"] if keep_raw else ["batch_id", "line_no"]),
         F.col("flight_id").alias("id_vuelo"),
         F.col("origin_airport").alias("codigo_aeropuerto_origen"),
         F.col("dest_airport").alias("codigo_aeropuerto_destino"),
@@ -117,11 +120,12 @@ STATION_READINGS = [
 ]
 
 
-def station_observations(raw: DataFrame, keep_raw_weather: bool = False) -> DataFrame:
+def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_raw: bool = False) -> DataFrame:
     """Hourly station lines to the 21 typed columns of the station time series.
 
     With ``keep_raw_weather`` the present-weather text is kept as
-    ``raw_weather``, for storm flags that must read the code itself.
+    ``raw_weather``, for storm flags that must read the code itself; with
+    ``keep_raw`` every raw text column is kept beside the typed ones.
     """
     readings = {dst: C.clean_reading(src).alias(dst) for src, dst in STATION_READINGS}
     special = {
@@ -134,18 +138,19 @@ def station_observations(raw: DataFrame, keep_raw_weather: bool = False) -> Data
     }
     cols = [special.get(c, readings.get(c)) for c in S.STATION_COLUMNS]
     extra = [F.col("HourlyPresentWeatherType").alias("raw_weather")] if keep_raw_weather else []
-    return raw.select("batch_id", "line_no", *cols, *extra)
+    return raw.select(*(["*"] if keep_raw else ["batch_id", "line_no"]), *cols, *extra)
 
 
-def decode_aircraft(messages: DataFrame) -> DataFrame:
+def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Aircraft snapshot messages to one row per state, typed by slot.
 
     Broken JSON and NULL or empty state lists give no rows. A missing slot or
     a value of the wrong type is NULL. Callsigns keep their padding. The
-    message order columns and the state's position are kept for upserts.
+    message order columns and the state's position are kept for upserts;
+    ``extra`` message columns are carried through.
     """
-    decoded = messages.select(*S.MESSAGE_ORDER, F.from_json("value", S.AIRCRAFT_JSON).alias("j"))
-    states = decoded.select(*S.MESSAGE_ORDER, F.posexplode("j.states").alias("state_pos", "s"))
+    decoded = messages.select(*extra, *S.MESSAGE_ORDER, F.from_json("value", S.AIRCRAFT_JSON).alias("j"))
+    states = decoded.select(*extra, *S.MESSAGE_ORDER, F.posexplode("j.states").alias("state_pos", "s"))
     typed = []
     for slot, name, dtype in S.AIRCRAFT_SLOTS:
         v = F.get(F.col("s"), slot)
@@ -155,20 +160,20 @@ def decode_aircraft(messages: DataFrame) -> DataFrame:
             typed.append(v.alias(name))
         else:
             typed.append(v.try_cast(dtype).alias(name))
-    return states.select(*S.MESSAGE_ORDER, "state_pos", *typed).select(
-        *S.AIRCRAFT_COLUMNS, *S.AIRCRAFT_ORDER)
+    return states.select(*extra, *S.MESSAGE_ORDER, "state_pos", *typed).select(
+        *S.AIRCRAFT_COLUMNS, *S.AIRCRAFT_ORDER, *extra)
 
 
-def decode_weather(messages: DataFrame) -> DataFrame:
+def decode_weather(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Weather observation messages to 14 flat columns, one row per message.
 
     Undecodable messages come out with every column NULL (so a NULL ``lat``
-    marks them). Absent paths, an empty ``weather`` list or a wrongly typed
+    marks them). ``extra`` message columns are carried through. Absent paths, an empty ``weather`` list or a wrongly typed
     value give NULL in that column only. Only the first weather entry counts.
     """
     j = F.col("j")
     first = F.get(j.getField("weather"), 0)
-    return messages.select(*S.MESSAGE_ORDER, F.from_json("value", S.WEATHER_JSON).alias("j")).select(
+    return messages.select(*extra, *S.MESSAGE_ORDER, F.from_json("value", S.WEATHER_JSON).alias("j")).select(
         j.getField("coord").getField("lat").alias("lat"),
         j.getField("coord").getField("lon").alias("lon"),
         F.timestamp_seconds(j.getField("dt")).alias("dt"),
@@ -183,7 +188,7 @@ def decode_weather(messages: DataFrame) -> DataFrame:
         j.getField("snow").getField("1h").alias("snow_1h"),
         first.getField("main").alias("weather_main"),
         first.getField("description").alias("weather_description"),
-        *S.MESSAGE_ORDER,
+        *S.MESSAGE_ORDER, *extra,
     )
 
 

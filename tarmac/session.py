@@ -17,7 +17,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "tarmac", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs rely on.
 
     Times are read and shown in UTC, adaptive execution re-plans shuffles at
@@ -32,6 +32,8 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
