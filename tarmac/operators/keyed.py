@@ -120,6 +120,13 @@ class KeyedTable:
         won = latest_by_key(raw.select(*cols, *self.order), self.keys, self.order)
         return won if with_order else won.select(*cols)
 
+    def has_loads(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def load_rows(self, load_id: str) -> int:
+        """Rows written by one load."""
+        return self.spark.read.parquet(f"{self.path}/{LOAD_COLUMN}={load_id}").count()
+
     def loads(self) -> DataFrame:
         """Row counts per stored load."""
         raw = self._raw()

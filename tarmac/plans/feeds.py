@@ -214,6 +214,8 @@ class FeedSpec:
     columns: list[str]
     required: list[str]
     aside: list[str]
+    # Raw columns whose NULL makes a line a set-aside candidate (a pushed-down pre-filter).
+    aside_raw: tuple[str, ...] = ()
 
     def valid(self) -> Column:
         return _all_present(self.required)
@@ -226,11 +228,11 @@ class FeedSpec:
 
 
 FLIGHTS = FeedSpec("flights", flight_details, S.FLIGHT_KEY, S.DELIVERY_ORDER, S.FLIGHT_COLUMNS,
-                   ["fecha_vuelo", "ciudad_origen"], ["aerolinea"])
+                   ["fecha_vuelo", "ciudad_origen"], ["aerolinea"], ("Airline_Name",))
 FLIGHTS_WIDE = FeedSpec("flights_wide", flight_details, S.FLIGHT_WIDE_KEY, S.DELIVERY_ORDER,
                         S.FLIGHT_WIDE_COLUMNS, ["fecha_vuelo", "ciudad_origen"], [])
 MONTHLY = FeedSpec("monthly", monthly_delays, S.MONTHLY_KEY, S.DELIVERY_ORDER, S.MONTHLY_COLUMNS,
-                   ["fecha", "codigo_aeropuerto"], ["codigo_aerolinea"])
+                   ["fecha", "codigo_aeropuerto"], ["codigo_aerolinea"], ("carrier",))
 SAMPLES = FeedSpec("samples", flight_samples, S.SAMPLE_KEY, S.DELIVERY_ORDER, S.SAMPLE_COLUMNS,
                    ["id_vuelo"], [])
 STATIONS = FeedSpec("stations", station_observations, S.STATION_KEY, S.DELIVERY_ORDER, S.STATION_COLUMNS,

@@ -51,12 +51,20 @@ def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str |
     typed = typed.observe(obs, F.count(F.lit(1)).alias("read"),
                           F.count_if(spec.valid()).alias("valid"),
                           F.count_if(spec.set_aside()).alias("aside"))
-    table.upsert(typed.where(spec.storable()).select(*spec.columns, *spec.order), load_id)
+    first_load = not table.has_loads()
+    load_id = table.upsert(typed.where(spec.storable()).select(*spec.columns, *spec.order), load_id)
     metrics = obs.get
     if set_aside_path and spec.aside and metrics.get("aside", 0):
-        (spec.typer(raw).where(spec.set_aside()).write.mode("overwrite")
-         .parquet(f"{set_aside_path}/load={load_id or 'all'}"))
-    stored = table.read().count()
+        candidates = raw
+        if spec.aside_raw:
+            cond = None
+            for c in spec.aside_raw:
+                cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+            candidates = raw.where(cond)
+        (spec.typer(candidates).where(spec.set_aside()).write.mode("overwrite")
+         .parquet(f"{set_aside_path}/load={load_id}"))
+    # A first load holds one row per key already, so its row count (from file metadata) is the stored count.
+    stored = table.load_rows(load_id) if first_load else table.read().count()
     return LoadReport(spec.name, int(metrics.get("read", 0)), int(metrics.get("valid", 0)),
                       int(metrics.get("aside", 0)), int(stored))
 
