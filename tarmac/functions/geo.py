@@ -35,6 +35,11 @@ def _cell(c: Column) -> Column:
     return F.floor(c.cast("double") / CELL_DEG).cast("int")
 
 
+def _lon_cell(c: Column) -> Column:
+    """Longitude cell, wrapped so cells on both sides of the date line meet."""
+    return F.pmod(c, F.lit(int(round(360 / CELL_DEG))))
+
+
 def airport_candidates(airports: DataFrame, radius_km: float) -> DataFrame:
     """One row per grid cell with the airports whose radius reaches into it.
 
@@ -46,9 +51,10 @@ def airport_candidates(airports: DataFrame, radius_km: float) -> DataFrame:
     a = airports.select(F.col("airport_code").alias("code"), F.col("latitude").alias("lat"),
                         F.col("longitude").alias("lon"))
     a = a.withColumn("_lat_cell", F.explode(F.sequence(_cell(F.col("lat") - dlat), _cell(F.col("lat") + dlat))))
-    a = a.withColumn("_lon_cell", F.explode(F.sequence(_cell(F.col("lon") - dlon), _cell(F.col("lon") + dlon))))
+    a = a.withColumn("_lon_cell", F.explode(F.transform(
+        F.sequence(_cell(F.col("lon") - dlon), _cell(F.col("lon") + dlon)), _lon_cell)))
     return (a.groupBy("_lat_cell", "_lon_cell")
-             .agg(F.collect_list(F.struct("code", "lat", "lon")).alias("_cands")))
+             .agg(F.array_distinct(F.collect_list(F.struct("code", "lat", "lon"))).alias("_cands")))
 
 
 def _attach_candidates(points: DataFrame, airports: DataFrame, lat: str, lon: str,
@@ -56,7 +62,7 @@ def _attach_candidates(points: DataFrame, airports: DataFrame, lat: str, lon: st
     cands = airport_candidates(airports, radius_km)
     if cands.count() <= BROADCAST_ROW_LIMIT:
         cands = F.broadcast(cands)
-    p = points.withColumn("_lat_cell", _cell(F.col(lat))).withColumn("_lon_cell", _cell(F.col(lon)))
+    p = points.withColumn("_lat_cell", _cell(F.col(lat))).withColumn("_lon_cell", _lon_cell(_cell(F.col(lon))))
     return p.join(cands, ["_lat_cell", "_lon_cell"], "left").drop("_lat_cell", "_lon_cell")
 
 
