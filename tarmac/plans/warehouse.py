@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.cleaning import safe_ratio
+from tarmac.functions.sqltext import sql_date, sql_double, sql_float, sql_int, sql_latest, sql_local_datetime, sql_ratio
 from tarmac.operators.keyed import latest_by_key
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
@@ -290,3 +291,100 @@ def monthly_delay_yoy(spark: SparkSession, root: str) -> DataFrame:
     t = g.select("*", prev_year.alias("_py"), prev_share.alias("prev_share"))
     return t.where(F.col("_py") == F.col("year") - 1).select(
         "airport", "year", "month", "share", "prev_share", (F.col("share") - F.col("prev_share")).alias("change"))
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+
+_MONTHLY_TYPED_SQL = (
+    "SELECT batch_id, line_no, CASE WHEN year BETWEEN 1 AND 9999 AND (month IS NULL OR month BETWEEN 1 AND 12) "
+    "THEN make_date(year, coalesce(month, 1), 1) END AS fecha, airport AS codigo_aeropuerto, "
+    "carrier AS codigo_aerolinea, airport_name AS aeropuerto, carrier_name AS aerolinea, "
+    + ", ".join(f"{sql_int(src)} AS {dst}" for src, dst in feeds.MONTHLY_COUNTS) + ", "
+    + ", ".join(f"{sql_float(src)} AS {dst}" for src, dst in feeds.MONTHLY_MINUTES) + ", "
+    f"CAST({sql_double('pct_arr_del15')} * 100 AS FLOAT) AS pct_vuelos_retraso_15min FROM monthly_delay_stats"
+)
+
+MONTHLY_DELAYS_LOAD_SQL = (
+    "SELECT * EXCLUDE (batch_id, line_no) FROM (" + sql_latest(
+        f"SELECT * FROM ({_MONTHLY_TYPED_SQL}) WHERE fecha IS NOT NULL AND codigo_aeropuerto IS NOT NULL "
+        "AND codigo_aerolinea IS NOT NULL", "fecha, codigo_aeropuerto, codigo_aerolinea",
+        [c for c in feeds.MONTHLY.columns if c not in feeds.MONTHLY.key]) + ")"
+)
+
+_SAMPLES_TYPED_SQL = (
+    "SELECT batch_id, line_no, flight_id AS id_vuelo, origin_airport AS codigo_aeropuerto_origen, "
+    "dest_airport AS codigo_aeropuerto_destino, airline AS aerolinea, "
+    f"{sql_date('flight_date')} AS fecha_vuelo, "
+    f"{sql_local_datetime('scheduled_departure')} AS salida_programada, "
+    f"{sql_local_datetime('actual_departure')} AS salida_real, "
+    f"{sql_local_datetime('scheduled_arrival')} AS llegada_programada, "
+    f"{sql_local_datetime('actual_arrival')} AS llegada_real, "
+    f"{sql_int('departure_delay_min')} AS retraso_salida, {sql_int('arrival_delay_min')} AS retraso_llegada, "
+    "delay_cause AS causa_retraso FROM flight_samples"
+)
+
+FLIGHT_SAMPLES_LOAD_SQL = (
+    "SELECT * EXCLUDE (batch_id, line_no) FROM (" + sql_latest(
+        f"SELECT * FROM ({_SAMPLES_TYPED_SQL}) WHERE id_vuelo IS NOT NULL", "id_vuelo",
+        [c for c in feeds.SAMPLES.columns if c not in feeds.SAMPLES.key]) + ")"
+)
+
+FACT_FLIGHT_DELAYS_SQL = (
+    "SELECT codigo_aeropuerto AS airport, codigo_aerolinea AS carrier, year(fecha) AS year, "
+    "month(fecha) AS month, quarter(fecha) AS quarter, aeropuerto AS airport_name, aerolinea AS carrier_name, "
+    "CAST(vuelos_llegados AS DOUBLE) AS total_flights, CAST(vuelos_retraso_15min AS DOUBLE) AS delayed_flights, "
+    "CAST(vuelos_cancelados AS DOUBLE) AS cancelled_flights, CAST(vuelos_desviados AS DOUBLE) AS diverted_flights, "
+    "CAST(total_retrasos AS DOUBLE) AS total_delay_minutes, CAST(retrasos_aerolinea AS DOUBLE) AS carrier_delay, "
+    "CAST(retrasos_clima AS DOUBLE) AS weather_delay, CAST(retrasos_nas AS DOUBLE) AS nas_delay, "
+    "CAST(retrasos_seguridad AS DOUBLE) AS security_delay, "
+    "CAST(retrasos_aeronave_tardia AS DOUBLE) AS late_aircraft_delay, "
+    f"{sql_ratio('vuelos_retraso_15min', 'vuelos_llegados')} AS delay_rate, "
+    f"{sql_ratio('vuelos_cancelados', 'vuelos_llegados')} AS cancellation_rate, "
+    f"{sql_ratio('total_retrasos', 'vuelos_llegados')} AS avg_delay_per_flight, "
+    f"100.0 * {sql_ratio('retrasos_clima', 'total_retrasos')} AS weather_delay_pct, "
+    f"100.0 * {sql_ratio('retrasos_aerolinea', 'total_retrasos')} AS carrier_delay_pct "
+    f"FROM ({MONTHLY_DELAYS_LOAD_SQL})"
+)
+
+DIM_AIRPORTS_SQL = (
+    "SELECT airport AS airport_code, max({'y': year, 'm': month, 'n': airport_name}) "
+    "FILTER (WHERE airport_name IS NOT NULL).n AS airport_name "
+    f"FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY airport"
+)
+
+DIM_AIRLINES_SQL = (
+    "SELECT carrier AS carrier_code, max({'y': year, 'm': month, 'n': carrier_name}) "
+    "FILTER (WHERE carrier_name IS NOT NULL).n AS carrier_name "
+    f"FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY carrier"
+)
+
+MONTHLY_TRENDS_SQL = (
+    "SELECT year, month, sum(total_flights) AS total_flights, sum(delayed_flights) AS total_delayed_flights, "
+    "sum(total_delay_minutes) AS total_delay_minutes, sum(weather_delay) AS weather_delay_minutes, "
+    "sum(carrier_delay) AS carrier_delay_minutes, sum(nas_delay) AS nas_delay_minutes, "
+    "sum(late_aircraft_delay) AS late_aircraft_delay_minutes, "
+    f"{sql_ratio('sum(delayed_flights)', 'sum(total_flights)')} AS avg_delay_rate, "
+    f"make_date(year, month, 1) AS date FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY year, month"
+)
+
+ROUTE_ANALYSIS_SQL = (
+    "SELECT codigo_aeropuerto_origen AS origin_airport, codigo_aeropuerto_destino AS dest_airport, "
+    "aerolinea AS airline, CAST(count(*) AS INTEGER) AS total_flights, "
+    "CAST(count(*) FILTER (WHERE retraso_llegada > 15) AS INTEGER) AS delayed_flights, "
+    "avg(retraso_llegada) AS avg_delay_minutes, "
+    "CAST(count(*) FILTER (WHERE causa_retraso = 'WEATHER') AS INTEGER) AS weather_delays, "
+    "CAST(count(*) FILTER (WHERE causa_retraso = 'CARRIER') AS INTEGER) AS carrier_delays, "
+    "CAST(count(*) FILTER (WHERE retraso_llegada > 15) AS DOUBLE) / count(*) AS delay_rate "
+    f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE codigo_aeropuerto_origen IS NOT NULL "
+    "AND codigo_aeropuerto_destino IS NOT NULL AND aerolinea IS NOT NULL GROUP BY ALL"
+)
+
+FACT_FLIGHT_SAMPLES_SQL = (
+    "SELECT id_vuelo AS flight_id, fecha_vuelo AS flight_date, codigo_aeropuerto_origen AS origin_airport, "
+    "codigo_aeropuerto_destino AS dest_airport, aerolinea AS airline, "
+    "CAST(retraso_salida AS DOUBLE) AS departure_delay_min, CAST(retraso_llegada AS DOUBLE) AS arrival_delay_min, "
+    "CAST(retraso_llegada > 15 AS INTEGER) AS is_delayed, "
+    "CASE WHEN retraso_llegada <= 15 THEN 'ON_TIME' WHEN retraso_llegada <= 60 THEN 'MODERATE' "
+    "WHEN retraso_llegada > 60 THEN 'SEVERE' END AS delay_severity "
+    f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE fecha_vuelo IS NOT NULL"
+)
