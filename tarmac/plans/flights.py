@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.cleaning import safe_ratio
+from tarmac.functions.sqltext import sql_clock, sql_date, sql_duration, sql_int, sql_latest, sql_ratio
 from tarmac.operators.keyed import latest_by_key
 from tarmac.plans import feeds
-from tarmac.plans.warehouse import keyed_rows, samples_table
+from tarmac.plans.warehouse import FLIGHT_SAMPLES_LOAD_SQL, keyed_rows, samples_table
 from tarmac.sources.tables import read_table
 
 # Largest reference table joined map-side.
@@ -196,3 +197,122 @@ def rolling_delay_rate(spark: SparkSession, root: str, days: int = 30) -> DataFr
                        F.sum("day_flights").over(w).alias("window_flights"),
                        F.sum("_late").over(w).alias("window_late"))
     return out.select("*", safe_ratio("window_late", "window_flights").alias("rate"))
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+
+_ARRIVED_SQL = f"SELECT * FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE retraso_llegada IS NOT NULL"
+_DIST_MEASURES_SQL = ("count(*) AS flights, avg(retraso_llegada) AS mean_delay, "
+                      "quantile_cont(retraso_llegada, 0.5) AS median_delay, "
+                      "quantile_cont(retraso_llegada, 0.9) AS p90_delay, "
+                      "avg(CAST(retraso_llegada > 15 AS DOUBLE)) AS late_share")
+
+DELAY_DISTRIBUTION_SQL = " UNION ALL ".join(
+    f"SELECT '{dim}' AS dimension, {value} AS value, {_DIST_MEASURES_SQL} FROM ({_ARRIVED_SQL}) "
+    f"WHERE {value} IS NOT NULL GROUP BY {value}"
+    for dim, value in [("airport", "codigo_aeropuerto_origen"), ("airline", "aerolinea"),
+                       ("route", "codigo_aeropuerto_origen || '-' || codigo_aeropuerto_destino"),
+                       ("hour", "CAST(hour(salida_programada) AS VARCHAR)")])
+
+HOURLY_DEPARTURE_DELAY_PROFILE_SQL = (
+    "SELECT isodow(salida_programada) AS weekday, hour(salida_programada) AS hour, count(*) AS flights, "
+    "count(retraso_salida) AS departed, avg(retraso_salida) AS mean_departure_delay, "
+    f"{sql_ratio('count(*) FILTER (WHERE retraso_salida > 15)', 'count(retraso_salida)')} AS late_share "
+    f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE salida_programada IS NOT NULL GROUP BY ALL"
+)
+
+ROUTE_DELAY_RANKING_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY delay_rate DESC, flights DESC, origin_airport, dest_airport) AS INTEGER)"
+    " AS rank, origin_airport, dest_airport, flights, delay_rate, mean_delay FROM ("
+    "SELECT codigo_aeropuerto_origen AS origin_airport, codigo_aeropuerto_destino AS dest_airport, "
+    "count(*) AS flights, avg(CAST(retraso_llegada > 15 AS DOUBLE)) AS delay_rate, avg(retraso_llegada) AS mean_delay "
+    f"FROM ({_ARRIVED_SQL}) WHERE codigo_aeropuerto_origen IS NOT NULL AND codigo_aeropuerto_destino IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) >= 50) ORDER BY rank LIMIT 20"
+)
+
+ROLLING_DELAY_RATE_SQL = (
+    "SELECT airport, day, day_flights, window_flights, window_late, "
+    "CAST(window_late AS DOUBLE) / window_flights AS rate FROM (SELECT airport, day, day_flights, "
+    "sum(day_flights) OVER w AS window_flights, sum(late) OVER w AS window_late FROM ("
+    "SELECT codigo_aeropuerto_origen AS airport, fecha_vuelo AS day, count(*) AS day_flights, "
+    f"count(*) FILTER (WHERE retraso_llegada > 15) AS late FROM ({_ARRIVED_SQL}) "
+    "WHERE codigo_aeropuerto_origen IS NOT NULL AND fecha_vuelo IS NOT NULL GROUP BY ALL) "
+    "WINDOW w AS (PARTITION BY airport ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW))"
+)
+
+_FLIGHTS_TYPED_SQL = (
+    f"SELECT batch_id, line_no, {sql_date('Flight_Date')} AS fecha_vuelo, trim(Origin_City) AS ciudad_origen, "
+    "trim(Airline_Name) AS aerolinea, trim(Destination_City) AS ciudad_destino, "
+    "coalesce(Diverted_Flag = 'Diverted', false) AS desviado, "
+    "coalesce(Cancelled_Flag <> 'Not Cancelled', false) AS cancelado, "
+    "CASE WHEN coalesce(Cancelled_Flag <> 'Not Cancelled', false) THEN Cancellation_Code END AS codigo_cancelacion, "
+    + ", ".join(f"{sql_clock(sql_date('Flight_Date'), src)} AS {dst}" for src, dst in [
+        ("Scheduled_Departure_Time", "salida_programada"), ("Actual_Departure_Time", "salida_real"),
+        ("Scheduled_Arrival_Time", "llegada_programada"), ("Actual_Arrival_Time", "llegada_real")]) + ", "
+    + ", ".join(f"{sql_int(src)} AS {dst}" for src, dst in [
+        ("Departure_Delay_Minutes", "retraso_salida"), ("Arrival_Delay_Minutes", "retraso_llegada"),
+        ("Scheduled_Elapsed_Time_Minutes", "tiempo_programado_vuelo"),
+        ("Actual_Elapsed_Time_Minutes", "tiempo_real_vuelo")]) + ", "
+    + ", ".join(f"{sql_duration(src)} AS {dst}" for src, dst in [
+        ("Weather_Delay_HH_MM", "retraso_clima"), ("NAS_Delay_HH_MM", "retraso_nas"),
+        ("Carrier_Delay_HH_MM", "retraso_aerolinea"), ("Late_Aircraft_Delay_HH_MM", "retraso_aeronave_tardia"),
+        ("Security_Delay_HH_MM", "retraso_seguridad")])
+    + " FROM flight_records"
+)
+
+FLIGHT_DETAILS_LOAD_SQL = (
+    "SELECT * EXCLUDE (batch_id, line_no) FROM (" + sql_latest(
+        f"SELECT * FROM ({_FLIGHTS_TYPED_SQL}) WHERE fecha_vuelo IS NOT NULL AND ciudad_origen IS NOT NULL "
+        "AND aerolinea IS NOT NULL", ", ".join(feeds.FLIGHTS.key),
+        [c for c in feeds.FLIGHTS.columns if c not in feeds.FLIGHTS.key]) + ")"
+)
+
+_DISTINCT_FLIGHTS_SQL = (
+    "SELECT * EXCLUDE (batch_id, line_no) FROM (" + sql_latest(
+        f"SELECT * FROM ({_FLIGHTS_TYPED_SQL}) WHERE fecha_vuelo IS NOT NULL AND ciudad_origen IS NOT NULL",
+        ", ".join(feeds.FLIGHTS_WIDE.key),
+        [c for c in feeds.FLIGHTS.columns if c not in feeds.FLIGHTS_WIDE.key]) + ")"
+)
+
+FLIGHT_DETAILS_WIDE_LOAD_SQL = f"SELECT {', '.join(feeds.FLIGHTS_WIDE.columns)} FROM ({_DISTINCT_FLIGHTS_SQL})"
+
+CANCELLATION_REASONS_BY_CARRIER_SQL = (
+    "SELECT aerolinea, codigo_cancelacion, count(*) AS flights, count(*) FILTER (WHERE cancelado) AS cancelled, "
+    "count(*) FILTER (WHERE desviado) AS diverted, CAST(count(*) FILTER (WHERE cancelado) AS DOUBLE) "
+    "/ sum(count(*)) OVER (PARTITION BY aerolinea) AS cancel_share "
+    f"FROM ({_DISTINCT_FLIGHTS_SQL}) GROUP BY aerolinea, codigo_cancelacion"
+)
+
+CAUSE_SHARE_BY_AIRPORT_SQL = (
+    "SELECT ciudad_origen, flights, cause_minutes, "
+    + ", ".join(f"{sql_ratio(src, 'cause_minutes')} AS {dst}" for src, dst in CAUSE_SHARES)
+    + " FROM (SELECT *, " + " + ".join(src for src, _ in CAUSE_SHARES) + " AS cause_minutes FROM ("
+    "SELECT ciudad_origen, count(*) AS flights, "
+    + ", ".join(f"CAST(sum({src}) AS DOUBLE) AS {src}" for src, _ in CAUSE_SHARES)
+    + f" FROM ({_DISTINCT_FLIGHTS_SQL}) GROUP BY ciudad_origen))"
+)
+
+MONTHLY_FROM_FLIGHTS_SQL = (
+    "WITH cities AS (SELECT lower(city) AS c, min(airport_code) AS airport FROM airports GROUP BY 1), "
+    "f AS (SELECT d.*, cities.airport, NOT desviado AND NOT cancelado AS arrived, "
+    "NOT desviado AND NOT cancelado AND retraso_llegada > 15 AS del15 "
+    f"FROM ({_DISTINCT_FLIGHTS_SQL}) d LEFT JOIN cities ON lower(d.ciudad_origen) = cities.c) "
+    "SELECT year(fecha_vuelo) AS year, month(fecha_vuelo) AS month, airport, aerolinea AS carrier, "
+    "count(*) FILTER (WHERE arrived) AS arr_flights, count(*) FILTER (WHERE coalesce(del15, false)) AS arr_del15, "
+    "count(*) FILTER (WHERE cancelado) AS arr_cancelled, "
+    "count(*) FILTER (WHERE desviado AND NOT cancelado) AS arr_diverted, "
+    "CAST(sum(retraso_llegada) FILTER (WHERE del15) AS BIGINT) AS arr_delay, "
+    + ", ".join(f"coalesce(CAST(sum({src}) FILTER (WHERE del15) AS DOUBLE), 0.0) AS {dst}" for src, dst in [
+        ("retraso_clima", "weather_delay"), ("retraso_nas", "nas_delay"), ("retraso_aerolinea", "carrier_delay"),
+        ("retraso_aeronave_tardia", "late_aircraft_delay"), ("retraso_seguridad", "security_delay")])
+    + " FROM f GROUP BY ALL"
+)
+
+OVERNIGHT_ARRIVAL_FIX_SQL = (
+    "SELECT fecha_vuelo, ciudad_origen, aerolinea, salida_programada, "
+    "CASE WHEN llegada_programada < salida_programada THEN llegada_programada + INTERVAL 1 DAY "
+    "ELSE llegada_programada END AS llegada_programada_fixed, salida_real, "
+    "CASE WHEN llegada_real < salida_real THEN llegada_real + INTERVAL 1 DAY ELSE llegada_real END "
+    "AS llegada_real_fixed, coalesce(llegada_programada < salida_programada, false) "
+    f"OR coalesce(llegada_real < salida_real, false) AS overnight FROM ({FLIGHT_DETAILS_LOAD_SQL})"
+)

@@ -388,3 +388,73 @@ FACT_FLIGHT_SAMPLES_SQL = (
     "WHEN retraso_llegada > 60 THEN 'SEVERE' END AS delay_severity "
     f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE fecha_vuelo IS NOT NULL"
 )
+
+_AIRPORT_NAME = "max({'y': year, 'm': month, 'n': airport_name}) FILTER (WHERE airport_name IS NOT NULL).n"
+_CARRIER_NAME = "max({'y': year, 'm': month, 'n': carrier_name}) FILTER (WHERE carrier_name IS NOT NULL).n"
+
+AIRPORT_PERFORMANCE_SQL = (
+    f"SELECT airport, airport_name, total_flights, total_delayed_flights, total_cancelled, total_delay_minutes, "
+    "total_weather_delay, total_carrier_delay, "
+    f"{sql_ratio('total_delayed_flights', 'total_flights')} AS avg_delay_rate, "
+    f"{sql_ratio('total_delay_minutes', 'total_flights')} AS avg_delay_per_flight, "
+    f"100.0 * {sql_ratio('total_weather_delay', 'total_delay_minutes')} AS weather_impact_score FROM ("
+    f"SELECT airport, {_AIRPORT_NAME} AS airport_name, sum(total_flights) AS total_flights, "
+    "sum(delayed_flights) AS total_delayed_flights, sum(cancelled_flights) AS total_cancelled, "
+    "sum(total_delay_minutes) AS total_delay_minutes, sum(weather_delay) AS total_weather_delay, "
+    f"sum(carrier_delay) AS total_carrier_delay FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY airport)"
+)
+
+AIRLINE_PERFORMANCE_SQL = (
+    "SELECT carrier, carrier_name, total_flights, total_delayed_flights, total_cancelled, total_delay_minutes, "
+    f"{sql_ratio('total_delayed_flights', 'total_flights')} AS avg_delay_rate, "
+    f"{sql_ratio('total_delay_minutes', 'total_flights')} AS avg_delay_per_flight, "
+    "total_weather_delay, total_carrier_delay, "
+    f"1.0 - {sql_ratio('total_delayed_flights', 'total_flights')} AS on_time_rate, "
+    f"100.0 * (1.0 - {sql_ratio('total_delayed_flights', 'total_flights')}) "
+    f"* (1.0 - {sql_ratio('total_cancelled', 'total_flights')}) AS reliability_score FROM ("
+    f"SELECT carrier, {_CARRIER_NAME} AS carrier_name, sum(total_flights) AS total_flights, "
+    "sum(delayed_flights) AS total_delayed_flights, sum(cancelled_flights) AS total_cancelled, "
+    "sum(total_delay_minutes) AS total_delay_minutes, sum(weather_delay) AS total_weather_delay, "
+    f"sum(carrier_delay) AS total_carrier_delay FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY carrier)"
+)
+
+DELAY_CAUSES_SQL = (
+    "WITH t AS (SELECT coalesce(sum(carrier_delay), 0.0) AS c, coalesce(sum(weather_delay), 0.0) AS w, "
+    "coalesce(sum(nas_delay), 0.0) AS n, coalesce(sum(security_delay), 0.0) AS s, "
+    f"coalesce(sum(late_aircraft_delay), 0.0) AS l FROM ({FACT_FLIGHT_DELAYS_SQL})) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS delay_cause, {col} AS total_minutes, 100.0 * {sql_ratio(col, 'c + w + n + s + l')} "
+        "AS percentage FROM t"
+        for name, col in [("CARRIER", "c"), ("WEATHER", "w"), ("NAS", "n"), ("SECURITY", "s"), ("LATE_AIRCRAFT", "l")])
+)
+
+SEVERITY_BY_AIRLINE_SQL = (
+    "SELECT airline, delay_severity, count(*) AS flights, "
+    "CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY airline) AS share "
+    f"FROM ({FACT_FLIGHT_SAMPLES_SQL}) GROUP BY airline, delay_severity"
+)
+
+CARRIER_MONTH_RANK_SQL = (
+    "SELECT fecha, codigo_aerolinea, flights, delayed, on_time_share, CAST(CASE WHEN on_time_share IS NOT NULL "
+    "THEN rank() OVER (PARTITION BY fecha ORDER BY on_time_share DESC NULLS LAST) END AS INTEGER) AS rank FROM ("
+    "SELECT fecha, codigo_aerolinea, CAST(sum(vuelos_llegados) AS BIGINT) AS flights, "
+    "CAST(sum(vuelos_retraso_15min) AS BIGINT) AS delayed, "
+    f"1.0 - {sql_ratio('sum(vuelos_retraso_15min)', 'sum(vuelos_llegados)')} AS on_time_share "
+    f"FROM ({MONTHLY_DELAYS_LOAD_SQL}) GROUP BY fecha, codigo_aerolinea)"
+)
+
+MONTHLY_DELAY_YOY_SQL = (
+    "WITH g AS (SELECT airport, year, month, "
+    f"{sql_ratio('sum(delayed_flights)', 'sum(total_flights)')} AS share "
+    f"FROM ({FACT_FLIGHT_DELAYS_SQL}) GROUP BY airport, year, month) "
+    "SELECT a.airport, a.year, a.month, a.share, b.share AS prev_share, a.share - b.share AS change "
+    "FROM g a JOIN g b ON a.airport = b.airport AND a.month = b.month AND a.year = b.year + 1"
+)
+
+AIRPORT_NAME_HISTORY_SQL = (
+    "SELECT codigo_aeropuerto, aeropuerto, first_month, last_month, months, "
+    "max({'l': last_month, 'n': aeropuerto}) OVER (PARTITION BY codigo_aeropuerto).n = aeropuerto AS is_current "
+    "FROM (SELECT codigo_aeropuerto, aeropuerto, min(fecha) AS first_month, max(fecha) AS last_month, "
+    f"count(DISTINCT fecha) AS months FROM ({MONTHLY_DELAYS_LOAD_SQL}) WHERE aeropuerto IS NOT NULL "
+    "GROUP BY codigo_aeropuerto, aeropuerto)"
+)

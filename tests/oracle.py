@@ -50,5 +50,7 @@ def assert_matches(df, sf_dir: str, sql: str):
     got = normalise(df.collect())
     want = normalise(expected)
     assert len(got) == len(want)
-    missing = [r for r in want if r not in set(got)]
-    assert got == want, f"{len(missing)} rows differ, e.g. {missing[:3]}"
+    if got != want:
+        have = set(got)
+        missing = [r for r in want if r not in have]
+        raise AssertionError(f"{len(missing)} rows differ, e.g. {missing[:3]}")
