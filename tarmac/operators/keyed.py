@@ -43,7 +43,16 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 
 def newest_first(df: DataFrame, entity: list[str], ts: str, n: int | None = None,
                  rank_col: str = "rank") -> DataFrame:
-    """Each entity's rows ranked newest first (rank 1), keeping the ``n`` newest."""
+    """Each entity's rows ranked newest first (rank 1), keeping the ``n`` newest.
+
+    With ``n`` set, the ``n`` newest rows of every (entity, day) are kept
+    first, in windows split by day, so the final ranking per entity sees at
+    most ``n`` rows per day however many rows a busy entity has.
+    """
+    if n is not None:
+        day = F.to_date(F.col(ts))
+        per_day = Window.partitionBy(*entity, day).orderBy(F.col(ts).desc())
+        df = df.withColumn("_day_rank", F.row_number().over(per_day)).where(F.col("_day_rank") <= n).drop("_day_rank")
     w = Window.partitionBy(*entity).orderBy(F.col(ts).desc())
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     return ranked.where(F.col(rank_col) <= n) if n is not None else ranked
@@ -111,13 +120,31 @@ class KeyedTable:
         (incoming.write.mode("overwrite").parquet(f"{self.path}/{LOAD_COLUMN}={load_id}"))
         return load_id
 
+    def load_ids(self) -> list[str]:
+        """Ids of the stored loads (file-system listing only)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        prefix = f"{LOAD_COLUMN}="
+        return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
     def read(self, with_order: bool = False) -> DataFrame:
-        """The table: one row per key, its winning row."""
+        """The table: one row per key, its winning row.
+
+        A table holding a single load (a first load or a compacted copy) has
+        one row per key already and is read without an aggregation.
+        """
         raw = self._raw()
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.path} holds no load yet")
         cols = self.columns or [c for c in raw.columns if c not in self.order and c != LOAD_COLUMN]
-        won = latest_by_key(raw.select(*cols, *self.order), self.keys, self.order)
+        if len(self.load_ids()) == 1:
+            won = raw.select(*cols, *self.order)
+        else:
+            won = latest_by_key(raw.select(*cols, *self.order), self.keys, self.order)
         return won if with_order else won.select(*cols)
 
     def has_loads(self) -> bool:

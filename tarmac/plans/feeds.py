@@ -27,23 +27,26 @@ def flight_details(raw: DataFrame) -> DataFrame:
     kept only for cancelled flights; clocks are placed on the flight date with
     no rollover past midnight; minute counts are truncated whole numbers; the
     five cause durations ``HH:MM`` become minutes, 0 when unreadable.
+
+    The date and the cancelled flag are computed in a first projection and
+    referenced by name afterwards, so each is evaluated once per line.
     """
-    fecha = C.parse_date("Flight_Date")
-    cancelado = C.differs_flag("Cancelled_Flag", "Not Cancelled")
-    typed = raw.select(
-        "batch_id", "line_no",
-        fecha.alias("fecha_vuelo"),
+    clocks = [("Scheduled_Departure_Time", "salida_programada"), ("Actual_Departure_Time", "salida_real"),
+              ("Scheduled_Arrival_Time", "llegada_programada"), ("Actual_Arrival_Time", "llegada_real")]
+    first = raw.select(
+        "*",
+        C.parse_date("Flight_Date").alias("fecha_vuelo"),
+        C.differs_flag("Cancelled_Flag", "Not Cancelled").alias("cancelado"),
+    )
+    return first.select(
+        "batch_id", "line_no", "fecha_vuelo",
         F.trim("Origin_City").alias("ciudad_origen"),
         F.trim("Airline_Name").alias("aerolinea"),
         F.trim("Destination_City").alias("ciudad_destino"),
         C.equals_flag("Diverted_Flag", "Diverted").alias("desviado"),
-        cancelado.alias("cancelado"),
-        F.when(cancelado, F.col("Cancellation_Code")).alias("codigo_cancelacion"),
-        *[C.date_at_clock(fecha, src).alias(dst) for src, dst in [
-            ("Scheduled_Departure_Time", "salida_programada"),
-            ("Actual_Departure_Time", "salida_real"),
-            ("Scheduled_Arrival_Time", "llegada_programada"),
-            ("Actual_Arrival_Time", "llegada_real")]],
+        "cancelado",
+        F.when(F.col("cancelado"), F.col("Cancellation_Code")).alias("codigo_cancelacion"),
+        *[C.date_at_clock("fecha_vuelo", src).alias(dst) for src, dst in clocks],
         *[C.text_to_int(src).alias(dst) for src, dst in [
             ("Departure_Delay_Minutes", "retraso_salida"),
             ("Arrival_Delay_Minutes", "retraso_llegada"),
@@ -56,7 +59,6 @@ def flight_details(raw: DataFrame) -> DataFrame:
             ("Late_Aircraft_Delay_HH_MM", "retraso_aeronave_tardia"),
             ("Security_Delay_HH_MM", "retraso_seguridad")]],
     )
-    return typed
 
 
 # Monthly file columns and the stored names they map to.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import cleaning as C
+from tarmac.functions.sqltext import sql_condition, sql_latest, sql_reading
 from tarmac.operators.keyed import latest_by_key, newest_first
 from tarmac.operators.sequence import with_previous
 from tarmac.plans import feeds
@@ -139,3 +140,78 @@ def delay_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
                               (F.col("_storm_mean") if v == "storm_flag" else F.lit(None).cast("double"))
                               .alias("mean_delay_storm")) for v in WEATHER_FEATURES])
     return one.select(F.explode(rows).alias("r")).select("r.*")
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+
+_STATION_TYPED_SQL = (
+    "SELECT batch_id, line_no, trim(STATION) AS estacion_m, "
+    "CASE WHEN regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN TRY_CAST(replace(DATE, 'T', ' ') AS TIMESTAMP) END AS fecha_medicion, "
+    "trim(NAME) AS nombre_estacion_m, "
+    + ", ".join(
+        {"tipo_condicion_climatica": f"{sql_condition('HourlyPresentWeatherType')} AS tipo_condicion_climatica",
+         "cambio_presion_atmosferica": "trim(HourlyPressureChange) AS cambio_presion_atmosferica",
+         "condiciones_cielo": "trim(HourlySkyConditions) AS condiciones_cielo"}.get(
+            dst, f"{sql_reading(dict((d, s) for s, d in feeds.STATION_READINGS).get(dst, dst))} AS {dst}")
+        for dst in feeds.STATIONS.columns[3:])
+    + ", HourlyPresentWeatherType AS raw_weather FROM station_readings"
+)
+
+_STATIONS_STORED_SQL = sql_latest(
+    f"SELECT * FROM ({_STATION_TYPED_SQL}) WHERE estacion_m IS NOT NULL AND fecha_medicion IS NOT NULL",
+    "estacion_m, fecha_medicion", [c for c in feeds.STATIONS.columns if c not in feeds.STATIONS.key] + ["raw_weather"])
+
+STATION_WEATHER_LOAD_SQL = f"SELECT {', '.join(feeds.STATIONS.columns)} FROM ({_STATIONS_STORED_SQL})"
+
+WEATHER_CODE_FREQUENCY_SQL = (
+    "SELECT estacion_m, month, tipo_condicion_climatica, count(*) AS readings, "
+    "CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY estacion_m, month) AS share "
+    "FROM (SELECT estacion_m, CAST(date_trunc('month', fecha_medicion) AS DATE) AS month, tipo_condicion_climatica "
+    f"FROM ({STATION_WEATHER_LOAD_SQL})) GROUP BY estacion_m, month, tipo_condicion_climatica"
+)
+
+STATION_COVERAGE_GAPS_SQL = (
+    "SELECT estacion_m, gap_start, gap_end, gap_hours FROM (SELECT estacion_m, "
+    "lag(fecha_medicion) OVER (PARTITION BY estacion_m ORDER BY fecha_medicion) AS gap_start, "
+    "fecha_medicion AS gap_end, (epoch(fecha_medicion) - epoch(lag(fecha_medicion) OVER "
+    "(PARTITION BY estacion_m ORDER BY fecha_medicion))) / 3600.0 AS gap_hours "
+    f"FROM ({STATION_WEATHER_LOAD_SQL})) WHERE gap_hours > 6"
+)
+
+NEWEST_STATION_READINGS_SQL = (
+    "SELECT estacion_m, rank, fecha_medicion, temp_ambiente, precipitacion, tipo_condicion_climatica, "
+    "visibilidad, velocidad_viento FROM (SELECT *, CAST(row_number() OVER (PARTITION BY estacion_m "
+    f"ORDER BY fecha_medicion DESC) AS INTEGER) AS rank FROM ({STATION_WEATHER_LOAD_SQL})) WHERE rank <= 24"
+)
+
+STORM_HOURS_BY_AIRPORT_SQL = (
+    "WITH lines AS (SELECT trim(STATION) AS station, CASE WHEN regexp_full_match(DATE, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(replace(DATE, 'T', ' ') AS TIMESTAMP) "
+    "END AS t, coalesce(contains(HourlyPresentWeatherType, 'TS'), false) AS storm FROM station_readings), "
+    "hours AS (SELECT s.airport_code, date_trunc('hour', l.t) AS hour, bool_or(l.storm) AS storm FROM lines l "
+    "JOIN weather_stations s ON l.station = s.station WHERE s.airport_code IS NOT NULL AND l.t IS NOT NULL "
+    "GROUP BY ALL) SELECT airport_code, CAST(date_trunc('month', hour) AS DATE) AS month, "
+    "count(*) FILTER (WHERE storm) AS storm_hours, count(*) AS reported_hours FROM hours GROUP BY ALL"
+)
+
+DAILY_AIRPORT_WEATHER_SQL = (
+    "WITH r AS (SELECT s.airport_code, CAST(x.fecha_medicion AS DATE) AS date, x.* EXCLUDE (estacion_m) "
+    f"FROM ({_STATIONS_STORED_SQL}) x JOIN weather_stations s ON x.estacion_m = s.station "
+    "WHERE s.airport_code IS NOT NULL), "
+    "dir AS (SELECT airport_code, date, direccion_viento, count(*) AS n FROM r WHERE direccion_viento IS NOT NULL "
+    "GROUP BY ALL), dir_best AS (SELECT airport_code, date, min(direccion_viento) FILTER (WHERE n = mx) AS d "
+    "FROM (SELECT *, max(n) OVER (PARTITION BY airport_code, date) AS mx FROM dir) GROUP BY ALL), "
+    "cond AS (SELECT airport_code, date, tipo_condicion_climatica AS c, count(*) AS n FROM r "
+    "WHERE tipo_condicion_climatica <> 0 GROUP BY ALL), cond_best AS (SELECT airport_code, date, "
+    "min(c) FILTER (WHERE n = mx) AS c FROM (SELECT *, max(n) OVER (PARTITION BY airport_code, date) AS mx "
+    "FROM cond) GROUP BY ALL), "
+    "agg AS (SELECT airport_code, date, (avg(temp_ambiente) - 32) * 5 / 9 AS temperature_c, "
+    f"avg(velocidad_viento) * {KNOTS_PER_MPH} AS wind_speed_kt, avg(visibilidad) * {KM_PER_MILE} AS visibility_km, "
+    f"sum(precipitacion) * {MM_PER_INCH} AS precip_mm, "
+    "max(CAST(coalesce(contains(raw_weather, 'TS'), false) AS INTEGER)) AS storm_flag FROM r GROUP BY ALL) "
+    "SELECT a.airport_code, a.date, a.temperature_c, a.wind_speed_kt, CAST(d.d AS DOUBLE) AS wind_direction_deg, "
+    "a.visibility_km, a.precip_mm, a.storm_flag, CASE c.c WHEN 1 THEN 'rain' WHEN 2 THEN 'snow' WHEN 3 THEN 'fog' "
+    "WHEN 4 THEN 'mist' WHEN 5 THEN 'thunderstorm' ELSE 'clear' END AS conditions FROM agg a "
+    "LEFT JOIN dir_best d USING (airport_code, date) LEFT JOIN cond_best c USING (airport_code, date)"
+)

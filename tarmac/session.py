@@ -22,6 +22,10 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
 
     Times are read and shown in UTC, adaptive execution re-plans shuffles at
     run time and splits skewed join partitions, and the web UI stays off.
+    Whole-stage code generation is skipped for a stage whose generated method
+    would exceed 8000 bytecodes, the size above which the JVM never compiles
+    a method to native code; the wide typing projections would otherwise run
+    interpreted.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,7 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.codegen.hugeMethodLimit", "8000")
                .config("spark.ui.enabled", "false"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
