@@ -143,6 +143,16 @@ def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_ra
     return raw.select(*(["*"] if keep_raw else ["batch_id", "line_no"]), *cols, *extra)
 
 
+def json_object(value: str | Column, schema) -> Column:
+    """``value`` decoded with ``schema`` when it is a well-formed JSON object, else NULL.
+
+    ``from_json`` alone returns the fields it read before a truncation; the
+    ``json_object_keys`` test rejects any text that is not a complete object.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(F.json_object_keys(v).isNotNull(), F.from_json(v, schema))
+
+
 def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Aircraft snapshot messages to one row per state, typed by slot.
 
@@ -151,7 +161,7 @@ def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     message order columns and the state's position are kept for upserts;
     ``extra`` message columns are carried through.
     """
-    decoded = messages.select(*extra, *S.MESSAGE_ORDER, F.from_json("value", S.AIRCRAFT_JSON).alias("j"))
+    decoded = messages.select(*extra, *S.MESSAGE_ORDER, json_object("value", S.AIRCRAFT_JSON).alias("j"))
     states = decoded.select(*extra, *S.MESSAGE_ORDER, F.posexplode("j.states").alias("state_pos", "s"))
     typed = []
     for slot, name, dtype in S.AIRCRAFT_SLOTS:
@@ -175,7 +185,7 @@ def decode_weather(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     """
     j = F.col("j")
     first = F.get(j.getField("weather"), 0)
-    return messages.select(*extra, *S.MESSAGE_ORDER, F.from_json("value", S.WEATHER_JSON).alias("j")).select(
+    return messages.select(*extra, *S.MESSAGE_ORDER, json_object("value", S.WEATHER_JSON).alias("j")).select(
         j.getField("coord").getField("lat").alias("lat"),
         j.getField("coord").getField("lon").alias("lon"),
         F.timestamp_seconds(j.getField("dt")).alias("dt"),

@@ -83,9 +83,9 @@ def _band(lateness: F.Column) -> F.Column:
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages per feed and lateness band (broker time minus event time)."""
     a = read_table(spark, root, "aircraft_messages").select(
-        "topic", "msg_time", F.from_json("value", S.AIRCRAFT_JSON).getField("time").alias("event"))
+        "topic", "msg_time", feeds.json_object("value", S.AIRCRAFT_JSON).getField("time").alias("event"))
     w = read_table(spark, root, "weather_messages").select(
-        "topic", "msg_time", F.from_json("value", S.WEATHER_JSON).getField("dt").alias("event"))
+        "topic", "msg_time", feeds.json_object("value", S.WEATHER_JSON).getField("dt").alias("event"))
     m = a.unionByName(w).where(F.col("event").isNotNull())
     lateness = (F.unix_timestamp("msg_time") - F.col("event")).cast("bigint")
     return m.select("topic", lateness.alias("lateness")).groupBy("topic", _band(F.col("lateness")).alias("band")).agg(
@@ -93,6 +93,7 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _undecodable(value: F.Column) -> F.Column:
+    """Not well-formed JSON: the whole text cannot be read back as one JSON value."""
     return F.get_json_object(value, "$").isNull()
 
 

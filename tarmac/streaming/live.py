@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas as S
 from tarmac.operators.keyed import KeyedTable
-from tarmac.plans import live
+from tarmac.plans import feeds, live
 from tarmac.plans.weather import daily_airport_weather
 from tarmac.session import new_location
 from tarmac.sources.messages import message_stream_from_files
@@ -29,7 +29,7 @@ METRICS_WATERMARK = "1 hour"
 
 def aircraft_message_metrics(messages: DataFrame) -> DataFrame:
     """Per aircraft message: valid and rejected states, and the valid states' velocity sum and count."""
-    states = F.from_json("value", S.AIRCRAFT_JSON).getField("states")
+    states = feeds.json_object("value", S.AIRCRAFT_JSON).getField("states")
     ok = F.filter(states, lambda s: F.get(s, 0).isNotNull() & F.get(s, 3).try_cast("bigint").isNotNull())
     speeds = F.filter(F.transform(ok, lambda s: F.get(s, 9).try_cast("double")), lambda v: v.isNotNull())
     has_states = F.coalesce(F.size(states) > 0, F.lit(False))
@@ -43,7 +43,7 @@ def aircraft_message_metrics(messages: DataFrame) -> DataFrame:
 
 def weather_message_metrics(messages: DataFrame) -> DataFrame:
     """Per weather message: 1 valid or 1 rejected, and the temperature of a valid one."""
-    j = F.from_json("value", S.WEATHER_JSON)
+    j = feeds.json_object("value", S.WEATHER_JSON)
     valid = (j.getField("coord").getField("lat").isNotNull() & j.getField("coord").getField("lon").isNotNull()
              & j.getField("dt").isNotNull())
     valid = F.coalesce(valid, F.lit(False))
