@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.plans.weather import flight_weather_enrichment
+from tarmac.plans.weather import FLIGHT_WEATHER_ENRICHMENT_SQL, flight_weather_enrichment
 from tarmac.session import new_location
 
 # Flights on or after this date form the test set.
@@ -91,3 +91,14 @@ def weather_delay_model(spark: SparkSession, root: str) -> DataFrame:
     rows = weather_delay_training_sets(spark, root)
     scored, _ = train_and_score(spark, rows, new_location(spark, "weather_delay_model"))
     return scored
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+
+WEATHER_DELAY_TRAINING_SETS_SQL = (
+    f"SELECT id_vuelo, CASE WHEN fecha_vuelo < DATE '{SPLIT_DATE}' THEN 'train' ELSE 'test' END AS split, "
+    "CAST(retraso_llegada > 15 AND coalesce(causa_retraso = 'WEATHER', false) AS INTEGER) AS label, fecha_vuelo, "
+    "codigo_aeropuerto_origen, month(fecha_vuelo) AS month, temperature_c, wind_speed_kt, visibility_km, precip_mm, "
+    f"storm_flag FROM ({FLIGHT_WEATHER_ENRICHMENT_SQL}) WHERE retraso_llegada IS NOT NULL AND fecha_vuelo IS NOT NULL "
+    "AND temperature_c IS NOT NULL"
+)

@@ -18,7 +18,7 @@ from tarmac.operators.keyed import latest_by_key, newest_first
 from tarmac.operators.sequence import with_previous
 from tarmac.plans import feeds
 from tarmac.plans.flights import bounded_broadcast
-from tarmac.plans.warehouse import keyed_rows, samples_table
+from tarmac.plans.warehouse import FLIGHT_SAMPLES_LOAD_SQL, keyed_rows, samples_table
 from tarmac.sources.tables import read_table
 
 # Unit conversions of the daily weather view.
@@ -215,3 +215,10 @@ DAILY_AIRPORT_WEATHER_SQL = (
     "WHEN 4 THEN 'mist' WHEN 5 THEN 'thunderstorm' ELSE 'clear' END AS conditions FROM agg a "
     "LEFT JOIN dir_best d USING (airport_code, date) LEFT JOIN cond_best c USING (airport_code, date)"
 )
+
+FLIGHT_WEATHER_ENRICHMENT_SQL = (
+    "SELECT s.id_vuelo, s.fecha_vuelo, s.codigo_aeropuerto_origen, s.aerolinea, s.retraso_llegada, s.causa_retraso, "
+    "w.temperature_c, w.wind_speed_kt, w.visibility_km, w.precip_mm, w.storm_flag, w.conditions "
+    f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) s LEFT JOIN ({DAILY_AIRPORT_WEATHER_SQL}) w "
+    "ON s.codigo_aeropuerto_origen = w.airport_code AND s.fecha_vuelo = w.date"
+)

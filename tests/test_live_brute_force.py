@@ -251,3 +251,57 @@ def test_stream_metrics(spark, feeds_py):
             g[2] += 1
     want = [(t, mi, g[0], g[1], g[2], g[3] / g[4] if g[4] else None) for (t, mi), g in acc.items()]
     assert normalise(stream_live.stream_metrics(spark, data(SF)).collect()) == normalise(want)
+
+
+def test_hourly_distinct_aircraft_within_five_percent(spark, feeds_py):
+    hours = collections.defaultdict(list)
+    for _, r in feeds_py["valid"]:
+        hours[r[1].replace(minute=0, second=0)].append(r[0])
+    got = {r["hour"]: r for r in live.aircraft_hourly_distinct_approx(spark, data(SF)).collect()}
+    assert set(got) == set(hours)
+    for h, ids in hours.items():
+        assert got[h]["positions"] == len(ids)
+        assert abs(got[h]["aircraft_approx"] - len(set(ids))) <= 0.05 * len(set(ids))
+
+
+def test_weather_window_means_and_latest(spark, feeds_py):
+    acc = collections.defaultdict(list)
+    for r in feeds_py["weather"]:
+        acc[(r[0], r[1], r[2].replace(minute=0, second=0))].append(r)
+    want = []
+    for (lat, lon, h), rs in acc.items():
+        temps = [r[3] for r in rs if r[3] is not None]
+        winds = [r[7] for r in rs if r[7] is not None]
+        want.append((lat, lon, h, len(rs), sum(temps) / len(temps) if temps else None, max(winds) if winds else None))
+    assert normalise(stream_live.weather_window_means(spark, data(SF)).collect()) == normalise(want)
+
+    by_loc = collections.defaultdict(list)
+    for r in feeds_py["weather"]:
+        by_loc[(r[0], r[1])].append(r)
+    want = []
+    for (lat, lon), rs in by_loc.items():
+        r = max(rs, key=lambda r: r[2])
+        want.append((lat, lon, r[2], r[3], r[4], r[7], r[12], len(rs)))
+    assert normalise(live.latest_weather_by_location(spark, data(SF)).collect()) == normalise(want)
+
+
+def test_serving_view_prefers_batch_days(spark, feeds_py):
+    from tarmac.plans.weather import daily_airport_weather
+    batch = {(r["airport_code"], r["date"]) for r in daily_airport_weather(spark, data(SF)).collect()}
+    acc = collections.defaultdict(list)
+    for r in feeds_py["weather"]:
+        n = nearest(feeds_py["airports"], r[0], r[1], 5.0)
+        if n:
+            acc[(n[1], r[2].date())].append(r)
+    view = {(r["airport_code"], r["date"]): r for r in stream_live.lambda_serving_view(spark, data(SF)).collect()}
+    assert set(view) == batch | set(acc)
+    for k, rs in acc.items():
+        if k in batch:
+            assert view[k]["source"] == "batch"
+            continue
+        v = view[k]
+        temps = [r[3] for r in rs if r[3] is not None]
+        assert v["source"] == "live"
+        if temps:
+            assert v["temperature_c"] == pytest.approx(sum(temps) / len(temps) - 273.15, rel=1e-6)
+        assert v["storm_flag"] == int(any(r[12] == "Thunderstorm" for r in rs))
