@@ -1,0 +1,162 @@
+"""DataFrame-level cleaning and reshaping operators.
+
+Each function takes a DataFrame and returns one, so pipelines read as a
+chain of ``df.transform(...)`` calls. They are thin layers over the column
+expressions of ``cleaning``; Catalyst collapses a chain of them into one
+projection, so composing many costs no extra pass. All work on batch and
+streaming DataFrames.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tarmac.functions import cleaning as C
+
+_CASTS = {"int": C.text_to_int, "integer": C.text_to_int, "double": C.text_to_double, "float": C.text_to_float}
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast text columns by name: ``int`` truncates decimal text, ``float``/``double`` read numbers.
+
+    Unreadable text becomes NULL with ANSI mode on or off; other type names
+    use ``try_cast``.
+    """
+    return df.withColumns({c: _CASTS[t](c) if t in _CASTS else F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def conform(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select, rename and order columns to fit a target table; other columns are dropped.
+
+    ``mapping`` goes from target name to a source column name or expression.
+    """
+    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in mapping.items()])
+
+
+def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Drop rows with a NULL in any listed column (an empty string passes)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def decode_flag(df: DataFrame, col: str, value: str, negate: bool = False, out: str | None = None) -> DataFrame:
+    """Status text to a non-null boolean: equal to ``value`` (or not equal, with ``negate``); NULL is false."""
+    flag = C.differs_flag(col, value) if negate else C.equals_flag(col, value)
+    return df.withColumn(out or col, flag)
+
+
+def keep_when(df: DataFrame, col: str, condition: Column) -> DataFrame:
+    """Keep ``col`` only where ``condition`` holds; elsewhere NULL."""
+    return df.withColumn(col, F.when(condition, F.col(col)))
+
+
+def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Strip leading and trailing spaces (not tabs) from text columns."""
+    return df.withColumns({c: F.trim(c) for c in cols})
+
+
+def durations_to_minutes(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``HH:MM`` text columns to minutes (float); NULL or unreadable text gives 0."""
+    return df.withColumns({c: C.duration_to_minutes(c) for c in cols})
+
+
+def combine_date_clock(df: DataFrame, date: str, clocks: Iterable[str]) -> DataFrame:
+    """Place trimmed ``HH:mm`` clocks on the date column, as timestamps; unreadable clocks are NULL."""
+    return df.withColumns({c: C.date_at_clock(date, c) for c in clocks})
+
+
+def parse_dates(df: DataFrame, cols: Iterable[str], fmt: str | None = None) -> DataFrame:
+    """Text to dates, ``yyyy-MM-dd`` by default; unreadable text is NULL."""
+    if fmt is None:
+        return df.withColumns({c: C.parse_date(c) for c in cols})
+    return df.withColumns({c: F.try_to_date(F.col(c), fmt) for c in cols})
+
+
+def parse_timestamps(df: DataFrame, cols: Iterable[str], fmt: str | None = None) -> DataFrame:
+    """Text to timestamps, ``yyyy-MM-dd HH:mm:ss`` (space or ``T``) by default; unreadable text is NULL."""
+    if fmt is None:
+        return df.withColumns({c: C.parse_local_datetime(c) for c in cols})
+    return df.withColumns({c: F.try_to_timestamp(F.col(c), F.lit(fmt)) for c in cols})
+
+
+def month_start(df: DataFrame, year: str, month: str, out: str = "month_start") -> DataFrame:
+    """Add the first day of a year and month (a NULL month is January; month 13 gives NULL)."""
+    return df.withColumn(out, C.month_start(year, month))
+
+
+def clean_readings(df: DataFrame, cols: Iterable[str], trace: float = C.TRACE_VALUE) -> DataFrame:
+    """Station reading text to floats: plain numbers read, ``"T"`` is ``trace``, anything else NULL."""
+    def reading(c: str) -> Column:
+        t = F.col(c)
+        return (F.when(t.rlike(C.READING_TEXT), t.try_cast("float"))
+                .when(t == F.lit("T"), F.lit(trace).cast("float")).otherwise(F.lit(None).cast("float")))
+    return df.withColumns({c: reading(c) for c in cols})
+
+
+def classify_codes(df: DataFrame, col: str, rules: Iterable[tuple[str, int]] = tuple(C.WEATHER_CODE_RULES),
+                   default: int = 0, out: str | None = None) -> DataFrame:
+    """Text to a code number: the first rule whose substring occurs (case-sensitive) wins; else ``default``."""
+    t = F.col(col)
+    expr = None
+    for code, number in rules:
+        cond = F.coalesce(t.contains(code), F.lit(False))
+        expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
+    return df.withColumn(out or col, (expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)))
+
+
+def scale_columns(df: DataFrame, cols: Iterable[str], factor: float, dtype: str = "float") -> DataFrame:
+    """Multiply columns by ``factor`` and store them as ``dtype``, unrounded."""
+    return df.withColumns({c: (F.col(c).cast("double") * F.lit(factor)).cast(dtype) for c in cols})
+
+
+def epoch_to_timestamp(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Epoch seconds to timestamps (instants; shown in the session time zone)."""
+    return df.withColumns({c: F.timestamp_seconds(F.col(c).try_cast("bigint")) for c in cols})
+
+
+def decode_json(df: DataFrame, col: str, schema: T.StructType | str, out: str | None = None) -> DataFrame:
+    """Decode JSON text against a declared schema; text that is not a complete JSON object gives NULL."""
+    v = F.col(col)
+    return df.withColumn(out or col, F.when(F.json_object_keys(v).isNotNull(), F.from_json(v, schema)))
+
+
+def explode_records(df: DataFrame, col: str, position: str | None = None) -> DataFrame:
+    """One row per element of an array column; a NULL or empty array gives no rows."""
+    if position:
+        return df.select("*", F.posexplode(col).alias(position, f"{col}_item")).drop(col).withColumnRenamed(
+            f"{col}_item", col)
+    return df.withColumn(col, F.explode(col))
+
+
+def unpack_positions(df: DataFrame, col: str, fields: Iterable[tuple[int, str, str]]) -> DataFrame:
+    """Array slots to named, typed columns; a missing slot or a wrongly typed value is NULL."""
+    return df.withColumns({name: F.get(F.col(col), slot) if dtype == "string"
+                           else F.get(F.col(col), slot).try_cast(dtype) for slot, name, dtype in fields})
+
+
+def flatten_fields(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Nested fields to flat columns: ``{"rain_1h": "j.rain.1h"}``; path parts may be any text."""
+    def field(path: str) -> Column:
+        head, *rest = path.split(".")
+        c = F.col(head)
+        for p in rest:
+            c = c.getField(p)
+        return c
+    return df.withColumns({name: field(path) for name, path in paths.items()})
+
+
+def first_element(df: DataFrame, col: str, fields: Mapping[str, str]) -> DataFrame:
+    """Fields of the first element of an array of structs; later elements are ignored."""
+    first = F.get(F.col(col), 0)
+    return df.withColumns({name: first.getField(f) for name, f in fields.items()})
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] | None = None) -> DataFrame:
+    """A few rows for inspection; with ``order_by`` the rows are the first ``n`` in that order."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -1,0 +1,60 @@
+"""DataFrame-level operators: each equals the column rules it wraps."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from tarmac.functions import frames as Fr
+from tarmac.schemas import AIRCRAFT_JSON, AIRCRAFT_SLOTS
+
+
+def test_cleaning_chain(spark, ansi):
+    df = spark.createDataFrame(
+        [(" Acme ", "12.7", "01:30", "2023-01-15", " 08:30 ", "Not Cancelled ", "B", "T", "TSRA", "0.25")],
+        "name string, n string, d string, day string, clock string, status string, code string, r string, "
+        "w string, pct string")
+    out = (df.transform(lambda x: Fr.trim_columns(x, ["name"]))
+             .transform(lambda x: Fr.cast_columns(x, {"n": "int", "pct": "double"}))
+             .transform(lambda x: Fr.durations_to_minutes(x, ["d"]))
+             .transform(lambda x: Fr.parse_dates(x, ["day"]))
+             .transform(lambda x: Fr.combine_date_clock(x, "day", ["clock"]))
+             .transform(lambda x: Fr.decode_flag(x, "status", "Not Cancelled", negate=True, out="cancelled"))
+             .transform(lambda x: Fr.keep_when(x, "code", F.col("cancelled")))
+             .transform(lambda x: Fr.clean_readings(x, ["r"]))
+             .transform(lambda x: Fr.classify_codes(x, "w"))
+             .transform(lambda x: Fr.scale_columns(x, ["pct"], 100))
+             .transform(lambda x: Fr.require_columns(x, ["name", "day"]))).collect()[0]
+    assert (out["name"], out["n"], out["d"], out["day"]) == ("Acme", 12, 90.0, dt.date(2023, 1, 15))
+    assert out["clock"] == dt.datetime(2023, 1, 15, 8, 30) and out["cancelled"] is True and out["code"] == "B"
+    assert abs(out["r"] - 0.001) < 1e-6 and out["w"] == 1 and out["pct"] == 25.0
+
+
+def test_json_and_array_operators(spark):
+    # A made-up snapshot with two aircraft states.
+    value = '{"time":5,"states":[["a",null,"X",1700000000,0,1.5,2.5],["b","CS","Y",null]]}'
+    df = spark.createDataFrame([(value,), ("{broken",)], "value string")
+    out = (df.transform(lambda x: Fr.decode_json(x, "value", AIRCRAFT_JSON, out="j"))
+             .withColumn("states", F.col("j.states"))
+             .transform(lambda x: Fr.explode_records(x, "states", position="pos"))
+             .transform(lambda x: Fr.unpack_positions(x, "states", [s for s in AIRCRAFT_SLOTS if s[0] < 7]))
+             .transform(lambda x: Fr.epoch_to_timestamp(x, ["time_position"]))).orderBy("pos").collect()
+    assert [r["icao24"] for r in out] == ["a", "b"]
+    assert out[0]["time_position"] == dt.datetime(2023, 11, 14, 22, 13, 20) and out[0]["latitude"] == 2.5
+    assert out[1]["time_position"] is None and out[1]["callsign"] == "CS"
+
+
+def test_nested_fields_and_preview(spark):
+    df = spark.createDataFrame([(1.0, 2.0, "Rain", "light rain", "Mist")],
+                               "lat double, h double, m1 string, d1 string, m2 string")
+    nested = df.select(F.struct(F.struct("h").alias("rain")).alias("j"),
+                       F.array(F.struct(F.col("m1").alias("main"), F.col("d1").alias("description")),
+                               F.struct(F.col("m2").alias("main"), F.lit(None).cast("string").alias("description")))
+                       .alias("weather"))
+    out = (nested.transform(lambda x: Fr.flatten_fields(x, {"rain_1h": "j.rain.h"}))
+                 .transform(lambda x: Fr.first_element(x, "weather", {"weather_main": "main"}))).collect()[0]
+    assert out["rain_1h"] == 2.0 and out["weather_main"] == "Rain"
+    assert Fr.preview(spark.range(100), 5, order_by=["id"]).collect()[-1]["id"] == 4
+    month = Fr.month_start(spark.createDataFrame([(2023, None)], "y int, m int"), "y", "m").collect()[0]
+    assert month["month_start"] == dt.date(2023, 1, 1)
