@@ -114,9 +114,73 @@ def live_airport_risk(spark: SparkSession, root: str) -> DataFrame:
                   ["airport_code", "window_start"])
 
 
+WINDOW_OUTPUT = "lat float, lon float, window_start timestamp, observations bigint, mean_temp double, " \
+    "max_wind_speed float"
+WINDOW_STATE = "observations string"
+
+
+def _update_window(key, batches, state):
+    """Merge a micro-batch into one (location, hour) window and emit its figures.
+
+    The state maps each observation time to (message order, temp, wind); a
+    later message for the same time replaces the earlier one, as in the keyed
+    weather table, so repeats and late messages are counted once, in their
+    own hour.
+    """
+    import json
+    import math
+
+    import pandas as pd
+
+    seen = json.loads(state.get[0]) if state.exists else {}
+    for pdf in batches:
+        for dt_ns, msg_ns, part, off, temp, wind in zip(
+                pdf["dt_ns"], pdf["msg_ns"], pdf["partition"], pdf["offset"], pdf["temp"], pdf["wind_speed"]):
+            k = str(int(dt_ns))
+            order = [int(msg_ns), int(part), int(off)]
+            if k not in seen or order > seen[k][0]:
+                clean = [None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v) for v in (temp, wind)]
+                seen[k] = [order, *clean]
+    state.update((json.dumps(seen),))
+    temps = [v[1] for v in seen.values() if v[1] is not None]
+    winds = [v[2] for v in seen.values() if v[2] is not None]
+    lat, lon, start = key
+    yield pd.DataFrame({"lat": [lat], "lon": [lon], "window_start": [start], "observations": [len(seen)],
+                        "mean_temp": [sum(temps) / len(temps) if temps else None],
+                        "max_wind_speed": [max(winds) if winds else None]})
+
+
 def weather_window_means(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly mean temperature, maximum wind and observation count per polled location."""
-    return live.weather_window_means_frame(weather_stream(spark, root))
+    """Hourly mean temperature, maximum wind and observation count per polled location, as a stream.
+
+    Weather messages are decoded as they arrive and grouped by location and
+    event-time hour in a stateful operator; every micro-batch upserts the
+    windows it touched into a keyed table. No window is closed by a
+    watermark, so a message arriving hours late still updates its own hour.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    spec = feeds.WEATHER
+    messages = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
+    rows = spec.typer(messages).where(spec.storable()).select(
+        "lat", "lon", F.window("dt", "1 hour").getField("start").alias("window_start"),
+        (F.unix_micros("dt") * 1000).alias("dt_ns"), (F.unix_micros("msg_time") * 1000).alias("msg_ns"),
+        "partition", "offset", "temp", "wind_speed")
+    windows = rows.groupBy("lat", "lon", "window_start").applyInPandasWithState(
+        _update_window, WINDOW_OUTPUT, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
+    keys = ["lat", "lon", "window_start"]
+    table = KeyedTable(spark, new_location(spark, "weather_windows_table"), keys, ["_batch"],
+                       [f.split(" ")[0] for f in WINDOW_OUTPUT.split(", ")])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), load_id=f"b{batch_id:012d}",
+                     only_winners=False)
+
+    query = (windows.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", new_location(spark, "weather_windows_checkpoint"))
+             .trigger(**BACKLOG_TRIGGER).start())
+    drain(query)
+    return table.read()
 
 
 def lambda_serving_view(spark: SparkSession, root: str) -> DataFrame:
