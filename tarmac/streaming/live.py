@@ -150,39 +150,50 @@ def _update_window(key, batches, state):
                         "max_wind_speed": [max(winds) if winds else None]})
 
 
-def weather_window_means(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly mean temperature, maximum wind and observation count per polled location, as a stream.
+WINDOW_KEY = ["lat", "lon", "window_start"]
+
+
+def window_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table of hourly weather windows."""
+    return KeyedTable(spark, path, WINDOW_KEY, ["_batch"], [f.split(" ")[0] for f in WINDOW_OUTPUT.split(", ")])
 
-    Weather messages are decoded as they arrive and grouped by location and
-    event-time hour in a stateful operator; every micro-batch upserts the
-    windows it touched into a keyed table. No window is closed by a
-    watermark, so a message arriving hours late still updates its own hour.
+
+def run_weather_windows(spark: SparkSession, messages: DataFrame, table: KeyedTable, checkpoint: str,
+                        trigger: dict | None = None) -> KeyedTable:
+    """Stream weather messages into hourly windows per location, upserted into ``table``.
+
+    Messages are decoded as they arrive and grouped by location and
+    event-time hour in a stateful operator whose state lives in
+    ``checkpoint``, so a restarted stream continues each window where it
+    stopped. No window is closed by a watermark: a message arriving hours
+    late still updates its own hour.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     spec = feeds.WEATHER
-    messages = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
     rows = spec.typer(messages).where(spec.storable()).select(
         "lat", "lon", F.window("dt", "1 hour").getField("start").alias("window_start"),
         (F.unix_micros("dt") * 1000).alias("dt_ns"), (F.unix_micros("msg_time") * 1000).alias("msg_ns"),
         "partition", "offset", "temp", "wind_speed")
-    windows = rows.groupBy("lat", "lon", "window_start").applyInPandasWithState(
+    windows = rows.groupBy(*WINDOW_KEY).applyInPandasWithState(
         _update_window, WINDOW_OUTPUT, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
-    keys = ["lat", "lon", "window_start"]
-    table = KeyedTable(spark, new_location(spark, "weather_windows_table"), keys, ["_batch"],
-                       [f.split(" ")[0] for f in WINDOW_OUTPUT.split(", ")])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), load_id=f"b{batch_id:012d}",
                      only_winners=False)
 
     query = (windows.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", new_location(spark, "weather_windows_checkpoint"))
-             .trigger(**BACKLOG_TRIGGER).start())
-    drain(query)
-    return table.read()
+             .option("checkpointLocation", checkpoint).trigger(**(trigger or BACKLOG_TRIGGER)).start())
+    if trigger is None or trigger.get("availableNow"):
+        drain(query)
+    return table
 
 
+def weather_window_means(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean temperature, maximum wind and observation count per polled location, as a stream."""
+    messages = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
+    table = window_table(spark, new_location(spark, "weather_windows_table"))
+    return run_weather_windows(spark, messages, table, new_location(spark, "weather_windows_checkpoint")).read()
 def lambda_serving_view(spark: SparkSession, root: str) -> DataFrame:
     """Daily weather per airport: the batch history, plus days seen only in the live feed."""
     batch = daily_airport_weather(spark, root)

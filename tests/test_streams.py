@@ -75,3 +75,25 @@ def test_bounded_retries(spark, small, failures, ok):
             run()
         assert max(writer.calls.values()) == 5
         assert not table.has_loads()
+
+
+def test_window_state_survives_restart(spark, small):
+    from tarmac.plans.live import weather_window_means_frame
+    from tarmac.streaming import live as stream_live
+
+    msgs = read_table(spark, small, "weather_messages")
+    median = msgs.approxQuantile("offset", [0.5], 0.0)[0]
+    source = new_location(spark, "src")
+    msgs.where(F.col("offset") <= median).write.parquet(f"{source}/r1")
+    table = stream_live.window_table(spark, new_location(spark, "windows"))
+    ckpt = new_location(spark, "ckpt")
+
+    def run():
+        sdf = message_stream_from_files(spark, f"{source}/*", pattern="*.parquet")
+        stream_live.run_weather_windows(spark, sdf, table, ckpt)
+
+    run()
+    # The second round repeats part of the first, as a redelivery would.
+    msgs.where(F.col("offset") >= median - 3).write.parquet(f"{source}/r2")
+    run()
+    assert same(table.read(), weather_window_means_frame(keyed_rows(msgs, feeds.WEATHER)))
