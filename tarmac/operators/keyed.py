@@ -45,11 +45,12 @@ def newest_first(df: DataFrame, entity: list[str], ts: str, n: int | None = None
                  rank_col: str = "rank") -> DataFrame:
     """Each entity's rows ranked newest first (rank 1), keeping the ``n`` newest.
 
-    With ``n`` set, the ``n`` newest rows of every (entity, day) are kept
-    first, in windows split by day, so the final ranking per entity sees at
-    most ``n`` rows per day however many rows a busy entity has.
+    With ``n`` set and a date or timestamp ``ts``, the ``n`` newest rows of
+    every (entity, day) are kept first, in windows split by day, so the final
+    ranking per entity sees at most ``n`` rows per day however many rows a
+    busy entity has.
     """
-    if n is not None:
+    if n is not None and dict(df.dtypes).get(ts) in ("timestamp", "timestamp_ntz", "date"):
         day = F.to_date(F.col(ts))
         per_day = Window.partitionBy(*entity, day).orderBy(F.col(ts).desc())
         df = df.withColumn("_day_rank", F.row_number().over(per_day)).where(F.col("_day_rank") <= n).drop("_day_rank")
@@ -120,6 +121,22 @@ class KeyedTable:
         (incoming.write.mode("overwrite").parquet(f"{self.path}/{LOAD_COLUMN}={load_id}"))
         return load_id
 
+    def upsert_loads(self, df: DataFrame, load_column: str) -> None:
+        """Write each value of ``load_column`` as its own load, in one job.
+
+        Every load keeps its own latest row per key; reads resolve winners
+        across loads. A load id written again replaces that load's rows only
+        (dynamic partition overwrite), so the job can be repeated safely.
+        """
+        if not self.columns:
+            self.columns = [c for c in df.columns if c not in self.order and c != load_column]
+        keyed = latest_by_key(df.select(*self.columns, *self.order, load_column),
+                              [*self.keys, load_column], self.order)
+        (keyed.withColumn(LOAD_COLUMN, F.col(load_column).cast("string"))
+         .select(*self.columns, *self.order, LOAD_COLUMN)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_COLUMN).parquet(self.path))
+
     def load_ids(self) -> list[str]:
         """Ids of the stored loads (file-system listing only)."""
         jvm = self.spark.sparkContext._jvm

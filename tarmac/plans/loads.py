@@ -44,15 +44,23 @@ def keyed_table(spark: SparkSession, spec: FeedSpec, path: str) -> KeyedTable:
 
 
 def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str | int | None = None,
-              set_aside_path: str | None = None) -> LoadReport:
-    """Type ``raw`` by ``spec`` and upsert its storable rows into ``table``."""
+              set_aside_path: str | None = None, count_stored: bool = True,
+              only_winners: bool = True) -> LoadReport:
+    """Type ``raw`` by ``spec`` and upsert its storable rows into ``table``.
+
+    With ``count_stored`` off, ``rows_stored`` is reported as -1 and the
+    table is not re-read (for a series of loads counted once at the end).
+    With ``only_winners`` off the load writes its own latest rows without
+    comparing them with the stored table; reads resolve the winners.
+    """
     typed = spec.typer(raw)
     obs = Observation(f"load_{spec.name}")
     typed = typed.observe(obs, F.count(F.lit(1)).alias("read"),
                           F.count_if(spec.valid()).alias("valid"),
                           F.count_if(spec.set_aside()).alias("aside"))
     first_load = not table.has_loads()
-    load_id = table.upsert(typed.where(spec.storable()).select(*spec.columns, *spec.order), load_id)
+    load_id = table.upsert(typed.where(spec.storable()).select(*spec.columns, *spec.order), load_id,
+                           only_winners=only_winners)
     metrics = obs.get
     if set_aside_path and spec.aside and metrics.get("aside", 0):
         candidates = raw
@@ -64,7 +72,10 @@ def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str |
         (spec.typer(candidates).where(spec.set_aside()).write.mode("overwrite")
          .parquet(f"{set_aside_path}/load={load_id}"))
     # A first load holds one row per key already, so its row count (from file metadata) is the stored count.
-    stored = table.load_rows(load_id) if first_load else table.read().count()
+    if not count_stored:
+        stored = -1
+    else:
+        stored = table.load_rows(load_id) if first_load else table.read().count()
     return LoadReport(spec.name, int(metrics.get("read", 0)), int(metrics.get("valid", 0)),
                       int(metrics.get("aside", 0)), int(stored))
 
@@ -175,14 +186,16 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def load_deliveries(raw: DataFrame, spec: FeedSpec, table: KeyedTable) -> list[LoadReport]:
-    """Upsert each delivery (``batch_id``) as its own load, in increasing order.
+def load_deliveries(raw: DataFrame, spec: FeedSpec, table: KeyedTable) -> DataFrame:
+    """Store each delivery (``batch_id``) as its own load of ``table``, all in one job.
 
-    Only the list of delivery ids comes to the driver; every load is a
-    filtered scan of the feed.
+    Each delivery keeps its latest row per key and the table resolves
+    winners across deliveries on read, exactly as loading the deliveries one
+    after another would. Returns the row count of every stored load.
     """
-    ids = [r[0] for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return [load_feed(raw.where(F.col("batch_id") == b), spec, table, str(b)) for b in ids]
+    typed = spec.typer(raw).where(spec.storable()).select(*spec.columns, *spec.order)
+    table.upsert_loads(typed.withColumn("_delivery", F.col("batch_id")), "_delivery")
+    return table.loads()
 
 
 COMPACT_COLUMNS = ["estacion_m", "fecha_medicion", "nombre_estacion_m", "temp_ambiente",

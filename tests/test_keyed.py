@@ -77,3 +77,17 @@ def test_newest_first(spark):
     df = spark.createDataFrame([("s", i) for i in range(30)] + [("t", 1)], "s string, t int")
     got = newest_first(df, ["s"], "t", 24).where("s = 's'").orderBy("rank").collect()
     assert [r["t"] for r in got][:3] == [29, 28, 27] and len(got) == 24
+
+
+def test_delivery_loads_then_compaction_equal_one_load(spark):
+    import os
+
+    from tarmac.plans import feeds, loads
+    from tarmac.plans.warehouse import keyed_rows
+    from tarmac.sources.tables import read_table
+
+    for sf in ["sf0.001", "odd"]:
+        root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+        got = loads.keyed_table_compaction(spark, root)
+        want = keyed_rows(read_table(spark, root, "station_readings"), feeds.STATIONS).select(*loads.COMPACT_COLUMNS)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
