@@ -213,3 +213,26 @@ def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     load_deliveries(read_table(spark, root, "station_readings"), feeds.STATIONS, table)
     compact = table.compact(new_location(spark, "stations_compact"))
     return compact.read().select(*COMPACT_COLUMNS)
+
+
+# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+
+def _history_sql() -> str:
+    from tarmac.plans.flights import FLIGHT_DETAILS_LOAD_SQL, _FLIGHTS_TYPED_SQL
+    from tarmac.plans.warehouse import (_MONTHLY_TYPED_SQL, _SAMPLES_TYPED_SQL, FLIGHT_SAMPLES_LOAD_SQL,
+                                        MONTHLY_DELAYS_LOAD_SQL)
+    parts = [
+        ("flights", _FLIGHTS_TYPED_SQL, "fecha_vuelo IS NOT NULL AND ciudad_origen IS NOT NULL", "aerolinea IS NULL",
+         FLIGHT_DETAILS_LOAD_SQL),
+        ("monthly", _MONTHLY_TYPED_SQL, "fecha IS NOT NULL AND codigo_aeropuerto IS NOT NULL",
+         "codigo_aerolinea IS NULL", MONTHLY_DELAYS_LOAD_SQL),
+        ("samples", _SAMPLES_TYPED_SQL, "id_vuelo IS NOT NULL", "false", FLIGHT_SAMPLES_LOAD_SQL),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS target, count(*) AS rows_read, count(*) FILTER (WHERE {valid}) AS rows_valid, "
+        f"count(*) FILTER (WHERE ({valid}) AND {aside}) AS rows_set_aside, "
+        f"(SELECT count(*) FROM ({stored})) AS rows_stored FROM ({typed})"
+        for name, typed, valid, aside, stored in parts)
+
+
+FLIGHT_HISTORY_LOAD_SQL = _history_sql()
