@@ -128,7 +128,7 @@ def delay_distribution(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("airline").alias("dimension"), F.col("aerolinea").alias("value")),
         F.struct(F.lit("route").alias("dimension"), F.concat(o, F.lit("-"), d).alias("value")),
         F.struct(F.lit("hour").alias("dimension"), F.hour("salida_programada").cast("string").alias("value")))
-    long = s.select(F.explode(F.filter(dims, lambda x: x["value"].isNotNull())).alias("d"), "retraso_llegada")
+    long = s.select(F.explode(dims).alias("d"), "retraso_llegada").where(F.col("d.value").isNotNull())
     delay = F.col("retraso_llegada")
     return long.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value")).agg(
         F.count(F.lit(1)).alias("flights"), F.avg(delay).alias("mean_delay"),
