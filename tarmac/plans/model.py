@@ -58,7 +58,7 @@ def delay_pipeline() -> Pipeline:
         OneHotEncoder(inputCol="_origin_idx", outputCol="_origin_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_i" for c in doubles] + ["_origin_vec"], outputCol="features",
                         handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=7),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=7),
     ])
 
 
