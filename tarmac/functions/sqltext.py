@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the typing rules of ``cleaning`` in plain SQL.
 
-They build the reference SQL kept beside several queries: independent
+They build the SQL kept beside several queries: independent
 statements of what a query returns, used by the tests to check the Spark
 plans against DuckDB over the same tables.
 """

@@ -199,7 +199,7 @@ def rolling_delay_rate(spark: SparkSession, root: str, days: int = 30) -> DataFr
     return out.select("*", safe_ratio("window_late", "window_flights").alias("rate"))
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
 
 _ARRIVED_SQL = f"SELECT * FROM ({FLIGHT_SAMPLES_LOAD_SQL}) WHERE retraso_llegada IS NOT NULL"
 _DIST_MEASURES_SQL = ("count(*) AS flights, avg(retraso_llegada) AS mean_delay, "

@@ -215,7 +215,7 @@ def keyed_table_compaction(spark: SparkSession, root: str) -> DataFrame:
     return compact.read().select(*COMPACT_COLUMNS)
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
 
 def _history_sql() -> str:
     from tarmac.plans.flights import FLIGHT_DETAILS_LOAD_SQL, _FLIGHTS_TYPED_SQL

@@ -93,7 +93,7 @@ def weather_delay_model(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
 
 WEATHER_DELAY_TRAINING_SETS_SQL = (
     f"SELECT id_vuelo, CASE WHEN fecha_vuelo < DATE '{SPLIT_DATE}' THEN 'train' ELSE 'test' END AS split, "

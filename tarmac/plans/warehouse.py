@@ -293,7 +293,7 @@ def monthly_delay_yoy(spark: SparkSession, root: str) -> DataFrame:
         "airport", "year", "month", "share", "prev_share", (F.col("share") - F.col("prev_share")).alias("change"))
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
 
 _MONTHLY_TYPED_SQL = (
     "SELECT batch_id, line_no, CASE WHEN year BETWEEN 1 AND 9999 AND (month IS NULL OR month BETWEEN 1 AND 12) "

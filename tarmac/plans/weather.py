@@ -142,7 +142,7 @@ def delay_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
     return one.select(F.explode(rows).alias("r")).select("r.*")
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) -------------------
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
 
 _STATION_TYPED_SQL = (
     "SELECT batch_id, line_no, trim(STATION) AS estacion_m, "
