@@ -278,3 +278,25 @@ def serving_view(batch_daily: DataFrame, live_daily: DataFrame) -> DataFrame:
     v = live_daily.select("airport_code", "date", F.lit("live").alias("source"), *SERVING_COLUMNS,
                           F.lit(0).alias("_prio"))
     return latest_by_key(b.unionByName(v), ["airport_code", "date"], ["_prio"]).drop("_prio")
+
+
+def stream_latency_frame(rows: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per airport and hour of position time: reports within 30 km and their delivery lag in seconds.
+
+    The lag is broker time minus position time, for every valid report
+    (repeats included, since each delivery is a report that arrived).
+    Percentiles use value-count buffers, so a busy airport stays bounded.
+    """
+    p = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "icao24", "time_position", "msg_time", "latitude", "longitude")
+    near = with_nearest_airport(p, airports, "latitude", "longitude", AIRCRAFT_RADIUS_KM).where(
+        F.col("airport_code").isNotNull())
+    lag = (F.unix_timestamp("msg_time") - F.unix_timestamp("time_position")).cast("bigint")
+    return near.groupBy("airport_code", F.date_trunc("hour", "time_position").alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft"),
+        F.percentile(lag, 0.5).alias("median_lag_s"), F.max(lag).alias("max_lag_s"))
+
+
+def stream_latency_by_airport(spark: SparkSession, root: str) -> DataFrame:
+    """How late live aircraft reports arrive near each airport, per hour."""
+    return stream_latency_frame(decoded_aircraft(spark, root), read_table(spark, root, "airports"))

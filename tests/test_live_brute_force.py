@@ -305,3 +305,20 @@ def test_serving_view_prefers_batch_days(spark, feeds_py):
         if temps:
             assert v["temperature_c"] == pytest.approx(sum(temps) / len(temps) - 273.15, rel=1e-6)
         assert v["storm_flag"] == int(any(r[12] == "Thunderstorm" for r in rs))
+
+
+def test_stream_latency_by_airport(spark, feeds_py):
+    import statistics
+    groups = collections.defaultdict(list)
+    for order, r in feeds_py["valid"]:
+        if r[4] is None or r[5] is None:
+            continue
+        n = nearest(feeds_py["airports"], r[5], r[4], 30.0)
+        if not n:
+            continue
+        lag = int((order[0] - r[1]).total_seconds())
+        groups[(n[1], r[1].replace(minute=0, second=0))].append((r[0], lag))
+    want = [(k[0], k[1], len(v), len({i for i, _ in v}), float(statistics.median([x for _, x in v])),
+             max(x for _, x in v)) for k, v in groups.items()]
+    got = live.stream_latency_by_airport(spark, data(SF)).collect()
+    assert normalise(got) == normalise(want)
