@@ -322,3 +322,28 @@ def test_stream_latency_by_airport(spark, feeds_py):
              max(x for _, x in v)) for k, v in groups.items()]
     got = live.stream_latency_by_airport(spark, data(SF)).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_load_audit(spark, feeds_py):
+    from oracle import duckdb_rows
+    from tarmac.plans import loads, weather
+
+    got = {r["feed"]: r for r in loads.load_audit(spark, data(SF)).collect()}
+    _, history = duckdb_rows(data(SF), loads.FLIGHT_HISTORY_LOAD_SQL)
+    for target, read, valid, aside, stored in history:
+        r = got[target]
+        assert (r["rows_read"], r["rows_valid"], r["rows_set_aside"], r["rows_stored"]) == (read, valid, aside, stored)
+    _, stations = duckdb_rows(data(SF), f"SELECT count(*) FROM ({weather.STATION_WEATHER_LOAD_SQL})")
+    assert got["stations"]["rows_stored"] == stations[0][0]
+
+    a, w = feeds_py["messages"]
+    states = [r for m in a for r in expected_aircraft(m["value"])]
+    assert got["aircraft"]["rows_read"] == len(states)
+    assert got["aircraft"]["rows_valid"] == len(feeds_py["valid"])
+    assert got["aircraft"]["rows_stored"] == len(feeds_py["aircraft"])
+    decoded = [expected_weather(m["value"]) for m in w]
+    valid = [r for r in decoded if r and r[0] is not None]
+    assert got["weather"]["rows_read"] == len(w) and got["weather"]["rows_valid"] == len(valid)
+    assert got["weather"]["rows_set_aside"] == sum(1 for r in valid if r[1] is None or r[2] is None)
+    assert got["weather"]["rows_stored"] == len(feeds_py["weather"])
+    assert got["weather"]["valid_share"] == pytest.approx(len(valid) / len(w))
