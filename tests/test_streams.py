@@ -97,3 +97,17 @@ def test_window_state_survives_restart(spark, small):
     msgs.where(F.col("offset") >= median - 3).write.parquet(f"{source}/r2")
     run()
     assert same(table.read(), weather_window_means_frame(keyed_rows(msgs, feeds.WEATHER)))
+
+
+def test_long_running_trigger(spark, small):
+    table = stream_feeds.keyed_stream_table(spark, feeds.WEATHER, new_location(spark, "t"))
+    sdf = message_stream_from_files(spark, small, pattern="weather_messages.parquet")
+    stream_feeds.run_feed_stream(spark, sdf, feeds.WEATHER, table, new_location(spark, "ckpt"),
+                                 {"processingTime": "1 second"}, name="weather_live_test", until_drained=False)
+    query = [q for q in spark.streams.active if q.name == "weather_live_test"][0]
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert same(table.read(), keyed_rows(read_table(spark, small, "weather_messages"), feeds.WEATHER))
