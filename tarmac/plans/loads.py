@@ -236,3 +236,18 @@ def _history_sql() -> str:
 
 
 FLIGHT_HISTORY_LOAD_SQL = _history_sql()
+
+
+def _compaction_sql() -> str:
+    from tarmac.plans.weather import STATION_WEATHER_LOAD_SQL
+    return f"SELECT {', '.join(COMPACT_COLUMNS)} FROM ({STATION_WEATHER_LOAD_SQL})"
+
+
+def _reload_sql() -> str:
+    from tarmac.plans.flights import FLIGHT_DETAILS_LOAD_SQL
+    return FLIGHT_DETAILS_LOAD_SQL
+
+
+# Loading twice equals loading once; compaction equals a single load of the whole feed.
+FLIGHT_DETAILS_RELOAD_SQL = _reload_sql()
+KEYED_TABLE_COMPACTION_SQL = _compaction_sql()
