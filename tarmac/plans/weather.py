@@ -222,3 +222,32 @@ FLIGHT_WEATHER_ENRICHMENT_SQL = (
     f"FROM ({FLIGHT_SAMPLES_LOAD_SQL}) s LEFT JOIN ({DAILY_AIRPORT_WEATHER_SQL}) w "
     "ON s.codigo_aeropuerto_origen = w.airport_code AND s.fecha_vuelo = w.date"
 )
+
+
+def station_airport_distance_check(spark: SparkSession, root: str, tolerance_km: float = 1.0) -> DataFrame:
+    """Stations whose latest stored coordinates lie farther from their airport than the station list says.
+
+    One row per station that serves an airport and has a stored reading with
+    coordinates: the listed distance, the distance from the latest such
+    reading's coordinates to the airport, the number of readings with
+    coordinates, and ``flagged`` when the stored distance exceeds the listed
+    one by more than ``tolerance_km``. Station and airport lists are joined
+    map-side after a size check.
+    """
+    from tarmac.functions.geo import haversine_km
+
+    s = stations_table(spark, root).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    latest = s.groupBy("estacion_m").agg(F.max(F.struct("fecha_medicion", "lat", "lon")).alias("_w"),
+                                         F.count(F.lit(1)).alias("readings"))
+    listed = bounded_broadcast(read_table(spark, root, "weather_stations").where(F.col("airport_code").isNotNull())
+                               .select(F.col("station").alias("_station"), "airport_code",
+                                       F.col("distance_km").alias("listed_km")))
+    airports = bounded_broadcast(read_table(spark, root, "airports").select(
+        F.col("airport_code").alias("_airport"), F.col("latitude").alias("_a_lat"), F.col("longitude").alias("_a_lon")))
+    j = latest.join(listed, latest["estacion_m"] == listed["_station"]).join(
+        airports, F.col("airport_code") == airports["_airport"])
+    stored = haversine_km(F.col("_w.lat").cast("double"), F.col("_w.lon").cast("double"), F.col("_a_lat"),
+                          F.col("_a_lon"))
+    return j.select(F.col("estacion_m").alias("station"), "airport_code", "listed_km",
+                    stored.alias("stored_km"), "readings",
+                    F.coalesce(stored > F.col("listed_km") + F.lit(tolerance_km), F.lit(False)).alias("flagged"))

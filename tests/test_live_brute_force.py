@@ -347,3 +347,28 @@ def test_load_audit(spark, feeds_py):
     assert got["weather"]["rows_set_aside"] == sum(1 for r in valid if r[1] is None or r[2] is None)
     assert got["weather"]["rows_stored"] == len(feeds_py["weather"])
     assert got["weather"]["valid_share"] == pytest.approx(len(valid) / len(w))
+
+
+def test_station_airport_distance_check(spark):
+    from tarmac.plans import weather
+
+    root = data(SF)
+    stored = weather.stations_table(spark, root).where("lat is not null and lon is not null").collect()
+    latest, count = {}, collections.Counter()
+    for r in stored:
+        count[r["estacion_m"]] += 1
+        if r["estacion_m"] not in latest or r["fecha_medicion"] > latest[r["estacion_m"]]["fecha_medicion"]:
+            latest[r["estacion_m"]] = r
+    stations = {r["station"]: r for r in spark.read.parquet(f"{root}/weather_stations.parquet").collect()
+                if r["airport_code"] is not None}
+    airports = {r["airport_code"]: r for r in spark.read.parquet(f"{root}/airports.parquet").collect()}
+    want = []
+    for sid, r in latest.items():
+        if sid not in stations or stations[sid]["airport_code"] not in airports:
+            continue
+        st, ap = stations[sid], airports[stations[sid]["airport_code"]]
+        d = haversine(r["lat"], r["lon"], ap["latitude"], ap["longitude"])
+        listed = st["distance_km"]
+        want.append((sid, st["airport_code"], listed, d, count[sid], listed is not None and d > listed + 1.0))
+    got = weather.station_airport_distance_check(spark, root).collect()
+    assert normalise(got) == normalise(want)
