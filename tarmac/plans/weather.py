@@ -251,3 +251,17 @@ def station_airport_distance_check(spark: SparkSession, root: str, tolerance_km:
     return j.select(F.col("estacion_m").alias("station"), "airport_code", "listed_km",
                     stored.alias("stored_km"), "readings",
                     F.coalesce(stored > F.col("listed_km") + F.lit(tolerance_km), F.lit(False)).alias("flagged"))
+
+
+DELAY_WEATHER_CORRELATION_SQL = (
+    "WITH m AS (SELECT * FROM (" + FLIGHT_WEATHER_ENRICHMENT_SQL + ") "
+    "WHERE retraso_llegada IS NOT NULL AND conditions IS NOT NULL) "
+    + " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, count({v}) AS pairs, CASE WHEN count({v}) >= 2 AND "
+        f"stddev_samp(CASE WHEN {v} IS NOT NULL THEN retraso_llegada END) > 0 AND stddev_samp({v}) > 0 "
+        f"THEN covar_samp(retraso_llegada, {v}) / (stddev_samp(CASE WHEN {v} IS NOT NULL THEN retraso_llegada END) "
+        f"* stddev_samp({v})) END AS correlation, "
+        + ("avg(retraso_llegada) FILTER (WHERE storm_flag = 1)" if v == "storm_flag" else "CAST(NULL AS DOUBLE)")
+        + " AS mean_delay_storm FROM m"
+        for v in WEATHER_FEATURES)
+)
