@@ -78,3 +78,33 @@ def quality_check_weather(spark: SparkSession, root: str) -> DataFrame:
     """Check every hourly station line against range and readability rules; quarantine failures."""
     lines = feeds.station_observations(read_table(spark, root, "station_readings"), keep_raw=True)
     return check(spark, lines, weather_rules(), new_location(spark, "quality_weather"))
+
+
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
+
+def _flight_rules_sql() -> str:
+    from tarmac.functions.sqltext import sql_date, sql_int, sql_local_datetime
+
+    typed = {dst: sql_local_datetime(src) for src, dst in SAMPLE_TIMES}
+    dep, arr = sql_int("departure_delay_min"), sql_int("arrival_delay_min")
+    causes = ", ".join(f"'{c}'" for c in KNOWN_CAUSES)
+    fails = {
+        "id_present": "flight_id IS NULL OR trim(flight_id) = ''",
+        "required": f"origin_airport IS NULL OR dest_airport IS NULL OR airline IS NULL OR {sql_date('flight_date')} IS NULL",
+        "delay_range": f"coalesce(NOT ({dep} BETWEEN {DELAY_MIN} AND {DELAY_MAX}), false) "
+                       f"OR coalesce(NOT ({arr} BETWEEN {DELAY_MIN} AND {DELAY_MAX}), false)",
+        "time_order": f"coalesce({typed['llegada_real']} < {typed['salida_programada']}, false)",
+        "cause_known": f"NOT (delay_cause IS NULL OR delay_cause = '' OR delay_cause IN ({causes}))",
+        "timestamps_parse": " OR ".join(f"({src} IS NOT NULL AND {src} <> '' AND {typed[dst]} IS NULL)"
+                                        for src, dst in SAMPLE_TIMES),
+    }
+    flags = ", ".join(f"({cond}) AS f_{name}" for name, cond in fails.items())
+    any_fail = " OR ".join(f"f_{name}" for name in fails)
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS rule, count(*) AS lines_checked, count(*) FILTER (WHERE {cond}) AS lines_failed FROM f"
+        for name, cond in [*[(n, f"f_{n}") for n in fails], ("all", any_fail)])
+    return (f"WITH f AS (SELECT {flags} FROM flight_samples) SELECT rule, lines_checked, lines_failed, "
+            f"CAST(lines_failed AS DOUBLE) / lines_checked AS fail_share FROM ({rows})")
+
+
+QUALITY_CHECK_FLIGHTS_SQL = _flight_rules_sql()
