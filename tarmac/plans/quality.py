@@ -108,3 +108,35 @@ def _flight_rules_sql() -> str:
 
 
 QUALITY_CHECK_FLIGHTS_SQL = _flight_rules_sql()
+
+
+def _weather_rules_sql() -> str:
+    from tarmac.functions.sqltext import sql_reading
+
+    r = {dst: sql_reading(src) for src, dst in feeds.STATION_READINGS}
+    date_ok = ("regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}') "
+               "AND TRY_CAST(replace(DATE, 'T', ' ') AS TIMESTAMP) IS NOT NULL")
+
+    def outside(col: str, lo: int, hi: int) -> str:
+        return f"coalesce(NOT ({r[col]} BETWEEN {lo} AND {hi}), false)"
+
+    fails = {
+        "key_readable": f"NOT (coalesce(trim(STATION) <> '', false) AND coalesce({date_ok}, false))",
+        "temp_range": outside("temp_ambiente", -80, 135),
+        "humidity_range": outside("humedad_relativa", 0, 100),
+        "wind_range": f"{outside('velocidad_viento', 0, 200)} OR {outside('velocidad_rafaga_viento', 0, 200)} "
+                      f"OR coalesce({r['velocidad_rafaga_viento']} < {r['velocidad_viento']}, false)",
+        "dew_order": f"coalesce({r['temp_punto_rocio']} > {r['temp_ambiente']}, false)",
+        "readable": " OR ".join(f"({src} IS NOT NULL AND {src} <> '' AND {r[dst]} IS NULL)"
+                                for src, dst in feeds.STATION_READINGS),
+    }
+    flags = ", ".join(f"({cond}) AS f_{name}" for name, cond in fails.items())
+    any_fail = " OR ".join(f"f_{name}" for name in fails)
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS rule, count(*) AS lines_checked, count(*) FILTER (WHERE {cond}) AS lines_failed FROM f"
+        for name, cond in [*[(n, f"f_{n}") for n in fails], ("all", any_fail)])
+    return (f"WITH f AS (SELECT {flags} FROM station_readings) SELECT rule, lines_checked, lines_failed, "
+            f"CAST(lines_failed AS DOUBLE) / lines_checked AS fail_share FROM ({rows})")
+
+
+QUALITY_CHECK_WEATHER_SQL = _weather_rules_sql()
