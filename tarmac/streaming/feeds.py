@@ -103,3 +103,56 @@ def replay_weather(spark: SparkSession, source: str, pattern: str = "weather_mes
     table = keyed_stream_table(spark, feeds.WEATHER, new_location(spark, "weather_replay_table"))
     return run_feed_stream(spark, messages, feeds.WEATHER, table, new_location(spark, "weather_replay_checkpoint"),
                            BACKLOG_TRIGGER)
+
+
+# --- the same results stated in SQL (DuckDB, over the raw tables registered as views) ------
+
+def _json_typed(path: str, kind: str) -> str:
+    """A JSON path read with the declared type; a value of another JSON type is NULL."""
+    t = f"json_type(value, '{path}')"
+    if kind == "float":
+        return f"(CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(value, '{path}') AS FLOAT) END)"
+    if kind == "int":
+        return f"(CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(value, '{path}') AS INTEGER) END)"
+    if kind == "bigint":
+        return f"(CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(value, '{path}') AS BIGINT) END)"
+    return f"(CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(value, '{path}') END)"
+
+
+_WEATHER_FIELDS = [("lat", "$.coord.lat", "float"), ("lon", "$.coord.lon", "float"), ("dt", "$.dt", "bigint"),
+                   ("temp", "$.main.temp", "float"), ("humidity", "$.main.humidity", "int"),
+                   ("clouds", "$.clouds.all", "int"), ("visibility", "$.visibility", "int"),
+                   ("wind_speed", "$.wind.speed", "float"), ("wind_deg", "$.wind.deg", "int"),
+                   ("wind_gust", "$.wind.gust", "float"), ("rain_1h", '$.rain."1h"', "float"),
+                   ("snow_1h", '$.snow."1h"', "float"), ("weather_main", "$.weather[0].main", "string"),
+                   ("weather_description", "$.weather[0].description", "string")]
+
+_WEATHER_DECODED_SQL = (
+    "SELECT " + ", ".join(
+        (f"make_timestamp({_json_typed(path, kind)} * 1000000) AS {name}" if name == "dt"
+         else f"{_json_typed(path, kind)} AS {name}") for name, path, kind in _WEATHER_FIELDS)
+    + ", msg_time, \"partition\", \"offset\" FROM weather_messages "
+    "WHERE json_valid(value) AND json_type(value) = 'OBJECT'"
+)
+
+WEATHER_STREAM_SQL = (
+    "SELECT * EXCLUDE (msg_time, \"partition\", \"offset\", _rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY lat, lon, dt ORDER BY msg_time DESC, \"partition\" DESC, \"offset\" DESC) AS _rn FROM ("
+    + _WEATHER_DECODED_SQL + ") WHERE lat IS NOT NULL AND lon IS NOT NULL AND dt IS NOT NULL) WHERE _rn = 1"
+)
+
+LATEST_WEATHER_BY_LOCATION_SQL = (
+    "SELECT lat, lon, max_by({'dt': dt, 'temp': temp, 'humidity': humidity, 'wind_speed': wind_speed, "
+    "'weather_main': weather_main}, dt) AS w, count(*) AS observations FROM (" + WEATHER_STREAM_SQL + ") "
+    "GROUP BY lat, lon"
+)
+LATEST_WEATHER_BY_LOCATION_SQL = (
+    "SELECT lat, lon, w.dt AS dt, w.temp AS temp, w.humidity AS humidity, w.wind_speed AS wind_speed, "
+    f"w.weather_main AS weather_main, observations FROM ({LATEST_WEATHER_BY_LOCATION_SQL})"
+)
+
+WEATHER_WINDOW_MEANS_SQL = (
+    "SELECT lat, lon, date_trunc('hour', dt) AS window_start, count(*) AS observations, "
+    "avg(CAST(temp AS DOUBLE)) AS mean_temp, max(wind_speed) AS max_wind_speed "
+    "FROM (" + WEATHER_STREAM_SQL + ") GROUP BY ALL"
+)
