@@ -3,17 +3,20 @@
 Jobs write their tables below the shared folder the cluster names in
 ``spark.checkpoint.dir``. Only a local session without that setting gets a
 private temporary folder, so tests run anywhere while cluster jobs never
-write to a machine-local path.
+write to a machine-local path. Spark refuses to change that setting in a
+running session, so the private folder is remembered here, not there.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_local_folders: dict[str, str] = {}
 
 
 def build_session(app_name: str = "tarmac", master: str | None = None,
@@ -48,18 +51,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset on a
-    local master a private temporary folder is created and recorded in the
-    session; on a cluster an unset value is an error.
+    local master, each application gets one private temporary folder; on a
+    cluster an unset value is an error.
     """
     value = spark.conf.get(_CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not value:
         master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        value = tempfile.mkdtemp(prefix="tarmac-")
-        spark.conf.set(_CHECKPOINT_KEY, value)
+        application = spark.sparkContext.applicationId
+        if application not in _local_folders:
+            _local_folders[application] = tempfile.mkdtemp(prefix="tarmac-")
+        value = _local_folders[application]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value.rstrip("/") + "/rdd")
     return value.rstrip("/")

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -26,8 +25,6 @@ def data(sf: str) -> str:
 def spark():
     session = build_session("tarmac-tests", master="local[4]", shuffle_partitions=4, driver_memory="4g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tarmac-tests-"))
     yield session
 
 
