@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates as exact
-from tarmac.llm import licences, mixing
+from tarmac.llm import near_duplicates as near
+from tarmac.llm import licences, mixing, packing, repetition
 from tarmac.llm.tables import without_spaces
 from tarmac.sources.tables import table_path
 
@@ -31,3 +34,19 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def licence_statements(spark: SparkSession, root: str) -> DataFrame:
     """The known licences that documents state, as their whole text or in a line."""
     return licences.licences_in_documents(documents(spark, root), licences.known_licences(spark))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packing.token_pieces(documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition figures of each document and whether it passes the quality rules."""
+    return documents(spark, root).select("doc_id", repetition.repetition(F.col("text")).alias("_figures")).select("doc_id", "_figures.*")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and the one of it that stays."""
+    return near.near_duplicates(documents(spark, root))

@@ -54,9 +54,10 @@ def sample_per_class(rows: DataFrame, label: str, key: str, most: int) -> DataFr
     """About ``most`` rows of each class, chosen by a hash of ``key``: the same rows on each run.
 
     Classes with fewer rows stay whole. The chance of a row follows from its class's count, so no class is
-    gathered or sorted.
+    gathered or sorted, and the rows stay where they are unless there are over 100,000 classes.
     """
-    counts = rows.groupBy(label).agg(F.count("*").alias("_class_rows"))
+    counts = save(rows.groupBy(label).agg(F.count("*").alias("_class_rows")), "class-counts")
+    counts = F.broadcast(counts) if counts.count() <= 100_000 else counts
     draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return rows.join(counts, label).filter(draw * F.col("_class_rows") < most).drop("_class_rows")
 
