@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates as exact
 from tarmac.llm import near_duplicates as near
-from tarmac.llm import licences, mixing, packing, repetition
-from tarmac.llm.tables import without_spaces
+from tarmac.llm import languages, licences, mixing, packing, quality, repetition
+from tarmac.llm.tables import fold, without_spaces
 from tarmac.sources.tables import table_path
 
 
+# Documents with this score or more are predicted to be good.
+GOOD_SCORE = 0.3
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
@@ -50,3 +54,21 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and the one of it that stays."""
     return near.near_duplicates(documents(spark, root))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of each document, learned from the labelled documents of four folds in five."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    docs = documents(spark, root)
+    model = languages.learn(docs.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), languages.language(F.col("text"), model).alias("_found"))
+                .select("doc_id", "held_out", "_found.*"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document, learned from the labels of four folds in five."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    docs = documents(spark, root)
+    model = quality.learn(docs.filter(~held_out), spark.read.parquet(table_path(root, "labels")))
+    return (docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+                .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
