@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates as exact
 from tarmac.llm import near_duplicates as near
-from tarmac.llm import languages, licences, mixing, packing, quality, repetition
+from tarmac.llm import languages, licences, likelihood, mixing, packing, quality, repetition
 from tarmac.llm.tables import fold, without_spaces
 from tarmac.sources.tables import table_path
 
@@ -72,3 +72,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.learn(docs.filter(~held_out), spark.read.parquet(table_path(root, "labels")))
     return (docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
                 .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log-probability of each document under a model of nine folds in ten, beside that of plain word counts."""
+    learn = fold(F.col("doc_id"), 10) != 0
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return (likelihood.text_likelihoods(documents(spark, root), learn, vocabulary)
+                      .withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out"))
