@@ -67,13 +67,13 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         out = []
-        for text in batch["text"]:
+        for text in batch.pop("text"):
             found = runs(text)
             out.append((row, len(found), xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None,
                         signature(found).tobytes() if len(found) else None))
             row += 1
         columns = pd.DataFrame(out, columns=["_row", "n_shingles", "_set", "_signature"])
-        yield pd.concat([batch[["doc_id"]].reset_index(drop=True), columns], axis=1)
+        yield pd.concat([batch.reset_index(drop=True), columns], axis=1)
 
 
 def _chunk_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,16 +251,19 @@ def _components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per row of ``docs`` with its group of near-duplicates.
 
     ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``n_shingles`` (distinct runs), ``component_id`` (the
-    smallest id in the group) and ``kept``: whether the row is its group's one that stays, the first with that id.
+    smallest id in the group) and ``kept``: whether the row is its group's one that stays, the first with that id. The
+    columns that ``carry`` names are returned too.
     Words are lower-cased (A to Z) and split at ASCII white space. Null texts and texts without words form groups of
     their own. Null ids come last in a group. An empty table gives an empty result.
     """
-    rows = save(docs.select("doc_id", "text").mapInPandas(
-        _sketch, f"doc_id {dict(docs.dtypes)['doc_id']}, _row long, n_shingles long, _set binary, _signature binary"), "near-sketches")
+    names = ["doc_id", *(carry or [])]
+    kinds = "".join(f"`{n}` {dict(docs.dtypes)[n]}, " for n in names)
+    rows = save(docs.select(*names, "text").mapInPandas(
+        _sketch, f"{kinds}_row long, n_shingles long, _set binary, _signature binary"), "near-sketches")
     best = F.struct(F.col("doc_id").isNull().alias("_null"), F.col("doc_id").alias("_id"), F.col("_row"))
     nodes = save(rows.filter("_set is not null").groupBy("_set")
                      .agg(F.min("_row").alias("_node"), F.min(best).alias("_best"), F.first("n_shingles").alias("n_shingles"),
@@ -272,8 +275,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = join_groups(linked, firsts, ["root"], "_members").select("_set", "_copies", "_first")
     alone = nodes.join(roots, F.col("_node") == F.col("node"), "left_anti").filter("_copies > 1").select("_set", "_copies", F.col("_best").alias("_first"))
     groups = save(grouped.unionByName(alone), "near-groups")
-    found = join_groups(rows.filter("_set is not null").select("doc_id", "_row", "n_shingles", "_set"), groups, ["_set"], "_copies")
-    together = found.unionByName(rows.filter("_set is null").select("doc_id", "_row", "n_shingles"), allowMissingColumns=True)
-    return together.select("doc_id", "n_shingles",
+    found = join_groups(rows.filter("_set is not null").drop("_signature"), groups, ["_set"], "_copies")
+    together = found.unionByName(rows.filter("_set is null").drop("_signature", "_set"), allowMissingColumns=True)
+    return together.select(*names, "n_shingles",
                            F.when(F.col("_first").isNull(), F.col("doc_id")).otherwise(F.col("_first._id")).alias("component_id"),
                            F.coalesce(F.col("_first._row") == F.col("_row"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, its columns as they are.
+
+    Only rows that a filter of fixed size takes for ones that go are shuffled; the others stay where they are.
+    """
+    key = F.xxhash64("doc_id", "text")
+    fates = near_duplicates(docs.select("doc_id", "text", key.alias("_key")), carry=["_key"])
+    # Of rows alike in id and text, one may stay and the others go.
+    gone = save(fates.groupBy("_key").agg(F.max("kept").alias("_one_stays"), F.min("kept").alias("_all_stay"))
+                     .filter("not _all_stay").drop("_all_stay"), "near-gone")
+    marked = with_mark(docs.withColumn("_key", key), F.col("_key"), bitmap_filter(gone, "_key"), "_doubtful")
+    checked = marked.filter("_doubtful").join(gone, "_key", "left")
+    parts = (marked.filter("not _doubtful"), checked.filter("_one_stays is null"), checked.filter("_one_stays").dropDuplicates(["_key"]))
+    first, *rest = (part.select(*docs.columns) for part in parts)
+    for part in rest:
+        first = first.unionByName(part)
+    return first

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates as exact
 from tarmac.llm import near_duplicates as near
-from tarmac.llm import languages, licences, likelihood, mixing, packing, quality, repetition
+from tarmac.llm import languages, licences, likelihood, mixing, packing, personal_data, quality, repetition
 from tarmac.llm.tables import fold, without_spaces
 from tarmac.sources.tables import table_path
 
@@ -80,3 +80,18 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return (likelihood.text_likelihoods(documents(spark, root), learn, vocabulary)
                       .withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and positions of the personal data in each document."""
+    docs = documents(spark, root)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), personal_data.learn(docs)).alias("_found"))
+    every = F.array_sort(F.concat("_found.strict", "_found.added"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = {f"n_{name}": F.size(F.filter(every, lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
+    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
+                        F.sha2(listed(F.col("_found.strict")), 256).alias("base_sha256"), listed(every).alias("spans"))
