@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import bitmap_filter, join_groups, save, with_mark
@@ -32,7 +32,7 @@ SHARE = 75
 # Documents of a bucket whose signatures are compared with each other; those of larger buckets are all linked.
 BUCKET = 400
 # Documents and runs of a cluster that one task compares; larger clusters are dealt into blocks.
-BLOCK_DOCUMENTS, BLOCK_RUNS = 1000, 4_000_000
+BLOCK_DOCUMENTS, BLOCK_RUNS = 4000, 8_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(20240229)
@@ -130,8 +130,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if roots is None:
             roots = moves.select(F.col("_from").alias("node"), F.col("_to").alias("root"))
         else:
-            roots = save(roots.join(moves, F.col("root") == F.col("_from"), "left")
-                              .select("node", F.coalesce("_to", "root").alias("root")), "components")
+            roots = (roots.join(moves, F.col("root") == F.col("_from"), "left")
+                          .select("node", F.coalesce("_to", "root").alias("root")))
         links = (links.join(moves.withColumnRenamed("_to", "_a"), F.col("a") == F.col("_from")).drop("_from")
                       .join(moves.withColumnRenamed("_to", "_b"), F.col("b") == F.col("_from"))
                       .filter("_a != _b").select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct())
@@ -157,98 +157,98 @@ def _confirm(block: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, np.uint64) for s in block["_runs"]]
     nodes, visits = block["_node"].to_numpy(), block["_visits"].to_numpy()
     labels = np.unique(block["_label"].to_numpy(), return_inverse=True)[1]
-    one, other, apart = [], [], []
-    for i in range(len(block) - 1):
-        far = (slots[i + 1:] != slots[i]).sum(axis=1)
-        near = far <= MOST_APART
-        if visits.any():
-            near &= visits[i] != visits[i + 1:]
-        found = np.nonzero(near)[0]
-        one.append(np.full(len(found), i))
-        other.append(found + i + 1)
-        apart.append(far[found])
     links = []
-    if one:
-        one, other, apart = map(np.concatenate, (one, other, apart))
-        for distance in np.unique(apart):
-            level = apart == distance
-            for i, j in zip(one[level], other[level]):
+    # First each row tries its closest neighbours, which joins most; then all pairs still apart are tried.
+    for most in (3, len(block)):
+        for i in range(1, len(block)):
+            apart = (slots[:i] != slots[i]).sum(axis=1)
+            near = (apart <= MOST_APART) & (labels[:i] != labels[i])
+            if visits.any():
+                near &= visits[:i] != visits[i]
+            found = np.flatnonzero(near)
+            for j in found[np.argsort(apart[found], kind="stable")][:most]:
                 if labels[i] != labels[j] and _alike(sets[i], sets[j]):
                     labels[labels == labels[j]] = labels[i]
                     links.append((nodes[i], nodes[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _confirm_whole(cluster: pd.DataFrame) -> pd.DataFrame:
+    """Each row of a whole cluster that is linked with another one, and the smallest node it can reach."""
+    order = cluster["_node"].sort_values().to_numpy()
+    root = dict(zip(order, order))
+    for a, b in _confirm(cluster).itertuples(index=False):
+        low, high = sorted((root[a], root[b]))
+        root = {node: low if r == high else r for node, r in root.items()}
+    return pd.DataFrame([(n, r) for n, r in root.items() if n != r], columns=["node", "root"], dtype="int64")
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the clusters that chains of close signatures form."""
     keys = nodes.select("_node", "_signature").mapInPandas(_chunk_keys, "_key long, _node long")
-    buckets = save(keys.groupBy("_key").agg(F.count("*").alias("_size"), F.min("_node").alias("_first")).filter("_size > 1"),
-                   "near-buckets")
-    members = save(join_groups(save(keys, "near-keys"), buckets, ["_key"], "_size").filter("_size > 1"), "near-members")
-    large = members.filter(F.col("_size") > BUCKET).select(F.col("_node").alias("a"), F.col("_first").alias("b")).filter("a != b")
-    small = (members.filter(F.col("_size") <= BUCKET).join(nodes.select("_node", "_signature"), "_node")
-                    .groupBy("_key").agg(F.collect_list(F.struct("_node", "_signature")).alias("_members"))
-                    .select(F.col("_members._node").alias("_nodes"), F.col("_members._signature").alias("_signatures")))
-    return connected_components(small.mapInPandas(_bucket_links, "a long, b long").unionByName(large).distinct())
+    buckets = save(keys.groupBy("_key").agg(F.count("*").alias("_size"), F.min("_node").alias("_first")).filter("_size > 1"), "near-buckets")
+    large = (keys.join(buckets.filter(F.col("_size") > BUCKET), "_key")
+                 .select(F.col("_node").alias("a"), F.col("_first").alias("b")).filter("a != b"))
+    small = (keys.join(buckets.filter(F.col("_size") <= BUCKET).select("_key"), "_key").join(nodes.select("_node", "_signature"), "_node")
+                 .groupBy("_key").agg(F.collect_list(F.struct("_node", "_signature")).alias("_members"))
+                 .select(F.col("_members._node").alias("_nodes"), F.col("_members._signature").alias("_signatures")))
+    return connected_components(save(small.mapInPandas(_bucket_links, "a long, b long").unionByName(large).distinct(), "near-candidates"))
 
 
 def _components(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of the exact components, for nodes linked with another one."""
-    clusters = save(_candidates(nodes), "near-clusters")
-    sizes = (clusters.join(nodes, F.col("node") == F.col("_node")).groupBy("root")
-                     .agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_RUNS)).cast("int").alias("_blocks")))
-    members = (clusters.join(sizes, "root").join(nodes, F.col("node") == F.col("_node"))
-                       .select(F.col("root").alias("_cluster"), "_blocks", "_node", "_set", "_signature", F.col("_best._id").alias("_doc")))
+    """``node`` and ``root`` of the exact components, for the nodes whose root is another one."""
+    clusters = save(_candidates(nodes).join(nodes, F.col("node") == F.col("_node"))
+                    .select(F.col("root").alias("_cluster"), "_node", "_set", "_signature", "n_shingles", F.col("_best._id").alias("_doc")), "near-clusters")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_RUNS)).cast("int")
+    sizes = clusters.groupBy("_cluster").agg(blocks.alias("_blocks"))
 
     # Only the candidates' texts are read again, each once.
-    marks = bitmap_filter(members.select(F.xxhash64("_doc").alias("_hash")), "_hash")
-    texts = with_mark(docs.select("doc_id", "text"), F.xxhash64("doc_id"), marks, "_wanted").filter("_wanted").select("doc_id", "text")
+    marks = bitmap_filter(clusters.select(F.xxhash64("_doc").alias("_hash")), "_hash")
+    texts = with_mark(docs.select("doc_id", "text"), F.xxhash64("doc_id"), marks, "_wanted").filter("_wanted").select("text")
 
     def read_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 1000):
-                part = batch.iloc[i:i + 1000]
-                found = [runs(t).tobytes() for t in part["text"]]
-                yield pd.DataFrame({"_doc": part["doc_id"].to_numpy(), "_digest": [xxhash.xxh3_128_digest(f) for f in found], "_runs": found})
+                found = [runs(t).tobytes() for t in batch["text"].iloc[i:i + 1000]]
+                yield pd.DataFrame({"_set": [xxhash.xxh3_128_digest(f) for f in found], "_runs": found}).drop_duplicates("_set")
+
+    # The first of equal texts is taken: the filter also lets through copies of a candidate.
+    sets = texts.mapInPandas(read_runs, "_set binary, _runs binary").groupBy("_set").agg(F.first("_runs").alias("_runs"))
+    members = save(clusters.join(sets, "_set").join(sizes, "_cluster")
+                           .select("_cluster", "_blocks", "_node", "_signature", "_runs", F.col("_node").alias("_label"), F.lit(False).alias("_visits")), "near-sets")
+    roots = members.filter("_blocks = 1").groupBy("_cluster").applyInPandas(_confirm_whole, "node long, root long")
+    large = members.filter("_blocks > 1")
+    return roots if large.isEmpty() else roots.unionByName(_large_components(large).filter("node != root"))
 
-    sets = texts.mapInPandas(read_runs, f"_doc {dict(docs.dtypes)['doc_id']}, _digest binary, _runs binary")
-    members = save(members.join(sets, members["_doc"].eqNullSafe(sets["_doc"]) & (F.col("_set") == F.col("_digest")))
-                          .drop("_doc", "_digest", "_set").dropDuplicates(["_node"]), "near-sets")
 
+def _large_components(members: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for clusters that fill several tasks."""
     def confirm(rows: DataFrame) -> DataFrame:
         return rows.groupBy("_cluster", "_block", "_visit").applyInPandas(_confirm, "a long, b long")
 
-    links = None
-    large = members.filter("_blocks > 1")
-    any_large = not large.isEmpty()
-    own = F.pmod(F.xxhash64("_node", F.lit(0)), F.col("_blocks"))
-    plain = {"_visit": F.lit(0), "_visits": F.lit(False)}
-    links = save(confirm(members.withColumns({"_block": own, "_label": F.col("_node"), **plain})), "near-links")
-    if links.isEmpty():
-        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    roots = connected_components(links)
-    if not any_large:
-        return roots
-
-    def labelled() -> DataFrame:
-        return large.join(roots, F.col("_node") == F.col("node"), "left").withColumn("_label", F.coalesce("root", "_node")).drop("node", "root")
-
-    dealt_anew = F.pmod(F.xxhash64("_node", F.lit(1)), F.col("_blocks"))
-    links = save(links.unionByName(confirm(labelled().withColumns({"_block": dealt_anew, **plain}))), "near-links")
-    roots = connected_components(links)
-    main = (labelled().groupBy("_cluster", "_label").count().groupBy("_cluster")
-                      .agg(F.max(F.struct("count", "_label"))["_label"].alias("_main")))
-    rows = save(labelled().join(main, "_cluster"), "near-labelled")
-    outside = rows.filter("_label != _main")
+    def block(seed: int) -> Column:
+        return F.pmod(F.xxhash64("_node", F.lit(seed)), F.col("_blocks"))
+
+    def labelled(links: DataFrame) -> DataFrame:
+        roots = connected_components(links)
+        return (members.drop("_label").join(roots, F.col("_node") == F.col("node"), "left")
+                       .withColumn("_label", F.coalesce("root", "_node")).drop("node", "root"))
+
+    # Twice in blocks, with other neighbours the second time.
+    links = save(confirm(members.withColumns({"_block": block(0), "_visit": F.lit(0)})), "near-links")
+    links = save(links.unionByName(confirm(labelled(links).withColumns({"_block": block(1), "_visit": F.lit(0)}))), "near-links")
+    rows = save(labelled(links), "near-labelled")
+    main = (rows.groupBy("_cluster", "_label").count().groupBy("_cluster")
+                .agg(F.max(F.struct("count", "_label"))["_label"].alias("_main")))
+    # What is apart from the cluster's main component visits every block.
+    outside = save(rows.join(main, "_cluster").filter("_label != _main").drop("_main"), "near-outside")
     visits = outside.groupBy("_cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("_groups"))
     guests = (outside.join(visits, "_cluster").withColumn("_visit", F.pmod(F.xxhash64("_node", F.lit(2)), F.col("_groups")))
                      .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks").cast("long") - 1)))
                      .withColumn("_visits", F.lit(True)))
-    hosts = (rows.join(visits, "_cluster").withColumn("_block", own)
-                 .withColumn("_visit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups").cast("long") - 1)))
-                 .withColumn("_visits", F.lit(False)))
-    links = save(links.unionByName(confirm(guests.unionByName(hosts))), "near-links")
-    return connected_components(links)
+    hosts = (rows.join(visits, "_cluster").withColumn("_block", block(0))
+                 .withColumn("_visit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_groups").cast("long") - 1))))
+    return connected_components(save(links.unionByName(confirm(guests.unionByName(hosts))), "near-links"))
 
 
 def near_duplicates(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -269,12 +269,11 @@ def near_duplicates(docs: DataFrame, carry: list[str] | None = None) -> DataFram
                      .agg(F.min("_row").alias("_node"), F.min(best).alias("_best"), F.first("n_shingles").alias("n_shingles"),
                           F.first("_signature").alias("_signature"), F.count("*").alias("_copies")), "near-nodes")
     roots = save(_components(docs, nodes), "near-components")
-    linked = roots.join(nodes.select("_node", "_best", "_set", "_copies"), F.col("node") == F.col("_node"))
-    firsts = linked.groupBy("root").agg(F.min("_best").alias("_first"), F.count("*").alias("_members"))
-    linked = save(linked.select("root", "_set", "_copies"), "near-linked")
-    grouped = join_groups(linked, firsts, ["root"], "_members").select("_set", "_copies", "_first")
-    alone = nodes.join(roots, F.col("_node") == F.col("node"), "left_anti").filter("_copies > 1").select("_set", "_copies", F.col("_best").alias("_first"))
-    groups = save(grouped.unionByName(alone), "near-groups")
+    # Roots have no row of their own; every node without one is its own root.
+    rooted = (nodes.select("_node", "_best", "_set", "_copies").join(roots, F.col("_node") == F.col("node"), "left")
+                   .withColumn("root", F.coalesce("root", "_node")))
+    firsts = rooted.groupBy("root").agg(F.min("_best").alias("_first"), F.sum("_copies").alias("_members")).filter("_members > 1").drop("_members")
+    groups = save(rooted.join(firsts, "root").select("_set", "_copies", "_first"), "near-groups")
     found = join_groups(rows.filter("_set is not null").drop("_signature"), groups, ["_set"], "_copies")
     together = found.unionByName(rows.filter("_set is null").drop("_signature", "_set"), allowMissingColumns=True)
     return together.select(*names, "n_shingles",
