@@ -24,7 +24,9 @@ from tarmac.llm.tables import save
 
 SEQUENCE = 1024
 # Width of a length class: a piece may leave this many places less one unused.
-GRID = 4
+GRID = 8
+# The patterns may need this share of sequences more than the best ones.
+TOLERANCE = 0.002
 END_ID = 0
 # Largest table of rank offsets that is broadcast; beyond it the join shuffles.
 BROADCAST_OFFSETS = 500_000
@@ -128,7 +130,8 @@ def cut_patterns(counts: np.ndarray, most_steps: int = 20_000) -> list[tuple[np.
     for _ in range(most_steps):
         prices = inverse.sum(axis=0)
         pattern = _dearest(prices, widths, room)
-        if prices @ pattern <= 1 + 1e-7:
+        # The optimum is at most this factor lower (Farley's bound).
+        if prices @ pattern <= 1 + TOLERANCE:
             break
         change = inverse @ pattern
         ratios = np.where(change > 1e-9, amounts / np.maximum(change, 1e-9), np.inf)
