@@ -2,14 +2,7 @@
 
 Every table is one Parquet dataset named ``<root>/<name>.parquet``. Reads go
 through the Parquet scan so column pruning and filter push-down reach the
-files.
-
-A scan yields one task per file split, so a table stored as a few large row
-groups would be typed by a handful of tasks however many cores the cluster
-has. When a scan has fewer partitions than the session's default
-parallelism, its rows are spread round-robin over that many partitions
-before any per-row work; large tables (more splits than cores) are left as
-they are, so this costs nothing at scale.
+files. ``spark.sql.files.maxPartitionBytes`` sets how finely a scan is split.
 """
 
 from __future__ import annotations
@@ -21,13 +14,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    target = spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` below ``root``, spread over the cores when the scan is narrow."""
-    df = spark.read.parquet(table_path(root, name))
-    return spread(df, spark) if spread_rows else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` below ``root``."""
+    return spark.read.parquet(table_path(root, name))

@@ -23,9 +23,6 @@ from tarmac.sources.tables import read_table
 from tarmac.streaming.feeds import BACKLOG_TRIGGER, aircraft_stream, weather_stream
 from tarmac.streaming.upserts import drain
 
-# How long behind the newest broker time a minute's counts may still change.
-METRICS_WATERMARK = "1 hour"
-
 
 def aircraft_message_metrics(messages: DataFrame) -> DataFrame:
     """Per aircraft message: valid and rejected states, and the valid states' velocity sum and count."""
@@ -75,7 +72,7 @@ def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     a = message_stream_from_files(spark, root, pattern="aircraft_messages.parquet")
     w = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
     per_message = aircraft_message_metrics(a).unionByName(weather_message_metrics(w))
-    agg = minute_metrics(per_message.withWatermark("msg_time", METRICS_WATERMARK))
+    agg = minute_metrics(per_message)
     table = KeyedTable(spark, new_location(spark, "stream_metrics_table"), ["topic", "minute"], ["_batch"],
                        ["topic", "minute", "messages", "rows_valid", "rows_rejected", "value_sum", "value_n"])
 

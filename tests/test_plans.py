@@ -19,13 +19,13 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("spec,table", TYPERS, ids=[t for _, t in TYPERS])
 def test_typing_has_no_exchange(spark, spec, table):
-    raw = read_table(spark, data("sf0.001"), table, spread_rows=False)
+    raw = read_table(spark, data("sf0.001"), table)
     plan = plan_text(spec.typer(raw).where(spec.valid()))
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
 def test_typing_columns_are_pruned_at_the_scan(spark):
-    raw = read_table(spark, data("sf0.001"), "monthly_delay_stats", spread_rows=False)
+    raw = read_table(spark, data("sf0.001"), "monthly_delay_stats")
     plan = plan_text(kpis.airport_kpi_frame(kpis.monthly_measures(raw)))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "pct_arr_del15" not in scan and "nas_delay" not in scan and "arr_flights" in scan
