@@ -9,6 +9,7 @@ program's size depends on the number of length classes, never on the number of d
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -34,7 +35,7 @@ BROADCAST_OFFSETS = 500_000
 # A cut between a character and the space after it never splits a token.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= )")
 _DOUBLE_SPACE = re.compile(r"\s ")
-_CACHE_ENTRIES = 300_000
+_CACHE_ENTRIES = 600_000
 _TEXTS_AT_ONCE = 500
 
 
@@ -44,6 +45,8 @@ class _Encoder:
     def __init__(self, vocabulary: str) -> None:
         from tokenizers import Tokenizer
 
+        # The tasks already run side by side.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -55,7 +58,7 @@ class _Encoder:
             first, *rest = text.split(" ")
             words = [first, *(" " + w for w in rest)]
         known = self.known
-        if new := list(set(words) - known.keys()):
+        if new := [w for w in set(words) if w not in known]:
             if len(known) > _CACHE_ENTRIES:
                 known.clear()
                 new = list(set(words))
