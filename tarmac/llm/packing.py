@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -32,15 +33,17 @@ END_ID = 0
 # Largest table of rank offsets that is broadcast; beyond it the join shuffles.
 BROADCAST_OFFSETS = 500_000
 
-# A cut between a character and the space after it never splits a token.
-_WORD_STARTS = re.compile(r"(?<=\S)(?= )")
+# Where white space precedes a space, a token may reach across it.
 _DOUBLE_SPACE = re.compile(r"\s ")
-_CACHE_ENTRIES = 600_000
+_CACHE_ENTRIES, _LONGEST_KEPT = 600_000, 100
 _TEXTS_AT_ONCE = 500
 
 
 class _Encoder:
-    """Token ids as little-endian 32-bit integers; the ids of recent words are kept, up to a fixed number."""
+    """Token ids as little-endian 32-bit integers; the ids of recent words are kept, up to a fixed number.
+
+    A cut between a character and the single space after it never splits a token, so texts are encoded word by word.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         from tokenizers import Tokenizer
@@ -49,22 +52,32 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        # A word stands for itself after a space; with a space before it, for itself at the start of a text.
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        if _DOUBLE_SPACE.search(text):
-            words = _WORD_STARTS.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *(" " + w for w in rest)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [[text] if _DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
+        for found in words:
+            found[0] = " " + found[0]
         known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) > _CACHE_ENTRIES:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        new = list(set().union(*words).difference(known))
+        if len(known) + len(new) > _CACHE_ENTRIES:
+            known.clear()
+            new = list(set().union(*words))
+        known.update(zip(new, self._ids([w[1:] if w.startswith(" ") else " " + w for w in new])))
+        ids = [b"".join(map(known.__getitem__, found)) for found in words]
+        for word in [w for w in new if len(w) > _LONGEST_KEPT]:
+            del known[word]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _Encoder:
+    """One encoder for all tasks that a worker runs in turn, so that known words stay known."""
+    return _Encoder(vocabulary)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -78,13 +91,14 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _Encoder(vocabulary)
+        encoder = _encoder(vocabulary)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for i in range(0, len(batch), _TEXTS_AT_ONCE):
                 pieces = []
-                for doc_id, text in zip(batch["doc_id"].iloc[i:i + _TEXTS_AT_ONCE], batch["text"].iloc[i:i + _TEXTS_AT_ONCE]):
-                    ids = (encoder.encode(text) if text else b"") + end
+                texts = [text or "" for text in batch["text"].iloc[i:i + _TEXTS_AT_ONCE]]
+                for doc_id, ids in zip(batch["doc_id"].iloc[i:i + _TEXTS_AT_ONCE], encoder.encode(texts)):
+                    ids += end
                     for start in range(0, len(ids), 4 * SEQUENCE):
                         piece = ids[start:start + 4 * SEQUENCE]
                         pieces.append((doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece))
