@@ -44,7 +44,8 @@ def text_to_int(c: str | Column) -> Column:
     out-of-range value gives NULL.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)").try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    return F.when(t.rlike(DECIMAL_TEXT), F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int")))
 
 
 def text_to_double(c: str | Column) -> Column:
@@ -71,6 +72,13 @@ def duration_to_minutes(c: str | Column) -> Column:
     return F.coalesce(hours * F.lit(60).cast("float") + minutes, F.lit(0.0).cast("float"))
 
 
+def json_value(v: Column, kind: str) -> Column:
+    """A variant's value as ``kind`` (string, boolean, bigint or double) when it is of that JSON type; else NULL."""
+    types = {"string": ["STRING"], "boolean": ["BOOLEAN"], "bigint": ["BIGINT"], "double": ["BIGINT", "DECIMAL", "DOUBLE"]}
+    found = F.substring_index(F.schema_of_variant(v), "(", 1)
+    return F.when(found.isin(*types[kind]), F.try_variant_get(v, "$", kind))
+
+
 def equals_flag(c: str | Column, value: str) -> Column:
     """True when the text is exactly ``value``; NULL gives false."""
     return F.coalesce(_col(c) == F.lit(value), F.lit(False))

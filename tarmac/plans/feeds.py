@@ -122,6 +122,10 @@ STATION_READINGS = [
 ]
 
 
+STATION_FILE_COLUMNS = ["STATION", "DATE", "NAME", "HourlyPresentWeatherType", "HourlyPressureChange", "HourlySkyConditions",
+                        *(source for source, _ in STATION_READINGS)]
+
+
 def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_raw: bool = False) -> DataFrame:
     """Hourly station lines to the 21 typed columns of the station time series.
 
@@ -146,11 +150,13 @@ def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_ra
 def json_object(value: str | Column, schema) -> Column:
     """``value`` decoded with ``schema`` when it is a well-formed JSON object, else NULL.
 
-    ``from_json`` alone returns the fields it read before a truncation; the
-    ``json_object_keys`` test rejects any text that is not a complete object.
+    ``from_json`` alone returns the fields it read before a truncation and
+    ignores text after the object. As the only element of a JSON array, the
+    text must be one complete value.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.when(F.json_object_keys(v).isNotNull(), F.from_json(v, schema))
+    v = F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(" \t\r\n"))
+    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
+    return F.when(v.startswith("{") & v.endswith("}") & alone, F.from_json(v, schema))
 
 
 def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -166,12 +172,8 @@ def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     typed = []
     for slot, name, dtype in S.AIRCRAFT_SLOTS:
         v = F.get(F.col("s"), slot)
-        if name == "time_position":
-            typed.append(F.timestamp_seconds(v.try_cast("bigint")).alias(name))
-        elif dtype == "string":
-            typed.append(v.alias(name))
-        else:
-            typed.append(v.try_cast(dtype).alias(name))
+        v = C.json_value(v, dtype)
+        typed.append((F.timestamp_seconds(v) if name == "time_position" else v).alias(name))
     return states.select(*extra, *S.MESSAGE_ORDER, "state_pos", *typed).select(
         *S.AIRCRAFT_COLUMNS, *S.AIRCRAFT_ORDER, *extra)
 
@@ -198,8 +200,8 @@ def decode_weather(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
         j.getField("wind").getField("gust").alias("wind_gust"),
         j.getField("rain").getField("1h").alias("rain_1h"),
         j.getField("snow").getField("1h").alias("snow_1h"),
-        first.getField("main").alias("weather_main"),
-        first.getField("description").alias("weather_description"),
+        C.json_value(first.getField("main"), "string").alias("weather_main"),
+        C.json_value(first.getField("description"), "string").alias("weather_description"),
         *S.MESSAGE_ORDER, *extra,
     )
 

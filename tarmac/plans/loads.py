@@ -18,6 +18,7 @@ from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
 from tarmac.session import new_location
+from tarmac.sources.csv import read_csv_delivery, read_csv_folder_by_name
 from tarmac.sources.tables import read_table
 
 FEED_TABLES = {"flights": "flight_records", "flights_wide": "flight_records",
@@ -80,42 +81,63 @@ def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str |
                       int(metrics.get("aside", 0)), int(stored))
 
 
-def _load_new(spark: SparkSession, root: str, spec: FeedSpec) -> tuple[KeyedTable, LoadReport]:
-    path = new_location(spark, f"{spec.name}_table")
+def load_lines(raw: DataFrame, spec: FeedSpec, target: str | None = None) -> tuple[KeyedTable, LoadReport]:
+    """Load the lines of a delivery into the keyed table at ``target``, a new one if not given.
+
+    The load's report is stored beside the table, in ``<target>_reports``, and lines set aside in ``<target>_set_aside``.
+    """
+    spark = raw.sparkSession
+    path = target or new_location(spark, f"{spec.name}_table")
     table = keyed_table(spark, spec, path)
-    report = load_feed(read_table(spark, root, FEED_TABLES[spec.name]), spec, table, "1",
-                       set_aside_path=path + "_set_aside")
+    report = load_feed(raw, spec, table, set_aside_path=path + "_set_aside")
+    spark.createDataFrame([report.as_tuple()], REPORT_SCHEMA).write.mode("append").parquet(path + "_reports")
     return table, report
 
 
-def flight_details_load(spark: SparkSession, root: str) -> DataFrame:
+def load_csv_file(spark: SparkSession, path: str, spec: FeedSpec, delivery: int, target: str | None = None) -> LoadReport:
+    """Load a delivered CSV file of flights, monthly rows or samples. A later delivery has a greater number."""
+    return load_lines(read_csv_delivery(spark, path, delivery), spec, target)[1]
+
+
+def load_station_folder(spark: SparkSession, folder: str, delivery: int, target: str | None = None,
+                        pattern: str = "LCD_*.csv") -> LoadReport:
+    """Load a folder of hourly station files, whose headers may list the columns in any order."""
+    lines = read_csv_folder_by_name(spark, folder, feeds.STATION_FILE_COLUMNS, pattern, line_column="line_no")
+    return load_lines(lines.withColumn("batch_id", F.lit(delivery).cast("bigint")), feeds.STATIONS, target)[1]
+
+
+def _load_stored(spark: SparkSession, root: str, spec: FeedSpec, target: str | None = None) -> tuple[KeyedTable, LoadReport]:
+    return load_lines(read_table(spark, root, FEED_TABLES[spec.name]), spec, target)
+
+
+def flight_details_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Detailed flights keyed by (date, origin city, airline), latest delivery winning.
 
     Lines without a date or origin city are dropped; lines without an airline
     are set aside. Returns the stored table.
     """
-    return _load_new(spark, root, feeds.FLIGHTS)[0].read()
+    return _load_stored(spark, root, feeds.FLIGHTS, target)[0].read()
 
 
-def flight_details_wide_load(spark: SparkSession, root: str) -> DataFrame:
+def flight_details_wide_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Detailed flights keyed by date, origin, airline, destination and scheduled
     departure, so distinct flights of one airline, city and day are all kept."""
-    return _load_new(spark, root, feeds.FLIGHTS_WIDE)[0].read()
+    return _load_stored(spark, root, feeds.FLIGHTS_WIDE, target)[0].read()
 
 
-def monthly_delays_load(spark: SparkSession, root: str) -> DataFrame:
+def monthly_delays_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Monthly airport-and-carrier rows keyed by (month, airport, carrier)."""
-    return _load_new(spark, root, feeds.MONTHLY)[0].read()
+    return _load_stored(spark, root, feeds.MONTHLY, target)[0].read()
 
 
-def flight_samples_load(spark: SparkSession, root: str) -> DataFrame:
+def flight_samples_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Sampled flights keyed by flight id, latest delivery winning."""
-    return _load_new(spark, root, feeds.SAMPLES)[0].read()
+    return _load_stored(spark, root, feeds.SAMPLES, target)[0].read()
 
 
-def station_weather_load(spark: SparkSession, root: str) -> DataFrame:
+def station_weather_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Hourly station readings keyed by (station, reading time)."""
-    return _load_new(spark, root, feeds.STATIONS)[0].read()
+    return _load_stored(spark, root, feeds.STATIONS, target)[0].read()
 
 
 def flight_history_load(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +149,7 @@ def flight_history_load(spark: SparkSession, root: str) -> DataFrame:
     reports, errors = [], []
     for target, spec in [("flights", feeds.FLIGHTS), ("monthly", feeds.MONTHLY), ("samples", feeds.SAMPLES)]:
         try:
-            _, report = _load_new(spark, root, spec)
+            _, report = _load_stored(spark, root, spec)
             report.target = target
             reports.append(report.as_tuple())
         except Exception as exc:  # keep loading the other targets, then fail

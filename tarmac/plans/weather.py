@@ -19,6 +19,7 @@ from tarmac.operators.sequence import with_previous
 from tarmac.plans import feeds
 from tarmac.plans.flights import bounded_broadcast
 from tarmac.plans.warehouse import FLIGHT_SAMPLES_LOAD_SQL, keyed_rows, samples_table
+from tarmac.session import new_location
 from tarmac.sources.tables import read_table
 
 # Unit conversions of the daily weather view.
@@ -61,8 +62,10 @@ def daily_weather_frame(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def daily_airport_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Daily temperature, wind, visibility, precipitation, storm flag and main condition per airport."""
-    return daily_weather_frame(stations_with_raw_weather(spark, root), station_airports(spark, root))
+    """Daily temperature, wind, visibility, precipitation, storm flag and main condition per airport, as a stored table."""
+    path = new_location(spark, "daily_airport_weather")
+    daily_weather_frame(stations_with_raw_weather(spark, root), station_airports(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def storm_hours_by_airport(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +125,7 @@ def enrich_flights(samples: DataFrame, daily: DataFrame) -> DataFrame:
 
 def flight_weather_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Each sampled flight with its origin airport's daily weather on the flight date."""
-    return enrich_flights(samples_table(spark, root), daily_airport_weather(spark, root))
+    return enrich_flights(samples_table(spark, root), bounded_broadcast(daily_airport_weather(spark, root)))
 
 
 def delay_weather_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -27,10 +27,10 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Aircraft snapshot: every slot of a state is read as text, then typed by slot.
+# Aircraft snapshot: every slot of a state keeps its JSON type, which the slot's own type is checked against.
 AIRCRAFT_JSON = T.StructType([
     T.StructField("time", T.LongType()),
-    T.StructField("states", T.ArrayType(T.ArrayType(T.StringType()))),
+    T.StructField("states", T.ArrayType(T.ArrayType(T.VariantType()))),
 ])
 
 # Slots of an aircraft state (counted from 0) and their stored names and types.
@@ -49,26 +49,11 @@ AIRCRAFT_SLOTS = [
 ]
 
 
-def _s(*fields: T.StructField) -> T.StructType:
-    return T.StructType(list(fields))
-
-
-def _f(name: str, dtype: T.DataType) -> T.StructField:
-    return T.StructField(name, dtype)
-
-
-# Weather observation: the paths read; a value of the wrong type becomes NULL.
-WEATHER_JSON = _s(
-    _f("coord", _s(_f("lat", T.FloatType()), _f("lon", T.FloatType()))),
-    _f("dt", T.LongType()),
-    _f("main", _s(_f("temp", T.FloatType()), _f("humidity", T.IntegerType()))),
-    _f("clouds", _s(_f("all", T.IntegerType()))),
-    _f("visibility", T.IntegerType()),
-    _f("wind", _s(_f("speed", T.FloatType()), _f("deg", T.IntegerType()), _f("gust", T.FloatType()))),
-    _f("rain", _s(_f("1h", T.FloatType()))),
-    _f("snow", _s(_f("1h", T.FloatType()))),
-    _f("weather", T.ArrayType(_s(_f("main", T.StringType()), _f("description", T.StringType())))),
-)
+# Weather observation: the paths read. A number of the wrong type becomes NULL; texts keep their JSON type to be checked.
+WEATHER_JSON = (
+    "coord struct<lat: float, lon: float>, dt bigint, main struct<temp: float, humidity: int>, clouds struct<`all`: int>, "
+    "visibility int, wind struct<speed: float, deg: int, gust: float>, rain struct<`1h`: float>, snow struct<`1h`: float>, "
+    "weather array<struct<main: variant, description: variant>>")
 
 AIRCRAFT_COLUMNS = ["icao24", "time_position", "callsign", "origin_country", "longitude", "latitude",
                     "baro_altitude", "on_ground", "velocity", "true_track", "geo_altitude"]

@@ -47,12 +47,20 @@ def run_feed_stream(spark: SparkSession, messages: DataFrame, spec: FeedSpec, ta
     return table
 
 
-def _stream_job(spark: SparkSession, root: str, spec: FeedSpec, table_name: str, trigger: dict) -> DataFrame:
-    messages = message_stream_from_files(spark, root, pattern=f"{table_name}.parquet")
-    table = keyed_stream_table(spark, spec, new_location(spark, f"{spec.name}_stream_table"))
-    run_feed_stream(spark, messages, spec, table, new_location(spark, f"{spec.name}_checkpoint"), trigger,
+def feed_stream(messages: DataFrame, spec: FeedSpec, trigger: dict, table_path: str | None = None,
+                checkpoint: str | None = None) -> DataFrame:
+    """Stream ``messages``, from files or Kafka, into the keyed table of ``spec`` and return what it holds.
+
+    A long-running trigger leaves the stream running and returns at once; read the table at ``table_path`` again for
+    newer rows. A table that no batch has written yet reads as empty. Give both paths to resume a stream.
+    """
+    spark = messages.sparkSession
+    table = keyed_stream_table(spark, spec, table_path or new_location(spark, f"{spec.name}_stream_table"))
+    run_feed_stream(spark, messages, spec, table, checkpoint or new_location(spark, f"{spec.name}_checkpoint"), trigger,
                     until_drained=trigger.get("availableNow", False))
-    return table.read()
+    if table.has_loads():
+        return table.read()
+    return spark.createDataFrame([], spec.typer(messages).select(*spec.columns).schema)
 
 
 def aircraft_stream(spark: SparkSession, root: str, trigger: dict | None = None) -> DataFrame:
@@ -61,7 +69,8 @@ def aircraft_stream(spark: SparkSession, root: str, trigger: dict | None = None)
     By default the stored messages below ``root`` are consumed and the stream
     stops; pass ``AIRCRAFT_TRIGGER`` to keep it running every 15 seconds.
     """
-    return _stream_job(spark, root, feeds.AIRCRAFT, "aircraft_messages", trigger or BACKLOG_TRIGGER)
+    messages = message_stream_from_files(spark, root, pattern="aircraft_messages.parquet")
+    return feed_stream(messages, feeds.AIRCRAFT, trigger or BACKLOG_TRIGGER)
 
 
 def weather_stream(spark: SparkSession, root: str, trigger: dict | None = None) -> DataFrame:
@@ -70,7 +79,8 @@ def weather_stream(spark: SparkSession, root: str, trigger: dict | None = None)
     By default the stored messages are consumed and the stream stops; pass
     ``WEATHER_TRIGGER`` to keep it running every 30 seconds.
     """
-    return _stream_job(spark, root, feeds.WEATHER, "weather_messages", trigger or BACKLOG_TRIGGER)
+    messages = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
+    return feed_stream(messages, feeds.WEATHER, trigger or BACKLOG_TRIGGER)
 
 
 def compare_tables(live: DataFrame, replay: DataFrame, keys: list[str]) -> DataFrame:

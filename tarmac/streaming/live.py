@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas as S
+from tarmac.functions import cleaning as C
 from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds, live
 from tarmac.plans.weather import daily_airport_weather
@@ -27,8 +28,8 @@ from tarmac.streaming.upserts import drain
 def aircraft_message_metrics(messages: DataFrame) -> DataFrame:
     """Per aircraft message: valid and rejected states, and the valid states' velocity sum and count."""
     states = feeds.json_object("value", S.AIRCRAFT_JSON).getField("states")
-    ok = F.filter(states, lambda s: F.get(s, 0).isNotNull() & F.get(s, 3).try_cast("bigint").isNotNull())
-    speeds = F.filter(F.transform(ok, lambda s: F.get(s, 9).try_cast("double")), lambda v: v.isNotNull())
+    ok = F.filter(states, lambda s: C.json_value(F.get(s, 0), "string").isNotNull() & C.json_value(F.get(s, 3), "bigint").isNotNull())
+    speeds = F.filter(F.transform(ok, lambda s: C.json_value(F.get(s, 9), "double")), lambda v: v.isNotNull())
     has_states = F.coalesce(F.size(states) > 0, F.lit(False))
     n_ok = F.when(has_states, F.size(ok)).otherwise(F.lit(0))
     return messages.select(

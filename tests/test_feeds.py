@@ -85,3 +85,17 @@ def test_feed_types_on_real_rows(spark, small):
     types = dict(typed.dtypes)
     assert types["fecha"] == "date" and types["vuelos_llegados"] == "int" and types["pct_vuelos_retraso_15min"] == "float"
     assert typed.where(F.col("fecha").isNull()).count() >= 0
+
+
+# Messages made up for the test: values of the wrong type, and text after a complete object.
+def test_values_of_the_wrong_type_are_null(spark, ansi):
+    state = '[{}, 77, "Y", 1700000000, 0, "-70.5", 2, null, 1, 4.5]'
+    values = [f'{{"time": 1, "states": [{state.format(icao)}]}}{rest}' for icao, rest in (('"a1"', " \n"), ("5", ""), ('"a2"', " xyz"), ('"a3"', "{}"))]
+    rows = {r["icao24"]: r for r in feeds.decode_aircraft(messages(spark, values)).collect()}
+    assert set(rows) == {"a1", None}
+    a1 = rows["a1"]
+    assert a1["time_position"] == dt.datetime(2023, 11, 14, 22, 13, 20) and a1["origin_country"] == "Y"
+    assert (a1["callsign"], a1["longitude"], a1["latitude"], a1["on_ground"], a1["velocity"]) == (None, None, 2.0, None, 4.5)
+    weather = '{"coord":{"lat":1.0,"lon":2.0},"dt":1700000000,"weather":[{"main":5,"description":"mist"}]}'
+    rows = feeds.decode_weather(messages(spark, [weather, weather + " xyz"])).collect()
+    assert [(r["lat"], r["weather_main"], r["weather_description"]) for r in rows] == [(1.0, None, "mist"), (None, None, None)]

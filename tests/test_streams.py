@@ -111,3 +111,17 @@ def test_long_running_trigger(spark, small):
     finally:
         query.stop()
     assert same(table.read(), keyed_rows(read_table(spark, small, "weather_messages"), feeds.WEATHER))
+
+
+@pytest.mark.parametrize("trigger", [stream_feeds.BACKLOG_TRIGGER, stream_feeds.AIRCRAFT_TRIGGER])
+def test_feed_without_messages_gives_an_empty_table(spark, small, trigger):
+    source = new_location(spark, "src")
+    read_table(spark, small, "aircraft_messages").limit(0).write.parquet(source)
+    before = {q.id for q in spark.streams.active}
+    got = stream_feeds.feed_stream(message_stream_from_files(spark, source), feeds.AIRCRAFT, trigger)
+    try:
+        assert got.columns == feeds.AIRCRAFT.columns and got.isEmpty()
+    finally:
+        for query in spark.streams.active:
+            if query.id not in before:
+                query.stop()
