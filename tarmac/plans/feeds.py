@@ -122,10 +122,6 @@ STATION_READINGS = [
 ]
 
 
-STATION_FILE_COLUMNS = ["STATION", "DATE", "NAME", "HourlyPresentWeatherType", "HourlyPressureChange", "HourlySkyConditions",
-                        *(source for source, _ in STATION_READINGS)]
-
-
 def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_raw: bool = False) -> DataFrame:
     """Hourly station lines to the 21 typed columns of the station time series.
 

@@ -18,7 +18,7 @@ from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
 from tarmac.session import new_location
-from tarmac.sources.csv import read_csv_delivery, read_csv_folder_by_name
+from tarmac.sources.csv import read_csv_delivery
 from tarmac.sources.tables import read_table
 
 FEED_TABLES = {"flights": "flight_records", "flights_wide": "flight_records",
@@ -99,13 +99,6 @@ def load_csv_file(spark: SparkSession, path: str, spec: FeedSpec, delivery: int,
     return load_lines(read_csv_delivery(spark, path, delivery), spec, target)[1]
 
 
-def load_station_folder(spark: SparkSession, folder: str, delivery: int, target: str | None = None,
-                        pattern: str = "LCD_*.csv") -> LoadReport:
-    """Load a folder of hourly station files, whose headers may list the columns in any order."""
-    lines = read_csv_folder_by_name(spark, folder, feeds.STATION_FILE_COLUMNS, pattern, line_column="line_no")
-    return load_lines(lines.withColumn("batch_id", F.lit(delivery).cast("bigint")), feeds.STATIONS, target)[1]
-
-
 def _load_stored(spark: SparkSession, root: str, spec: FeedSpec, target: str | None = None) -> tuple[KeyedTable, LoadReport]:
     return load_lines(read_table(spark, root, FEED_TABLES[spec.name]), spec, target)
 

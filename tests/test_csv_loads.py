@@ -2,38 +2,8 @@
 
 from __future__ import annotations
 
-from zlib import crc32
-
-from pyspark.sql import functions as F
-
 from tarmac.plans import feeds, loads
 from tarmac.session import new_location
-from tarmac.sources.tables import read_table
-
-
-def test_station_folder_equals_stored_lines(spark, small, tmp_path):
-    """Wide files with spaces in their names, one with its columns reversed; the last line of a key wins."""
-    names = [*feeds.STATION_FILE_COLUMNS, *(f"Unused{i}" for i in range(110))]
-    lines = read_table(spark, small, "station_readings").orderBy("batch_id", "line_no").limit(300).collect()
-    rows = [{c: r[c] for c in feeds.STATION_FILE_COLUMNS} for r in lines]
-    rows += [{**r, "HourlyDryBulbTemperature": "51"} for r in rows[:50]]
-    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
-    halves = {"LCD 1.csv": (names, [r for r in rows if crc32(str(r["STATION"]).encode()) % 2]),
-              "LCD 2.csv": (names[::-1], [r for r in rows if not crc32(str(r["STATION"]).encode()) % 2])}
-    for name, (header, part) in halves.items():
-        text = [",".join(header), *(",".join(quoted(r.get(c)) for c in header) for r in part)]
-        (tmp_path / name).write_text("\n".join(text) + "\n", encoding="utf-8")
-    target = new_location(spark, "stations")
-    report = loads.load_station_folder(spark, str(tmp_path), 1, target, "LCD*.csv")
-    assert report.rows_read == len(rows)
-    stored = spark.createDataFrame([(1, i, *r.values()) for i, r in enumerate(rows)],
-                                   "batch_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in feeds.STATION_FILE_COLUMNS))
-    expected = loads.load_lines(stored, feeds.STATIONS)[0].read()
-    got = loads.keyed_table(spark, feeds.STATIONS, target).read()
-    # Empty CSV cells are NULL.
-    texts = ["nombre_estacion_m", "cambio_presion_atmosferica", "condiciones_cielo"]
-    plain = lambda df: df.withColumns({c: F.nullif(c, F.lit("")) for c in texts})
-    assert got.count() and not plain(got).exceptAll(plain(expected)).count() and not plain(expected).exceptAll(plain(got)).count()
 
 
 def test_later_delivery_updates_the_same_table(spark, tmp_path):
