@@ -2,8 +2,10 @@
 
 Each kind has a strict pattern with a check (digit counts, a checksum, number ranges); what passes is always a span.
 Generators then propose looser, overlapping candidates: addresses spelled with "at" and "dot", phone numbers without a
-country code, grouped digits. Gradient-boosted trees judge these by form and context. They learn from candidates that
-the checks can decide, and a threshold, set for a given precision on candidates left out of learning, selects spans.
+country code, cards and phone numbers next to other numbers. Gradient-boosted trees judge these by form and context.
+They learn from matches that the checks decide and from made-up numbers in the forms in which phone numbers, cards,
+dates, amounts and the like are written, since no check can tell those apart. A threshold, set for a given precision on
+candidates left out of learning, selects spans.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tarmac.llm.tables import sample_per_class
 KINDS = ("email", "ip", "card", "phone")
 # Texts with a digit or an at sign that the trees learn on.
 LEARN_TEXTS = 20_000
-ROUNDS, RATE, PRECISION = 40, 0.3, 0.99
+ROUNDS, RATE, PRECISION = 150, 0.3, 0.99
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -34,8 +36,38 @@ _DIGIT = re.compile("[0-9]")
 
 _SPELLED = re.compile(r"\b[\w.+-]{1,64}(?: at [\w-]{1,64}(?: dot [A-Za-z]{2,24}){1,4}|\s?(?:@|\(at\)|\[at\])\s?"
                       r"[\w-]{1,64}(?:\s?(?:\.|\(dot\)|\[dot\])[A-Za-z]{2,24}){1,4})\b")
-_GROUPS = re.compile(r"\(?[0-9]{1,20}\)?(?:[\x20./-]{1,2}\(?[0-9]{1,20}\)?){1,7}")
-_RUN = re.compile(r"(?<![0-9])[0-9]{7,19}(?![0-9])")
+# Digits that touch a letter belong to a code word, not to a number.
+_GROUP = re.compile(r"(?:(?<![A-Za-z0-9_])\+)?\(?(?<![A-Za-z0-9_])[0-9]++\)?(?![A-Za-z_])")
+_GAP = re.compile(r"[\x20./-]{0,3}")
+_MOST_GROUPS = 8
+# What stands between a number and the next, the closest join last.
+_JOINS = " /.-"
+_DATE = re.compile(r"(?<![0-9])(?:(?:1[5-9]|20)[0-9]{2}([./-])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
+                   r"|(?:0?[1-9]|[12][0-9]|3[01])([./-])(?:0?[1-9]|[12][0-9]|3[01])\2(?:1[5-9]|20)[0-9]{2}"
+                   r"|(?:1[5-9]|20)[0-9]{2}\x20?[-/]\x20?(?:1[5-9]|20)[0-9]{2})(?![0-9])")
+_AMOUNT = re.compile(r"[1-9][0-9]{0,2}([\x20.])[0-9]{3}(?:\1[0-9]{3})*|[0-9]+\.[0-9]+")
+_NAMED = re.compile(r"(?i)(?:phone|phone number|tel|tel[eé]fono|t[eé]l[eé]phone|telefon|mobile?|m[oó]vil|handy|cell|fax|call|"
+                    r"whatsapp|sms|text)[.:\s]*$")
+
+# How numbers are written; # is any digit. Those in the second lists are of other kinds, or parts of longer numbers.
+_PHONE_FORMS = ("(###) ###-####", "(###)###-####", "###-###-####", "### ### ####", "###.###.####", "1-###-###-####", "1 (###) ###-####",
+                "0##/#######", "0###/######", "0##/########", "0## #######", "0#### ######", "0## ########", "0### ### ####", "0##-#######",
+                "(0##) #######", "0# ## ## ## ##", "0#-##-##-##-##", "0## ### ## ##", "6## ## ## ##", "00## ## #######", "00# ### ### ####", "+# (###) ###-####",
+                "+## ## #######", "+###########")
+_NAMED_FORMS = ("##########", "0##########", "###-####", "### ####", "#### ####", "## ## ## ##", "### ### ###", "### ## ## ##", "########")
+_OTHER_FORMS = ("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "2#.###.###", "1 ### ###", "### ### ###", "##.#######", "###.####",
+                "###.##.###.##", "##.###.##.###", "###.###.###.###", "#### #### ####", "#### ####", "## ## ## ##", "# # # # # # # #", "# # # # # ## ## ##", "# # # ## ## ##",
+                "2 ###-###-####", "7 (###) ###-####", "20## (###) ###-####", "1# ###-###-####", "2# 0##/#######",
+                "## ### # ## ####", "978-#-###-#####-#", "###-##-####", "#######-##", "####-#####", "###-#### ###-####", "20## ### ####",
+                "#######", "########", "#########", "##########", "############", "#############")
+_PART_FORMS = ("#### ####", "#### #### ####", "####-####", "####-####-####", "# # # # # # ## ##",
+               "# # # # # # # ##", "# # # # ## ##", "## ## ## ## ## ##")
+_EMAIL_FORMS = ("ann## at mail dot com", "b.lee# at post dot example dot org", "ann(at)mail(dot)com", "lee## [at] mail [dot] org", "ann# @ mail.com")
+_CARD_FORMS = ("################", "#### #### #### ####", "####-####-####-####", "###############", "#### ###### #####", "##############",
+               "#### ###### ####", "###################", "#### #### #### #### ###")
+_NO_CARD_FORMS = ("# ################", "## ################", "### ################", "# #### #### #### ####", "## #### #### #### ####",
+                  "### #### #### ####", "#### #### #### #### #", "#### #### #### #### ##", "## ## ## ## ## ## ##", "################ #",
+                  "################ ##", "### ### ### ### ###", "###-###-#### ####")
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -79,29 +111,66 @@ def strict_spans(text: str | None) -> tuple[list[tuple], list[tuple]]:
     return sorted(good), sorted(bad)
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int, int]]:
+    """Neighbouring groups of digits that together may be a card or a phone number; all ways to part a row of numbers."""
+    groups = [(m.start(), m.end(), m[0].strip("+()")) for m in _GROUP.finditer(text)]
+    for i, (start, _, digits) in enumerate(groups):
+        plus = text[start] == "+"
+        for j in range(i, min(i + _MOST_GROUPS, len(groups))):
+            if j > i:
+                if text[groups[j][0]] == "+" or not _GAP.fullmatch(text, groups[j - 1][1], groups[j][0]):
+                    break
+                digits += groups[j][2]
+            if len(digits) > 19:
+                break
+            if (10 if plus else 7) <= len(digits) <= 15:
+                yield start, 3, groups[j][1]
+            if not plus and len(digits) >= 14 and _passes_luhn(digits):
+                yield start, 2, groups[j][1]
+
+
 def candidates(text: str) -> list[tuple]:
-    """Looser, overlapping ``(start, kind, end)``, strict matches included."""
-    good, bad = strict_spans(text)
-    found = {*good, *bad}
+    """Looser, overlapping ``(start, kind, end)`` besides the strict matches."""
+    found = set()
     if " at " in text or "(at)" in text or "[at]" in text or "@" in text:
         found |= {(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)}
     if _DIGIT.search(text):
-        for pattern in (_GROUPS, _RUN):
-            for m in pattern.finditer(text):
-                digits = sum("0" <= c <= "9" for c in m[0])
-                if 7 <= digits <= 19:
-                    found.add((m.start(), 2 if digits > 13 else 3, m.end()))
+        found |= set(_numbers(text))
     return sorted(found)
 
 
 def _features(text: str, start: int, kind: int, end: int) -> list[float]:
-    span, before, after = text[start:end], text[max(0, start - 12):start], text[end:end + 1]
+    span, before, after = text[start:end], text[max(0, start - 16):start], text[end:end + 2]
     groups = re.findall("[0-9]+", span)
-    longest = max(map(len, groups), default=0)
-    return [kind == 0, kind == 1, kind == 2, min(len(span), 60), sum(map(len, groups)), len(groups), longest,
-            min(map(len, groups), default=0), span.count("."), span.count("-"), span.count(" "), span.count("("),
-            bool(before) and before[-1].isalnum(), after.isalnum(), bool(before) and before[-1] in "=\"'#/_$",
-            bool(before) and before[-1] == " " and before[-2:-1].isalpha(), sum(map(str.isalpha, span))]
+    sizes = list(map(len, groups)) or [0]
+    return [kind == 0, kind == 1, kind == 2, min(len(span), 60), sum(sizes), len(groups), max(sizes), min(sizes), sizes.count(1),
+            span.count("."), span.count("-"), span.count(" "), span.count("("), span.count("/"), span[:1] == "+",
+            sizes[0], sizes[-1], bool(groups) and groups[0][0] == "0", bool(_DATE.search(span)), bool(_AMOUNT.fullmatch(span)),
+            bool(_NAMED.search(before)), _JOINS.find(before[-1:]) + 1 if before[-2:-1].isdigit() else 0, _JOINS.find(after[:1]) + 1 if after[1:].isdigit() else 0,
+            before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in tuple("=\"'#/_$"), sum(map(str.isalpha, span))]
+
+
+def _examples() -> Iterator[tuple[bool, list[float]]]:
+    """Made-up numbers in their usual forms, with whether they are what their kind says."""
+    draw = np.random.default_rng(0)
+    plain, named = ("", "and ", "is: ", "(", "the, "), ("tel. ", "phone: ", "call ", "Telefon ")
+    beside = ("no 2 ", "in 2024 ", "at 2024-01-15 ", "212-555-0147 ", "or 555-0147/")
+    forms = [(_PHONE_FORMS, 3, True, plain + beside + named + beside), (_NAMED_FORMS, 3, True, named), (_OTHER_FORMS, 3, False, plain),
+             (_PART_FORMS, 3, False, ("4111 ", "4111-")),
+             (_EMAIL_FORMS, 0, True, plain),
+             (_CARD_FORMS, 2, True, plain + beside), (_NO_CARD_FORMS, 2, False, plain)]
+    for written, kind, good, places in forms:
+        for form in written:
+            for i in range(40):
+                number = re.sub("#", lambda _: str(draw.integers(1, 10)), form)
+                before, after = places[i % len(places)], ("", " or", " 212-555-0148" if good else ".", "/030/1234567" if kind == 3 and good else ", so")[i // 2 % 4]
+                yield good, _features(before + number + after, len(before), kind, len(before + number))
+                # What a dash or dot joins to more digits is a part of a number.
+                if kind == 3 and good:
+                    dash = "-."[i // 2 % 2]
+                    first, last = (before + "212" + dash, after) if i % 2 else (before, dash + "0147")
+                    yield False, _features(first + number + last, len(first), kind, len(first + number))
+
 
 
 @dataclass
@@ -121,18 +190,22 @@ class SpanModel:
         return total
 
     def spans(self, text: str | None) -> tuple[list[tuple], list[tuple]]:
-        """The strict spans, and those the model adds: they overlap neither strict matches nor each other."""
-        good, bad = strict_spans(text)
+        """The strict spans, and those the model adds: they overlap neither the strict spans nor each other."""
+        good, _ = strict_spans(text)
         if not text or self.threshold == float("inf"):
             return good, []
-        taken, added = [*good, *bad], []
-        loose = [c for c in candidates(text) if not any(c[0] < end and start < c[2] for start, _, end in taken)]
+        taken, added = bytearray(len(text)), []
+        for start, _, end in good:
+            taken[start:end] = b"\1" * (end - start)
+        loose = [c for c in candidates(text) if taken.find(1, c[0], c[2]) < 0]
         if loose:
             scores = self.score(np.array([_features(text, *c) for c in loose], float))
-            for i in np.argsort(-scores, kind="stable"):
-                start, _, end = loose[i]
-                if scores[i] >= self.threshold and not any(start < e and s < end for s, _, e in added):
-                    added.append(loose[i])
+            likely = [c for c, score in zip(loose, scores) if score >= self.threshold]
+            # The longest first, so that no part of a number is left.
+            for start, kind, end in sorted(likely, key=lambda c: (c[0] - c[2], c)):
+                if taken.find(1, start, end) < 0:
+                    added.append((start, kind, end))
+                    taken[start:end] = b"\1" * (end - start)
         return good, added
 
 
@@ -180,21 +253,23 @@ def fit(x: np.ndarray, truth: np.ndarray) -> SpanModel:
 
 
 def learn(docs: DataFrame) -> SpanModel:
-    """Learn from the candidates in a bounded sample of ``docs`` that the strict checks decide."""
+    """Learn from what the strict checks decide in a bounded sample of ``docs``, and from made-up numbers.
+
+    Failed cards teach nothing: their digits may be a phone number, or a card beside another number.
+    """
     def decided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text in batch["text"]:
                 good, bad = strict_spans(text)
-                inside = [c for c in candidates(text) if c not in good and any(s <= c[0] and c[2] <= e for s, _, e in bad)]
-                out += [(True, _features(text, *c)) for c in good] + [(False, _features(text, *c)) for c in {*bad, *inside}]
+                out += [(True, _features(text, *c)) for c in good] + [(False, _features(text, *c)) for c in bad if c[1] == 1]
             yield pd.DataFrame({"good": [g for g, _ in out], "x": [list(map(float, x)) for _, x in out]})
 
     texts = docs.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "text", F.lit(0).alias("_all"))
     found = sample_per_class(texts, "_all", "doc_id", LEARN_TEXTS).select("text").mapInPandas(decided, "good boolean, x array<double>").toPandas()
-    if found.empty:
-        return SpanModel()
-    x, good = np.array(found["x"].tolist(), float), found["good"].to_numpy(float)
+    made_up = list(_examples())
+    x = np.array(found["x"].tolist() + [features for _, features in made_up], float)
+    good = np.append(found["good"].to_numpy(float), [good for good, _ in made_up])
     # In an order that follows from the rows alone.
     order = np.random.default_rng(0).permutation(len(x))
     rows = np.lexsort((good, *x.T))[order]

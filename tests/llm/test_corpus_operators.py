@@ -139,6 +139,20 @@ def test_personal_data(docs):
     assert "[email]" in personal_data.redact(docs.limit(1).withColumn("text", F.lit(text)), model).first()["text"]
 
 
+def test_personal_data_beside_numbers_and_without_country_code(docs):
+    # Made-up addresses and numbers.
+    texts = {"call 212-555-0147 now": ["212-555-0147"], "ring (212) 555-0147.": ["(212) 555-0147"], "Büro 030/1234567": ["030/1234567"],
+             "qty 2 4111111111111111": ["4111111111111111"], "qty 2 4111 1111 1111 1111": ["4111 1111 1111 1111"],
+             "4111111111111111 4111111111111111": ["4111111111111111"] * 2, "room 2 212-555-0147": ["212-555-0147"],
+             "212-555-0147 212-555-0148": ["212-555-0147", "212-555-0148"], "tel. 2125550147": ["2125550147"],
+             "+1 (269) 555-3296 4111111111111111": ["+1 (269) 555-3296", "4111111111111111"], "lee at mail dot com": ["lee at mail dot com"],
+             "on 2024-01-15 10:30": [], "from 1914-1918": [], "id 2125550147": [], "10.0.0.256": [], "4111 1111 1111 1112": [], "12 345 678 in all": [],
+             "1 2 3 4 5 6 7 8 9 10 11": []}
+    found = docs.sparkSession.createDataFrame([(t,) for t in texts], "text string")
+    rows = found.select("text", personal_data.personal_spans(F.col("text"), personal_data.learn(docs)).alias("s")).collect()
+    assert {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["s"]["added"]] for r in rows} == texts
+
+
 def test_languages_on_held_out_texts(spark, docs):
     kinds = {"aa": "ba ce di fo gu", "bb": "str ink olt erd ump", "cc": "é à ou ai ê"}
     rows = [(i, words(40, i, kinds[lang]), lang) for i in range(240) for lang in [list(kinds)[i % 3]]]
