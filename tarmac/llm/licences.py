@@ -1,12 +1,15 @@
 """Finding licence texts by the digest of their canonical form.
 
-Copies of one licence differ in case, punctuation, line breaks, the copyright line and a few spellings. The canonical
-form removes all of these, so a plain hash join finds every copy of a known text and nothing else.
+Copies of one licence differ in case, punctuation, line breaks, list numbers, copyright lines, the holder's name and a
+few spellings. The canonical form removes all of these, so a plain hash join finds every copy of a known text and
+nothing else. The full texts are in ``licence_texts``, one file each: the licence's name, and ``_2`` for another wording.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 EQUIVALENT = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "acknowledgement": "acknowledgment",
     "organisation": "organization", "merchantibility": "merchantability", "whilst": "while", "v": "version",
+    "https": "http",
 }
 
 # Statements by which a text names its licence, and short licences in full: (licence, text).
@@ -46,18 +50,47 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE."""),
 )
 
+# Title lines that copies of a text have or lack.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT License (Expat)", "Expat License"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License",
+                     'BSD 2-Clause "Simplified" License', "BSD License", "The BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License", "Modified BSD License",
+                     "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License', "BSD License", "The BSD License"),
+}
+# After this line, texts explain how to apply the licence; copies often leave that out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """Each full text with and without a title, and with and without what follows its terms."""
+    texts = [(f.name.removesuffix(".txt").split("_")[0], f.read_text("utf-8")) for f in files(__package__).joinpath("licence_texts").iterdir()]
+    for licence, text in [*texts, *((name, text) for name, text in KNOWN_TEXTS if "\n" in text)]:
+        terms, end, _ = text.partition(TERMS_END)
+        for body in {text, terms, terms + end}:
+            yield licence, body
+            yield from ((licence, f"{title}\n\n{body}") for title in TITLES.get(licence, ()))
+
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in texts as ``licence`` and ``licence_text``."""
-    return spark.createDataFrame(list(KNOWN_TEXTS), "licence string, licence_text string")
+    return spark.createDataFrame([*KNOWN_TEXTS, *_full_texts()], "licence string, licence_text string")
+
+
+# Copyright lines name a year or holder; a wrapped line of the terms may start with the same word.
+_DROPPED = (r"(?m)^\W*(?:(?:copyright\W*(?:\(c\)|©|[0-9<\[{])|\(c\)\s*(?:copyright|[0-9<\[{])|©|all rights reserved)[^\n]*$"
+            r"|copyright (?!holders?\b|owners?\b|notices?\b)[^\n]*(?=\n\s*\n|\n?\z)|[0-9]{1,2}\.\s)")
+# Who gives no warranty and whose name may not be used, in short permissive licences.
+_HOLDER = r"\b(neither the names?|software is provided by|in no event shall) .{1,200}? (nor the names of|as is|be liable)\b"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words joined by single spaces, without copyright lines, punctuation and variant spellings."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*$", " ")
+    """Lower-case words joined by single spaces, without copyright lines, holders, punctuation and variant spellings."""
+    plain = F.regexp_replace(F.lower(text), _DROPPED, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     plain = reduce(lambda t, e: F.replace(t, F.lit(f" {e[0]} "), F.lit(f" {e[1]} ")), EQUIVALENT.items(), plain)
-    return F.btrim(plain)
+    return F.btrim(F.when(F.contains(plain, F.lit(" as is ")), F.regexp_replace(plain, _HOLDER, "$1 $2")).otherwise(plain))
 
 
 def match_licences(texts: DataFrame, known: DataFrame, text: str = "text") -> DataFrame:
@@ -69,10 +102,10 @@ def match_licences(texts: DataFrame, known: DataFrame, text: str = "text") -> Da
     """
     digests = (known.select("licence", canonical(F.col("licence_text")).alias("_plain")).filter("_plain != ''")
                     .groupBy(F.sha2("_plain", 256).alias("_digest")).agg(F.min("licence").alias("licence")))
-    longest = known.agg(F.max(F.length(canonical(F.col("licence_text"))))).first()[0] or 0
+    lengths = [n for n, in known.select(F.length(canonical(F.col("licence_text")))).distinct().collect() if n]
     plain = texts.drop("licence").withColumn("_plain", canonical(F.col(text)))
-    # Longer texts cannot match, so their digests are not computed.
-    return (plain.filter(F.length("_plain").between(1, longest)).withColumn("_digest", F.sha2("_plain", 256))
+    # Texts of other lengths cannot match, so their digests are not computed.
+    return (plain.filter(F.length("_plain").isin(lengths)).withColumn("_digest", F.sha2("_plain", 256))
                  .join(F.broadcast(digests), "_digest").drop("_plain", "_digest"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pandas as pd
@@ -127,6 +128,25 @@ def test_licences(spark, docs):
     assert licences.licences_in_documents(docs, known).count() == 0
 
 
+def test_full_licence_files(spark):
+    known = licences.known_licences(spark)
+    texts = {name: text for name, text in licences.KNOWN_TEXTS if "\n" in text}
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    for name in ("Apache-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC-BY-SA-4.0", "BSD-3-Clause"):
+        with open(os.path.join(folder, f"{name}.txt"), encoding="utf-8") as file:
+            texts[name] = file.read()
+    # Made-up holders; each text is wrapped anew.
+    files = {"MIT": "MIT License\n\nCopyright (c) 2021 Ann Lee\n\n" + textwrap.fill(texts["MIT"], 78),
+             "ISC": "ISC License\n\nCopyright 2021, Ann Lee\n\n" + textwrap.fill(texts["ISC"], 60),
+             "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2021, Ann Lee\nAll rights reserved.\n\n" + texts["BSD-3-Clause"].partition("reserved.")[2]
+             .replace("the University", "Ann Lee").replace("THE REGENTS AND CONTRIBUTORS", "ANN LEE"),
+             "Apache-2.0": texts["Apache-2.0"].partition("END OF TERMS")[0], "GPL-3.0": texts["GPL-3.0"].replace("https:", "http:"),
+             "LGPL-2.1": texts["LGPL-2.1"], "MPL-2.0": texts["MPL-2.0"].upper(), "CC-BY-SA-4.0": texts["CC-BY-SA-4.0"]}
+    docs = spark.createDataFrame([*files.items(), ("other", files["MIT"] + "\nand more")], "doc_id string, text string")
+    found = licences.licences_in_documents(docs, known).filter("line = 0").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == {name: name for name in files} and len(found) == len(files)
+
+
 def test_personal_data(docs):
     # Made-up addresses and numbers.
     text = "write to ann.b@mail.example.com or +1 (555) 010-9999, 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111 or 4111 1111 1111 1112"
