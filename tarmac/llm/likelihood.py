@@ -27,7 +27,6 @@ from tarmac.llm.tables import save
 FREQUENT_WORDS, FREQUENT_BYTES = 200_000, 64
 # Distinct words a task counts before it hands them on.
 COUNTED_WORDS = 200_000
-LONGEST_PIECE = 10
 SMOOTH = 0.1
 
 # Stands for the end of a text among the words; no word holds a space.
@@ -48,7 +47,7 @@ def vocabulary_scores(model: str) -> dict[str, float]:
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=model)
     usable = [i for i in range(pieces.get_piece_size()) if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))]
-    scores = {p: pieces.get_score(i) for i in usable if (p := pieces.id_to_piece(i)).lower() == p and len(p) <= LONGEST_PIECE}
+    scores = {p: pieces.get_score(i) for i in usable if (p := pieces.id_to_piece(i)).lower() == p}
     if scores and min(scores.values()) < -1000:
         scores = {p: -log(10 - s) for p, s in scores.items()}
     total = log(sum(map(exp, scores.values())) or 1.0)
@@ -64,6 +63,7 @@ class Lattice:
 
     def __init__(self, scores: dict[str, float]) -> None:
         self.pieces = [p for p in scores if p != _STOP]
+        self.longest = max(map(len, self.pieces), default=1)
         hashes = np.array([self._hash(p) for p in self.pieces], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = np.append(hashes[self.order], np.uint64(2**64 - 1))
@@ -93,7 +93,7 @@ class Lattice:
         bytes_of = np.searchsorted(_BYTE_LIMITS, chars, side="right") + 1
         for i in range(width):
             value = np.zeros(len(chars), np.uint64)
-            for j in range(i + 1, min(width, i + LONGEST_PIECE) + 1):
+            for j in range(i + 1, min(width, i + self.longest) + 1):
                 value = value * np.uint64(_FACTOR) + chars[:, j - 1] + np.uint64(1)
                 at = np.searchsorted(self.hashes[:-1], value)
                 at[self.hashes[at] != value] = len(self.pieces)

@@ -205,12 +205,13 @@ def test_likelihoods(docs, empty):
     def ways(word: str) -> float:
         reach = [1.0] + [0.0] * len(word)
         for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - likelihood.LONGEST_PIECE), end):
+            for begin in range(max(0, end - max(map(len, start))), end):
                 score = start.get(word[begin:end], -9 - 5.5 * len(word[begin].encode()) if end == begin + 1 else -np.inf)
                 reach[end] += reach[begin] * np.exp(score)
         return np.log(reach[-1]) + lattice.stop
 
-    sample = ["the", "thinking", "é", "日本", "x" * 40]
+    assert "▁government" in start and "▁information" in start
+    sample = ["the", "thinking", "information", "governmental", "é", "日本", "x" * 40]
     assert lattice.spell(sample) == pytest.approx([ways("▁" + w) for w in sample])
     rows = likelihood.text_likelihoods(docs, F.col("doc_id") % 3 != 0, path).collect()
     assert len(rows) == docs.count() and all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows)
