@@ -242,7 +242,8 @@ def _large_components(members: DataFrame) -> DataFrame:
                 .agg(F.max(F.struct("count", "_label"))["_label"].alias("_main")))
     # What is apart from the cluster's main component visits every block.
     outside = save(rows.join(main, "_cluster").filter("_label != _main").drop("_main"), "near-outside")
-    visits = outside.groupBy("_cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("_groups"))
+    groups = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum(F.length("_runs") / 8) / BLOCK_RUNS)).cast("int")
+    visits = outside.groupBy("_cluster").agg(groups.alias("_groups"))
     guests = (outside.join(visits, "_cluster").withColumn("_visit", F.pmod(F.xxhash64("_node", F.lit(2)), F.col("_groups")))
                      .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks").cast("long") - 1)))
                      .withColumn("_visits", F.lit(True)))

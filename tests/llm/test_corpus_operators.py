@@ -76,6 +76,23 @@ def test_large_clusters_are_joined_across_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_long_texts_visit_blocks_in_several_groups(spark, monkeypatch):
+    confirm, most = near_duplicates._confirm, 2000
+
+    def bounded(block: pd.DataFrame) -> pd.DataFrame:
+        visiting = sum(len(r) // 8 for r in block["_runs"][block["_visits"]])
+        if visiting > 3 * most:
+            raise ValueError(f"{visiting} runs visit one block")
+        return confirm(block)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", bounded)
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", most)
+    # Texts without a common run, in one cluster of three blocks.
+    rows = [(0, 3, i, bytes(96), near_duplicates.runs(words(300, i)).tobytes(), i, False) for i in range(40)]
+    members = spark.createDataFrame(rows, "_cluster long, _blocks int, _node long, _signature binary, _runs binary, _label long, _visits boolean")
+    assert near_duplicates._large_components(members).filter("node != root").isEmpty()
+
+
 def test_mix_meets_targets(spark, docs, empty):
     many = spark.createDataFrame([(i, words(5 + i % 40, i), "abc"[i % 7 % 3]) for i in range(900)], "doc_id long, text string, source string")
     mix = mixing.mix_sources(many, mixing.cycle_weights(many))
