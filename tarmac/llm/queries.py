@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates as exact
 from tarmac.llm import near_duplicates as near
-from tarmac.llm import languages, licences, likelihood, mixing, packing, personal_data, quality, repetition
+from tarmac.llm import infilling, languages, licences, likelihood, mixing, packing, personal_data, quality, repetition
 from tarmac.llm.tables import fold, without_spaces
 from tarmac.sources.tables import table_path
 
@@ -95,3 +95,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = {f"n_{name}": F.size(F.filter(every, lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
                         F.sha2(listed(F.col("_found.strict")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def infilled_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How each document was cut and reordered for fill-in-the-middle training, with checksums of the new and the restored text."""
+    made = infilling.fill_in_middle(documents(spark, root).select("doc_id", "text"))
+    output, form = F.col("output"), F.col("form")
+    found = infilling.parts(output, form)
+    return made.select("doc_id", F.col("units").alias("n"), "form",
+                       F.length(found["prefix"]).cast("long").alias("prefix_chars"),
+                       F.length(found["middle"]).cast("long").alias("middle_chars"),
+                       F.sha2(output, 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(output, form), 256).alias("restored_sha256"))
