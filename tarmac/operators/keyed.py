@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import path_exists
@@ -83,7 +83,8 @@ class KeyedTable:
             df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
         return df
 
-    def upsert(self, df: DataFrame, load_id: str | int | None = None, only_winners: bool = True) -> str:
+    def upsert(self, df: DataFrame, load_id: str | int | None = None, only_winners: bool = True,
+               changes: Observation | None = None) -> str:
         """Write the rows of ``df`` that win against the stored table.
 
         ``df`` must hold the key, value and order columns. Returns the load id
@@ -93,12 +94,16 @@ class KeyedTable:
         so rows that would change nothing are not written. Streams turn it off:
         each micro-batch then writes its own latest rows without scanning the
         table, and reads resolve the winners.
+
+        ``changes`` receives ``added``, the keys new to the table, and ``replaced``, those whose stored row the load
+        beats. It needs ``only_winners``, and stays empty for a load without rows.
         """
         load_id = str(load_id) if load_id is not None else uuid.uuid4().hex[:12]
         if not self.columns:
             self.columns = [c for c in df.columns if c not in self.order]
         incoming = latest_by_key(df.select(*self.columns, *self.order), self.keys, self.order)
         stored = self._raw(exclude_load=load_id) if only_winners else None
+        held = F.lit(False)
         if stored is not None:
             best = latest_by_key(stored.select(*self.keys, *self.order), self.keys, self.order)
             best = best.select(*[F.col(k).alias(f"_s_{k}") for k in self.keys],
@@ -109,7 +114,11 @@ class KeyedTable:
                 cond = c if cond is None else cond & c
             joined = incoming.join(best, cond, "left")
             wins = F.col("_s_order").isNull() | (F.struct(*[incoming[o] for o in self.order]) > F.col("_s_order"))
-            incoming = joined.where(wins).select(*[incoming[c] for c in incoming.columns])
+            incoming = joined.where(wins).select(*[incoming[c] for c in incoming.columns], F.col("_s_order").isNotNull().alias("_held"))
+            held = F.col("_held")
+        if changes is not None:
+            incoming = incoming.observe(changes, F.count_if(~held).alias("added"), F.count_if(held).alias("replaced"))
+        incoming = incoming.drop("_held")
         (incoming.write.mode("overwrite").parquet(f"{self.path}/{LOAD_COLUMN}={load_id}"))
         return load_id
 

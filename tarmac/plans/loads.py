@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
-from tarmac.session import new_location
-from tarmac.sources.csv import read_csv_delivery
+from tarmac.session import new_location, path_exists
+from tarmac.schemas import FILE_COLUMNS
+from tarmac.sources.csv import read_csv_delivery, read_csv_folder_by_name
 from tarmac.sources.tables import read_table
 
 FEED_TABLES = {"flights": "flight_records", "flights_wide": "flight_records",
@@ -35,6 +36,8 @@ class LoadReport:
     rows_valid: int
     rows_set_aside: int
     rows_stored: int
+    rows_added: int = 0
+    rows_replaced: int = 0
 
     def as_tuple(self) -> tuple:
         return (self.target, self.rows_read, self.rows_valid, self.rows_set_aside, self.rows_stored)
@@ -60,8 +63,9 @@ def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str |
                           F.count_if(spec.valid()).alias("valid"),
                           F.count_if(spec.set_aside()).alias("aside"))
     first_load = not table.has_loads()
+    changes = Observation(f"changes_{spec.name}") if only_winners else None
     load_id = table.upsert(typed.where(spec.storable()).select(*spec.columns, *spec.order), load_id,
-                           only_winners=only_winners)
+                           only_winners=only_winners, changes=changes)
     metrics = obs.get
     if set_aside_path and spec.aside and metrics.get("aside", 0):
         candidates = raw
@@ -77,8 +81,9 @@ def load_feed(raw: DataFrame, spec: FeedSpec, table: KeyedTable, load_id: str |
         stored = -1
     else:
         stored = table.load_rows(load_id) if first_load else table.read().count()
+    changed = changes.get if changes else {}
     return LoadReport(spec.name, int(metrics.get("read", 0)), int(metrics.get("valid", 0)),
-                      int(metrics.get("aside", 0)), int(stored))
+                      int(metrics.get("aside", 0)), int(stored), int(changed.get("added", 0)), int(changed.get("replaced", 0)))
 
 
 def load_lines(raw: DataFrame, spec: FeedSpec, target: str | None = None) -> tuple[KeyedTable, LoadReport]:
@@ -99,6 +104,46 @@ def load_csv_file(spark: SparkSession, path: str, spec: FeedSpec, delivery: int,
     return load_lines(read_csv_delivery(spark, path, delivery), spec, target)[1]
 
 
+def read_csv_folder_delivery(spark: SparkSession, folder: str, spec: FeedSpec, delivery: int, pattern: str = "*.csv") -> DataFrame:
+    """The CSV files of one delivery, in any column order, as raw lines of the feed of ``spec``."""
+    lines = read_csv_folder_by_name(spark, folder, FILE_COLUMNS[spec.name], pattern, line_column="line_no")
+    numbers = {c: F.expr(f"try_cast({c} as int)") for c in ("year", "month") if c in lines.columns}
+    return lines.withColumns(numbers | {"batch_id": F.lit(delivery).cast("bigint")})
+
+
+def load_csv_folder(spark: SparkSession, folder: str, spec: FeedSpec, delivery: int, target: str | None = None,
+                    pattern: str = "*.csv") -> tuple[KeyedTable, LoadReport]:
+    """Load one delivery's folder of CSV files into the keyed table at ``target``, a new one if not given.
+
+    A later delivery has a greater number and replaces the rows of its keys; rows of other keys stay as they are.
+    Loading a delivery again changes nothing.
+    """
+    return load_lines(read_csv_folder_delivery(spark, folder, spec, delivery, pattern), spec, target)
+
+
+DELIVERY_SCHEMA = ("target string, delivery string, lines_read bigint, lines_valid bigint, lines_set_aside bigint, "
+                   "rows_added bigint, rows_replaced bigint, rows_after bigint")
+
+
+def load_csv_deliveries(spark: SparkSession, folder: str, deliveries: list[str], tables: str) -> DataFrame:
+    """Load deliveries, oldest first, into the four keyed tables below ``tables`` and report what each changed.
+
+    ``folder/<delivery>/<feed>`` holds the CSV files of a feed: flights, monthly, samples or stations. A delivery may lack
+    a feed; that gives a row of zeros and the table's size.
+    """
+    rows = []
+    for number, delivery in enumerate(deliveries):
+        for spec in (feeds.FLIGHTS, feeds.MONTHLY, feeds.SAMPLES, feeds.STATIONS):
+            files, target = f"{folder}/{delivery}/{spec.name}", f"{tables}/{spec.name}"
+            if path_exists(spark, files):
+                r = load_csv_folder(spark, files, spec, number, target)[1]
+            else:
+                table = keyed_table(spark, spec, target)
+                r = LoadReport(spec.name, 0, 0, 0, table.read().count() if table.has_loads() else 0)
+            rows.append((spec.name, delivery, r.rows_read, r.rows_valid, r.rows_set_aside, r.rows_added, r.rows_replaced, r.rows_stored))
+    return spark.createDataFrame(rows, DELIVERY_SCHEMA)
+
+
 def _load_stored(spark: SparkSession, root: str, spec: FeedSpec, target: str | None = None) -> tuple[KeyedTable, LoadReport]:
     return load_lines(read_table(spark, root, FEED_TABLES[spec.name]), spec, target)
 

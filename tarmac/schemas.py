@@ -81,3 +81,23 @@ STATION_COLUMNS = ["estacion_m", "fecha_medicion", "nombre_estacion_m", "lat", "
                    "tipo_condicion_climatica", "cambio_presion_atmosferica", "tendencia_presion",
                    "humedad_relativa", "condiciones_cielo", "presion_nivel_mar", "visibilidad",
                    "temperatura_bulbo_humedo", "direccion_viento", "velocidad_rafaga_viento", "velocidad_viento"]
+
+# Columns read from the delivered CSV files of each feed.
+FILE_COLUMNS = {
+    "flights": ["Airline_Name", "Origin_City", "Destination_City", "Diverted_Flag", "Cancelled_Flag", "Cancellation_Code",
+                "Flight_Date", "Scheduled_Departure_Time", "Actual_Departure_Time", "Scheduled_Arrival_Time",
+                "Actual_Arrival_Time", "Departure_Delay_Minutes", "Arrival_Delay_Minutes", "Scheduled_Elapsed_Time_Minutes",
+                "Actual_Elapsed_Time_Minutes", "Weather_Delay_HH_MM", "NAS_Delay_HH_MM", "Carrier_Delay_HH_MM",
+                "Late_Aircraft_Delay_HH_MM", "Security_Delay_HH_MM"],
+    "monthly": ["year", "month", "airport", "airport_name", "carrier", "carrier_name", "arr_flights", "arr_del15",
+                "arr_diverted", "arr_cancelled", "weather_delay", "nas_delay", "carrier_delay", "late_aircraft_delay",
+                "security_delay", "arr_delay", "avg_arr_delay_min", "pct_arr_del15"],
+    "samples": ["flight_id", "origin_airport", "dest_airport", "airline", "flight_date", "scheduled_departure",
+                "actual_departure", "scheduled_arrival", "actual_arrival", "departure_delay_min", "arrival_delay_min",
+                "delay_cause"],
+    "stations": ["STATION", "DATE", "NAME", "LATITUDE", "LONGITUDE", "ELEVATION", "HourlyAltimeterSetting",
+                 "HourlyDewPointTemperature", "HourlyDryBulbTemperature", "HourlyPrecipitation", "HourlyPresentWeatherType",
+                 "HourlyPressureChange", "HourlyPressureTendency", "HourlyRelativeHumidity", "HourlySkyConditions",
+                 "HourlySeaLevelPressure", "HourlyVisibility", "HourlyWetBulbTemperature", "HourlyWindDirection",
+                 "HourlyWindGustSpeed", "HourlyWindSpeed"],
+}

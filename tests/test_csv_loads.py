@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tarmac.plans import feeds, loads
+from tarmac.schemas import FILE_COLUMNS
 from tarmac.session import new_location
 
 
@@ -16,3 +17,36 @@ def test_later_delivery_updates_the_same_table(spark, tmp_path):
     got = loads.keyed_table(spark, feeds.SAMPLES, target).read()
     assert {r["id_vuelo"]: (r["retraso_salida"], r["retraso_llegada"]) for r in got.collect()} == {"F1": (7, 12), "F2": (1, 1)}
     assert spark.read.parquet(target + "_reports").count() == 2
+
+
+def station_file(path, station, rows, reverse):
+    """A station file of 126 columns; the values of unused ones are made up."""
+    names = FILE_COLUMNS["stations"] + [f"Unused{i}" for i in range(126 - len(FILE_COLUMNS["stations"]))]
+    names = names[::-1] if reverse else names
+    lines = [",".join(names)]
+    for time, temperature in rows:
+        values = {"STATION": station, "DATE": time, "NAME": '"TOWN, XX"', "HourlyDryBulbTemperature": temperature}
+        lines += [",".join(values.get(n, "") for n in names), ""]
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+
+
+def test_station_folders_update_one_table(spark, tmp_path):
+    hour = "2023-01-01T{:02d}:00:00".format
+    old, new = tmp_path / "old" / "stations", tmp_path / "new" / "stations"
+    old.mkdir(parents=True)
+    new.mkdir(parents=True)
+    station_file(old / "LCD_1_2022.csv", "1", [(hour(0), "40"), (hour(1), "41"), (hour(1), "42"), ("no time", "1")], False)
+    station_file(old / "LCD_2_2023.csv", "2", [(hour(0), "50s")], True)
+    station_file(new / "LCD_2_2023.csv", "2", [(hour(0), "51"), (hour(5), "52")], True)
+    target = new_location(spark, "delivered")
+
+    def changes():
+        report = loads.load_csv_deliveries(spark, str(tmp_path), ["old", "new"], target).where("target = 'stations'")
+        return {r["delivery"]: tuple(r)[2:] for r in report.collect()}
+
+    # Read, valid, set aside, added, replaced, stored afterwards.
+    assert changes() == {"old": (5, 4, 0, 3, 0, 3), "new": (2, 2, 0, 1, 1, 4)}
+    stored = {(r["estacion_m"], r["fecha_medicion"].hour): (r["nombre_estacion_m"], r["temp_ambiente"])
+              for r in loads.keyed_table(spark, feeds.STATIONS, f"{target}/stations").read().collect()}
+    assert stored == {("1", 0): ("TOWN, XX", 40), ("1", 1): ("TOWN, XX", 42), ("2", 0): ("TOWN, XX", 51), ("2", 5): ("TOWN, XX", 52)}
+    assert changes() == {"old": (5, 4, 0, 0, 0, 4), "new": (2, 2, 0, 0, 0, 4)}
