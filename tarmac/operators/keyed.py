@@ -74,7 +74,8 @@ class KeyedTable:
     order: list[str]
     columns: list[str] = field(default_factory=list)
 
-    def _raw(self, exclude_load: str | None = None) -> DataFrame | None:
+    def stored(self, exclude_load: str | None = None) -> DataFrame | None:
+        """The rows of all loads, or of all but one, winners or not; None before the first load."""
         if not path_exists(self.spark, self.path):
             return None
         df = self.spark.read.option("basePath", self.path).parquet(self.path)
@@ -102,7 +103,7 @@ class KeyedTable:
         if not self.columns:
             self.columns = [c for c in df.columns if c not in self.order]
         incoming = latest_by_key(df.select(*self.columns, *self.order), self.keys, self.order)
-        stored = self._raw(exclude_load=load_id) if only_winners else None
+        stored = self.stored(exclude_load=load_id) if only_winners else None
         held = F.lit(False)
         if stored is not None:
             best = latest_by_key(stored.select(*self.keys, *self.order), self.keys, self.order)
@@ -155,7 +156,7 @@ class KeyedTable:
         A table holding a single load (a first load or a compacted copy) has
         one row per key already and is read without an aggregation.
         """
-        raw = self._raw()
+        raw = self.stored()
         if raw is None:
             raise FileNotFoundError(f"keyed table {self.path} holds no load yet")
         cols = self.columns or [c for c in raw.columns if c not in self.order and c != LOAD_COLUMN]
@@ -174,7 +175,7 @@ class KeyedTable:
 
     def loads(self) -> DataFrame:
         """Row counts per stored load."""
-        raw = self._raw()
+        raw = self.stored()
         return raw.groupBy(LOAD_COLUMN).count()
 
     def compact(self, target: str) -> "KeyedTable":

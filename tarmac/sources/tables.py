@@ -17,3 +17,8 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` below ``root`` as a stream, from its start."""
+    return spark.readStream.schema(read_table(spark, root, name).schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
