@@ -166,6 +166,14 @@ class KeyedTable:
             won = latest_by_key(raw.select(*cols, *self.order), self.keys, self.order)
         return won if with_order else won.select(*cols)
 
+    def rows_of(self, keys: DataFrame, on: list[str] | None = None) -> DataFrame:
+        """The winning rows, order columns included, of the keys in ``keys``; NULL keys are never found.
+
+        Other rows leave before the aggregation. ``on`` may name some of the key columns.
+        """
+        held = self.stored().select(*self.columns, *self.order).join(keys, on or self.keys, "left_semi")
+        return latest_by_key(held, self.keys, self.order)
+
     def has_loads(self) -> bool:
         return path_exists(self.spark, self.path)
 

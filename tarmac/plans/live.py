@@ -197,32 +197,47 @@ def ground_movements(spark: SparkSession, root: str) -> DataFrame:
 JOIN_WEATHER = ["temp", "wind_speed", "visibility", "weather_main"]
 
 
-def live_flight_weather_frame(positions: DataFrame, weather: DataFrame, airports: DataFrame) -> DataFrame:
-    """Aircraft near an airport with the airport's latest weather from the hour before.
+def located_positions(positions: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the nearest airport of each aircraft row within range, and its distance; both NULL if there is none."""
+    return with_nearest_airport(positions, airports, "latitude", "longitude", AIRCRAFT_RADIUS_KM)
+
+
+def located_weather(weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the airport that each weather row is measured at, NULL if there is none."""
+    return with_nearest_airport(weather, airports, "lat", "lon", WEATHER_RADIUS_KM).drop("distance_km")
+
+
+def with_latest_weather(positions: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``weather_dt`` and the weather columns: the airport's latest observation of the hour before each aircraft row.
 
-    Weather rows are grouped per (airport, hour) into short lists, each list
-    offered to its own hour and the next; an aircraft row then reads the two
-    hours its window can touch from one lookup row and keeps the newest
-    observation with ``dt`` in ``[time_position - 60 min, time_position]``.
+    Both sides have an ``airport_code``; aircraft rows without one, or without such weather, get NULLs. The rows of an
+    airport and clock hour are read once in order of time, and each observation also goes to the next hour, which its
+    60 minutes reach into. So nothing is gathered into lists, and a busy airport is split by hour.
     """
-    ac = positions.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "icao24", "time_position", "latitude", "longitude", "on_ground", "baro_altitude")
-    ac = with_nearest_airport(ac, airports, "latitude", "longitude", AIRCRAFT_RADIUS_KM).where(
-        F.col("airport_code").isNotNull())
-    wx = with_nearest_airport(weather.select("lat", "lon", "dt", *JOIN_WEATHER), airports, "lat", "lon",
-                              WEATHER_RADIUS_KM).where(F.col("airport_code").isNotNull() & F.col("dt").isNotNull())
-    hour = F.date_trunc("hour", "dt")
-    wx = wx.select(F.col("airport_code").alias("_w_airport"),
-                   F.explode(F.array(hour, hour + F.expr("INTERVAL 1 HOUR"))).alias("_w_hour"),
-                   F.struct("dt", *JOIN_WEATHER).alias("obs"))
-    lists = wx.groupBy("_w_airport", "_w_hour").agg(F.collect_list("obs").alias("_obs"))
-    j = ac.join(lists, (ac["airport_code"] == lists["_w_airport"])
-                & (F.date_trunc("hour", ac["time_position"]) == lists["_w_hour"]), "inner")
-    tp = F.col("time_position")
-    in_window = F.filter("_obs", lambda o: (o["dt"] <= tp) & (o["dt"] >= tp - F.expr("INTERVAL 60 MINUTES")))
-    j = j.withColumn("_best", F.array_max(in_window)).where(F.col("_best").isNotNull())
-    return j.select("icao24", "time_position", "airport_code", "distance_km", "on_ground", "baro_altitude",
-                    F.col("_best.dt").alias("weather_dt"), *[F.col(f"_best.{c}").alias(c) for c in JOIN_WEATHER])
+    hour, values = F.expr("interval 1 hour"), ["dt", *JOIN_WEATHER]
+    seen = weather.where(F.col("airport_code").isNotNull()).select(
+        "airport_code", F.explode(F.array(F.date_trunc("hour", "dt"), F.date_trunc("hour", "dt") + hour)).alias("_hour"),
+        F.col("dt").alias("_time"), F.struct(*values).alias("_seen"))
+    rows = positions.select("airport_code", F.date_trunc("hour", "time_position").alias("_hour"), F.col("time_position").alias("_time"),
+                            F.struct(*positions.columns).alias("_row"))
+    # At the same time, observations come before aircraft.
+    order = Window.partitionBy("airport_code", "_hour").orderBy("_time", F.col("_row").isNotNull(), "_seen")
+    both = rows.where("airport_code is not null").unionByName(seen, allowMissingColumns=True)
+    latest = F.last("_seen", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("_latest", latest).where(F.col("_row").isNotNull())
+    found = found.withColumn("_latest", F.when(F.col("_latest.dt") >= F.col("_time") - hour, F.col("_latest")))
+    alone = rows.where("airport_code is null").withColumn("_latest", F.lit(None).cast(found.schema["_latest"].dataType))
+    return found.select("_row", "_latest").unionByName(alone.select("_row", "_latest")).select(
+        "_row.*", F.col("_latest.dt").alias("weather_dt"), *[F.col(f"_latest.{c}").alias(c) for c in JOIN_WEATHER])
+
+
+JOINED_COLUMNS = ["icao24", "time_position", "airport_code", "distance_km", "on_ground", "baro_altitude", "weather_dt", *JOIN_WEATHER]
+
+
+def live_flight_weather_frame(positions: DataFrame, weather: DataFrame, airports: DataFrame) -> DataFrame:
+    """Aircraft near an airport with the airport's latest weather from the hour before; others are left out."""
+    joined = with_latest_weather(located_positions(positions, airports), located_weather(weather, airports))
+    return joined.where(F.col("weather_dt").isNotNull()).select(*JOINED_COLUMNS)
 
 
 RISK_LEVELS = ["low", "medium", "high"]

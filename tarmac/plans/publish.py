@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans.warehouse import fact_flight_delays_frame, monthly_table
 from tarmac.session import new_location
-from tarmac.streaming.live import live_airport_risk
+from tarmac.streaming.flight_weather import live_airport_risk
 
 
 def as_messages(df: DataFrame, key: str) -> DataFrame:

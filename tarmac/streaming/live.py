@@ -88,30 +88,6 @@ def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     return finish_metrics(table.read())
 
 
-def _joined_table(spark: SparkSession, root: str) -> DataFrame:
-    positions = aircraft_stream(spark, root)
-    weather = weather_stream(spark, root)
-    return live.live_flight_weather_frame(positions, weather, read_table(spark, root, "airports"))
-
-
-def _keyed(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Write ``df`` as a keyed table in the shared folder and read it back."""
-    table = KeyedTable(spark, new_location(spark, name), keys, ["_load"], [c for c in df.columns])
-    table.upsert(df.withColumn("_load", F.lit(0)), load_id="0", only_winners=False)
-    return table.read()
-
-
-def live_flight_weather_join(spark: SparkSession, root: str) -> DataFrame:
-    """Aircraft near an airport joined with the airport's latest live weather from the hour before."""
-    return _keyed(spark, _joined_table(spark, root), "live_flight_weather", ["icao24", "time_position"])
-
-
-def live_airport_risk(spark: SparkSession, root: str) -> DataFrame:
-    """Per airport and 15-minute window: aircraft, aircraft at risk and the weather risk level."""
-    return _keyed(spark, live.airport_risk_frame(_joined_table(spark, root)), "live_airport_risk",
-                  ["airport_code", "window_start"])
-
-
 WINDOW_OUTPUT = "lat float, lon float, window_start timestamp, observations bigint, mean_temp double, " \
     "max_wind_speed float"
 WINDOW_STATE = "observations string"

@@ -12,6 +12,7 @@ from conftest import data
 from oracle import normalise
 from pydecode import expected_aircraft, expected_weather
 from tarmac.plans import live
+from tarmac.streaming import flight_weather
 from tarmac.streaming import live as stream_live
 
 SF = "sf0.01"
@@ -154,7 +155,7 @@ def joined_rows(feeds_py):
 
 
 def test_live_flight_weather_join(spark, feeds_py):
-    got = stream_live.live_flight_weather_join(spark, data(SF)).collect()
+    got = flight_weather.live_flight_weather_join(spark, data(SF)).collect()
     assert normalise(got) == normalise(joined_rows(feeds_py))
 
 
@@ -174,7 +175,7 @@ def test_live_airport_risk(spark, feeds_py):
         g[r[0]] = max(g.get(r[0], 0), level)
     want = [(k[0], k[1], len(v), sum(1 for x in v.values() if x >= 1), ["low", "medium", "high"][max(v.values())])
             for k, v in groups.items()]
-    got = stream_live.live_airport_risk(spark, data(SF)).collect()
+    got = flight_weather.live_airport_risk(spark, data(SF)).collect()
     assert normalise(got) == normalise(want)
 
 

@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import feeds
+from conftest import data
+from tarmac.plans import feeds, live
 from tarmac.plans.warehouse import keyed_rows
 from tarmac.session import new_location
 from tarmac.sources.tables import read_table
 from tarmac.plans.weather import station_airports
-from tarmac.streaming import departures, unified
+from tarmac.streaming import departures, flight_weather, unified
 from tarmac.streaming.live import lambda_serving_view
 
 
@@ -86,3 +87,17 @@ def test_unified_log(spark, small):
     assert unified.daily_figures(sums).count() == 0
     unified.run_unified(*logs, sums, new_location(spark, "checkpoint"), {"availableNow": True})
     assert found(unified.daily_figures(sums)) == expected
+
+
+def test_flight_weather_join_follows_both_streams(spark):
+    # The smallest tables have no aircraft near an airport with live weather.
+    small = data("sf0.01")
+    airports = read_table(spark, small, "airports")
+    tables = flight_weather.FlightWeather(spark, new_location(spark, "flight_weather"), airports)
+    logs = [in_files(read_table(spark, small, f"{name}_messages"), 3, 7) for name in ("aircraft", "weather")]
+    flight_weather.run_flight_weather(*logs, tables, new_location(spark, "checkpoint"), {"availableNow": True})
+    joined = live.live_flight_weather_frame(live.aircraft_table(spark, small), live.weather_table(spark, small), airports)
+    risks = live.airport_risk_frame(joined)
+    assert joined.count() > 0
+    for found, expected in ((tables.rows(), joined), (tables.risks(), risks)):
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
