@@ -143,16 +143,25 @@ def station_observations(raw: DataFrame, keep_raw_weather: bool = False, keep_ra
     return raw.select(*(["*"] if keep_raw else ["batch_id", "line_no"]), *cols, *extra)
 
 
+def is_json(value: str | Column) -> Column:
+    """Whether the text is one complete JSON value: as the only element of a JSON array."""
+    v = F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(" \t\r\n"))
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
+
+
+def state_slot(state: Column, slot: int) -> Column:
+    """A slot of an aircraft state with its JSON type; NULL if it is missing or the state isn't an array."""
+    return F.try_variant_get(state, f"$[{slot}]", "variant")
+
+
 def json_object(value: str | Column, schema) -> Column:
     """``value`` decoded with ``schema`` when it is a well-formed JSON object, else NULL.
 
     ``from_json`` alone returns the fields it read before a truncation and
-    ignores text after the object. As the only element of a JSON array, the
-    text must be one complete value.
+    ignores text after the object.
     """
     v = F.btrim(F.col(value) if isinstance(value, str) else value, F.lit(" \t\r\n"))
-    alone = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
-    return F.when(v.startswith("{") & v.endswith("}") & alone, F.from_json(v, schema))
+    return F.when(v.startswith("{") & v.endswith("}") & is_json(v), F.from_json(v, schema))
 
 
 def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -167,8 +176,7 @@ def decode_aircraft(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     states = decoded.select(*extra, *S.MESSAGE_ORDER, F.posexplode("j.states").alias("state_pos", "s"))
     typed = []
     for slot, name, dtype in S.AIRCRAFT_SLOTS:
-        v = F.get(F.col("s"), slot)
-        v = C.json_value(v, dtype)
+        v = C.json_value(state_slot(F.col("s"), slot), dtype)
         typed.append((F.timestamp_seconds(v) if name == "time_position" else v).alias(name))
     return states.select(*extra, *S.MESSAGE_ORDER, "state_pos", *typed).select(
         *S.AIRCRAFT_COLUMNS, *S.AIRCRAFT_ORDER, *extra)

@@ -174,22 +174,23 @@ def aircraft_near_airports(spark: SparkSession, root: str) -> DataFrame:
     return aircraft_near_airports_frame(aircraft_table(spark, root), read_table(spark, root, "airports"))
 
 
-def ground_movements_frame(positions: DataFrame, airports: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
-    """Take-offs: an on-ground row followed, within ``gap_s`` seconds, by an airborne row."""
+def takeoffs(positions: DataFrame, gap_s: int = TRACK_GAP_S) -> DataFrame:
+    """On-ground rows followed, within ``gap_s`` seconds, by an airborne one: both times and the ground row's place.
+
+    Rows that don't say whether the aircraft is on the ground are passed over.
+    """
     p = positions.where(F.col("on_ground").isNotNull()).select(
         "icao24", "time_position", "on_ground", "latitude", "longitude")
     p = with_previous(p, ["icao24"], "time_position", ["on_ground", "latitude", "longitude"])
     gap = F.unix_timestamp("time_position") - F.unix_timestamp(F.col("_prev.time_position"))
-    t = p.where(F.col("_prev.on_ground") & ~F.col("on_ground") & (gap <= gap_s)).select(
+    return p.where(F.col("_prev.on_ground") & ~F.col("on_ground") & (gap <= gap_s)).select(
         "icao24", F.col("_prev.time_position").alias("ground_time"), F.col("time_position").alias("airborne_time"),
-        F.col("_prev.latitude").alias("_lat"), F.col("_prev.longitude").alias("_lon"))
-    return with_nearest_airport(t, airports, "_lat", "_lon", AIRCRAFT_RADIUS_KM).select(
-        "icao24", "ground_time", "airborne_time", "airport_code")
+        F.col("_prev.latitude").alias("latitude"), F.col("_prev.longitude").alias("longitude"))
 
 
-def ground_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Take-offs detected in the stored aircraft positions, with the nearest airport of the ground row."""
-    return ground_movements_frame(aircraft_table(spark, root), read_table(spark, root, "airports"))
+def ground_movements_frame(positions: DataFrame, airports: DataFrame) -> DataFrame:
+    """Take-offs with the nearest airport of the ground row, NULL if none is in range."""
+    return located_positions(takeoffs(positions), airports).select("icao24", "ground_time", "airborne_time", "airport_code")
 
 
 # --- flights with live weather ------------------------------------------------------------

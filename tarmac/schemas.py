@@ -27,10 +27,10 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Aircraft snapshot: every slot of a state keeps its JSON type, which the slot's own type is checked against.
+# Aircraft snapshot: a state keeps its JSON type, so that one that isn't an array doesn't spoil the others.
 AIRCRAFT_JSON = T.StructType([
     T.StructField("time", T.LongType()),
-    T.StructField("states", T.ArrayType(T.ArrayType(T.VariantType()))),
+    T.StructField("states", T.ArrayType(T.VariantType())),
 ])
 
 # Slots of an aircraft state (counted from 0) and their stored names and types.

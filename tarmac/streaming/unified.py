@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.geo import with_nearest_airport
 from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.live import WEATHER_RADIUS_KM, serving_view
 from tarmac.plans.weather import KM_PER_MILE, KNOTS_PER_MPH, MM_PER_INCH, station_airports
-from tarmac.functions.geo import with_nearest_airport
 from tarmac.session import new_location
 from tarmac.sources.tables import read_table, stream_table
 from tarmac.streaming.revisions import RevisedSums
@@ -24,6 +24,7 @@ from tarmac.streaming.upserts import drain
 
 DAY = ["airport_code", "date"]
 FLIGHT_SUMS = ["flights", "delayed", "delay_sum", "delay_n"]
+KNOTS_PER_MS = 1.943844
 MEASURES = ["temperature", "wind", "visibility", "precipitation"]
 WEATHER_SUMS = ["readings", "storms", *[f"{m}_{part}" for m in MEASURES for part in ("sum", "n")]]
 
@@ -47,27 +48,33 @@ def weather_shares(rows: DataFrame, time: str, storm: Column, measures: list[Col
         "airport_code", F.to_date(time).alias("date"), F.lit(1).cast("long").alias("readings"), _count(storm).alias("storms"), *sums)
 
 
-def unified_sums(spark: SparkSession, path: str, stations: DataFrame, airports: DataFrame) -> dict[str, RevisedSums]:
-    """The sums of each kind of event, kept below ``path``. ``stations`` names the airport that each station serves."""
-    def station_shares(readings: DataFrame) -> DataFrame:
-        placed = readings.join(stations, F.col("estacion_m") == F.col("_station"))
-        return weather_shares(placed, "fecha_medicion", F.col("raw_weather").contains("TS"),
-                              [F.col(c) for c in ("temp_ambiente", "velocidad_viento", "visibilidad", "precipitacion")])
+def _sums(spark: SparkSession, path: str, spec: feeds.FeedSpec, columns: list[str], sums: list[str], shares) -> RevisedSums:
+    table = KeyedTable(spark, f"{path}/rows", list(spec.key), list(spec.order), [*spec.key, *columns])
+    return RevisedSums(table, f"{path}/days", DAY, sums, shares)
 
+
+def live_weather_sums(spark: SparkSession, path: str, airports: DataFrame) -> RevisedSums:
+    """Daily sums per airport of the live observations near it, kept below ``path``."""
     def live_shares(observations: DataFrame) -> DataFrame:
         placed = with_nearest_airport(observations, airports, "lat", "lon", WEATHER_RADIUS_KM)
         rain, snow = F.col("rain_1h").cast("double"), F.col("snow_1h").cast("double")
         precipitation = F.coalesce(rain + snow, rain, snow)
         return weather_shares(placed, "dt", F.col("weather_main") == "Thunderstorm", [F.col("temp"), F.col("wind_speed"), F.col("visibility"), precipitation])
 
-    def kept(name: str, spec: feeds.FeedSpec, columns: list[str], sums: list[str], shares) -> RevisedSums:
-        table = KeyedTable(spark, f"{path}/{name}/rows", list(spec.key), list(spec.order), [*spec.key, *columns])
-        return RevisedSums(table, f"{path}/{name}/days", DAY, sums, shares)
+    return _sums(spark, path, feeds.WEATHER, ["temp", "wind_speed", "visibility", "rain_1h", "snow_1h", "weather_main"], WEATHER_SUMS, live_shares)
+
+
+def unified_sums(spark: SparkSession, path: str, stations: DataFrame, airports: DataFrame) -> dict[str, RevisedSums]:
+    """The sums of each kind of event, kept below ``path``. ``stations`` names the airport that each station serves."""
+    def station_shares(readings: DataFrame) -> DataFrame:
+        placed = readings.join(stations, F.col("estacion_m") == F.col("_station"))
+        return weather_shares(placed, "fecha_medicion", F.col("raw_weather").contains("TS"),
+                              [F.col(c) for c in ("temp_ambiente", "velocidad_viento", "visibilidad", "precipitacion")])
 
     return {
-        "flights": kept("flights", feeds.SAMPLES, ["codigo_aeropuerto_origen", "fecha_vuelo", "retraso_llegada"], FLIGHT_SUMS, flight_shares),
-        "stations": kept("stations", feeds.STATIONS, ["temp_ambiente", "velocidad_viento", "visibilidad", "precipitacion", "raw_weather"], WEATHER_SUMS, station_shares),
-        "live": kept("live", feeds.WEATHER, ["temp", "wind_speed", "visibility", "rain_1h", "snow_1h", "weather_main"], WEATHER_SUMS, live_shares)}
+        "flights": _sums(spark, f"{path}/flights", feeds.SAMPLES, ["codigo_aeropuerto_origen", "fecha_vuelo", "retraso_llegada"], FLIGHT_SUMS, flight_shares),
+        "stations": _sums(spark, f"{path}/stations", feeds.STATIONS, ["temp_ambiente", "velocidad_viento", "visibilidad", "precipitacion", "raw_weather"], WEATHER_SUMS, station_shares),
+        "live": live_weather_sums(spark, f"{path}/live", airports)}
 
 
 def unified_log(logs: dict[str, DataFrame]) -> DataFrame:
@@ -101,26 +108,39 @@ def run_unified(flights: DataFrame, readings: DataFrame, messages: DataFrame, su
         drain(query)
 
 
-def daily_figures(sums: dict[str, RevisedSums]) -> DataFrame:
-    """One row per airport and day with flights or weather, as of now. Station readings go before live observations."""
-    spark = next(iter(sums.values())).rows.spark
-    found = {n: kept.read() for n, kept in sums.items()}
-    for name, kept in sums.items():
-        if found[name] is None:
-            columns = ", ".join(f"{s} {'double' if s.endswith('_sum') and s != 'delay_sum' else 'long'}" for s in kept.sums)
-            found[name] = spark.createDataFrame([], f"airport_code string, date date, {columns}")
+def _now(sums: RevisedSums) -> DataFrame:
+    """The sums as they stand; no rows before the first micro-batch."""
+    found = sums.read()
+    if found is None:
+        columns = ", ".join(f"{s} {'double' if s.endswith('_sum') and s != 'delay_sum' else 'long'}" for s in sums.sums)
+        found = sums.rows.spark.createDataFrame([], f"airport_code string, date date, {columns}")
+    return found
 
-    def mean(name: str) -> Column:
-        return F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n"))
 
-    storm = (F.col("storms") > 0).cast("int").alias("storm_flag")
+def _mean(name: str) -> Column:
+    return F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n"))
+
+
+def _days(sums: RevisedSums, temperature: Column, knots: float, km: float, mm: float) -> DataFrame:
+    """Daily weather from its sums, with the factors that turn the feed's units into the view's."""
     rain = F.when(F.col("precipitation_n") > 0, F.col("precipitation_sum"))
-    batch = found["stations"].select(*DAY, ((mean("temperature") - 32) * 5 / 9).alias("temperature_c"), (mean("wind") * KNOTS_PER_MPH).alias("wind_speed_kt"),
-                                     (mean("visibility") * KM_PER_MILE).alias("visibility_km"), (rain * MM_PER_INCH).alias("precip_mm"), storm)
-    live = found["live"].select(*DAY, (mean("temperature") - 273.15).alias("temperature_c"), (mean("wind") * 1.943844).alias("wind_speed_kt"),
-                                (mean("visibility") / 1000).alias("visibility_km"), rain.alias("precip_mm"), storm)
-    flights = found["flights"].select(*DAY, "flights", "delayed", F.try_divide("delay_sum", "delay_n").alias("mean_arrival_delay"))
-    return (flights.join(serving_view(batch, live).drop("source"), DAY, "full").fillna(0, ["flights", "delayed"]))
+    return _now(sums).select(*DAY, temperature.alias("temperature_c"), (_mean("wind") * knots).alias("wind_speed_kt"), (_mean("visibility") * km).alias("visibility_km"),
+                             (rain * mm).alias("precip_mm"), (F.col("storms") > 0).cast("int").alias("storm_flag"))
+
+
+def station_days(sums: RevisedSums) -> DataFrame:
+    return _days(sums, (_mean("temperature") - 32) * 5 / 9, KNOTS_PER_MPH, KM_PER_MILE, MM_PER_INCH)
+
+
+def live_days(sums: RevisedSums) -> DataFrame:
+    return _days(sums, _mean("temperature") - 273.15, KNOTS_PER_MS, 0.001, 1.0)
+
+
+def daily_figures(sums: dict[str, RevisedSums]) -> DataFrame:
+    """One row per airport and day with flights or weather, as of now. Station readings go before live observations."""
+    flights = _now(sums["flights"]).select(*DAY, "flights", "delayed", F.try_divide("delay_sum", "delay_n").alias("mean_arrival_delay"))
+    weather = serving_view(station_days(sums["stations"]), live_days(sums["live"])).drop("source")
+    return flights.join(weather, DAY, "full").fillna(0, ["flights", "delayed"])
 
 
 def unified_log_kpis(spark: SparkSession, root: str) -> DataFrame:

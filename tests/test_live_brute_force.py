@@ -110,7 +110,7 @@ def test_ground_movements(spark, feeds_py):
             if p[7] and not q[7] and (q[1] - p[1]).total_seconds() <= 1800:
                 near = nearest(feeds_py["airports"], p[5], p[4], 30.0) if p[5] is not None and p[4] is not None else None
                 want.append((icao, p[1], q[1], near[1] if near else None))
-    got = live.ground_movements(spark, data(SF)).collect()
+    got = stream_live.ground_movements(spark, data(SF)).collect()
     assert normalise(got) == normalise(want)
 
 

@@ -32,7 +32,7 @@ def test_typing_columns_are_pruned_at_the_scan(spark):
 
 
 QUERIES = [warehouse.fact_flight_delays_frame, flights.delay_distribution, flights.monthly_from_flights,
-           weather.daily_airport_weather, live.aircraft_tracks, live.ground_movements, live.aircraft_near_airports,
+           weather.daily_airport_weather, live.aircraft_tracks, live.aircraft_near_airports,
            warehouse.route_analysis]
 
 

@@ -13,9 +13,9 @@ from tarmac.plans import feeds, live
 from tarmac.plans.warehouse import keyed_rows
 from tarmac.session import new_location
 from tarmac.sources.tables import read_table
-from tarmac.plans.weather import station_airports
+from tarmac.plans.weather import daily_airport_weather, station_airports
 from tarmac.streaming import departures, flight_weather, unified
-from tarmac.streaming.live import lambda_serving_view
+from tarmac.streaming import live as live_jobs
 
 
 def in_files(table, files: int, seed: int):
@@ -74,7 +74,8 @@ def test_unified_log(spark, small):
                .where("codigo_aeropuerto_origen is not null and fecha_vuelo is not null")
                .groupBy(F.col("codigo_aeropuerto_origen").alias("airport_code"), F.col("fecha_vuelo").alias("date"))
                .agg(F.count("*").alias("flights"), F.count_if(F.col("retraso_llegada") > 15).alias("delayed"), F.avg("retraso_llegada").alias("mean_arrival_delay")))
-    expected = flights.join(lambda_serving_view(spark, small).drop("source"), ["airport_code", "date"], "full").fillna(0, ["flights", "delayed"])
+    weather = live.serving_view(daily_airport_weather(spark, small), live.live_daily_weather(live.weather_table(spark, small), read_table(spark, small, "airports")))
+    expected = flights.join(weather.drop("source"), ["airport_code", "date"], "full").fillna(0, ["flights", "delayed"])
     expected = {tuple(r)[:2]: [pytest.approx(v) for v in tuple(r)[2:]] for r in expected.collect()}
 
     def found(df):
@@ -101,3 +102,27 @@ def test_flight_weather_join_follows_both_streams(spark):
     assert joined.count() > 0
     for found, expected in ((tables.rows(), joined), (tables.risks(), risks)):
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_takeoffs_follow_late_positions(spark):
+    small = data("sf0.01")
+    airports = read_table(spark, small, "airports")
+    found = live_jobs.TakeOffs(spark, new_location(spark, "takeoffs"), airports)
+    live_jobs.run_takeoffs(in_files(read_table(spark, small, "aircraft_messages"), 3, 3), found, new_location(spark, "checkpoint"), {"availableNow": True})
+    expected = live.ground_movements_frame(live.aircraft_table(spark, small), airports)
+    assert expected.count() > 0
+    assert found.read().exceptAll(expected).count() == 0 and expected.exceptAll(found.read()).count() == 0
+
+
+def test_metrics_and_windows_in_rounds(spark, small):
+    feeds_read = [in_files(read_table(spark, small, f"{name}_messages"), 3, 4) for name in ("aircraft", "weather")]
+    path = new_location(spark, "metrics")
+    per_message = live_jobs.aircraft_message_metrics(feeds_read[0]).unionByName(live_jobs.weather_message_metrics(feeds_read[1]))
+    live_jobs.run_metrics(per_message, path, new_location(spark, "checkpoint"), {"availableNow": True})
+    expected = {tuple(r)[:2]: [pytest.approx(v) for v in tuple(r)[2:]] for r in live_jobs.stream_metrics(spark, small).collect()}
+    assert {tuple(r)[:2]: list(r)[2:] for r in live_jobs.stored_metrics(spark, path).collect()} == expected
+
+    windows = live_jobs.window_table(spark, new_location(spark, "windows"))
+    live_jobs.run_weather_windows(spark, feeds_read[1], windows, new_location(spark, "checkpoint"))
+    expected = {tuple(r)[:3]: [pytest.approx(v) for v in tuple(r)[3:]] for r in live.weather_window_means_frame(live.weather_table(spark, small)).collect()}
+    assert {tuple(r)[:3]: list(r)[3:] for r in windows.read().collect()} == expected
