@@ -37,6 +37,7 @@ BROADCAST_OFFSETS = 500_000
 _DOUBLE_SPACE = re.compile(r"\s ")
 _CACHE_ENTRIES, _LONGEST_KEPT = 600_000, 100
 _TEXTS_AT_ONCE = 500
+_WORDS_AT_ONCE = 200
 
 
 class _Encoder:
@@ -51,26 +52,41 @@ class _Encoder:
         # The tasks already run side by side.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        pieces = self.tokenizer.get_vocab()
+        # Whether a token begins with a space, which the vocabulary spells as this letter.
+        self.begins = np.zeros(max(pieces.values()) + 1, bool)
+        self.begins[[i for piece, i in pieces.items() if piece.startswith("\u0120")]] = True
         # A word stands for itself after a space; with a space before it, for itself at the start of a text.
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _after_spaces(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it, read off longer texts: a token that begins with a space begins a word."""
+        groups = [words[i:i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
+        for ids in self._encoded([" " + " ".join(group) for group in groups]):
+            starts, raw = (4 * np.flatnonzero(self.begins[ids])).tolist(), ids.tobytes()
+            yield from (raw[start:end] for start, end in zip(starts, [*starts[1:], len(raw)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [[text] if _DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
         for found in words:
             found[0] = " " + found[0]
         known = self.known
-        new = list(set().union(*words).difference(known))
+        new = set().union(*words).difference(known)
         if len(known) + len(new) > _CACHE_ENTRIES:
             known.clear()
-            new = list(set().union(*words))
-        known.update(zip(new, self._ids([w[1:] if w.startswith(" ") else " " + w for w in new])))
+            new = set().union(*words)
+        # Beginnings of texts, and words that would meet the next one's space with white space of their own.
+        alone = [w for w in new if not w or w[0] == " " or w[-1].isspace()]
+        new = list(new.difference(alone))
+        known.update(zip(alone, (ids.tobytes() for ids in self._encoded([w[1:] if w.startswith(" ") else " " + w for w in alone]))))
+        known.update(zip(new, self._after_spaces(new), strict=True))
         ids = [b"".join(map(known.__getitem__, found)) for found in words]
-        for word in [w for w in new if len(w) > _LONGEST_KEPT]:
-            del known[word]
+        for word in [*alone, *new]:
+            if len(word) > _LONGEST_KEPT:
+                del known[word]
         return ids
 
 
