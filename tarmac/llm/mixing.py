@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import WORD, save
 
 KEY_BUCKETS = 4096
+LEAST_WEIGHT = 0.1
 # Largest plan (one row per source) that is broadcast; beyond it the join shuffles.
 BROADCAST_SOURCES = 100_000
 
@@ -30,7 +31,7 @@ def words(text: Column) -> Column:
 def text_weight(text: Column) -> Column:
     """Quality weight from 0.1 to 1: lower, the more of the text is markup and symbols; null and empty texts weigh 1."""
     symbols = F.length(F.regexp_replace(text, r"[^#*$%&|<>{}\\]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 1 - 5 * F.try_divide(symbols, F.length(text))), F.lit(1.0))
+    return F.coalesce(F.greatest(F.lit(LEAST_WEIGHT), 1 - 5 * F.try_divide(symbols, F.length(text))), F.lit(1.0))
 
 
 def cycle_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
@@ -54,7 +55,7 @@ def targets(sizes: DataFrame, most: float) -> DataFrame:
                    .withColumn("_full", F.coalesce(F.sum(most * F.col("size")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
                    .withColumn("_open", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
                    .withColumn("_rate", F.try_divide(F.sum("size").over(everything) - F.col("_full"), F.col("_open"))))
-    rate = F.min(F.when(F.col("_fills") > F.col("_rate"), F.struct("_fills", "source", "_rate"))).over(everything)["_rate"]
+    rate = F.min(F.when(F.col("_fills") > F.col("_rate"), F.struct("_fills", F.col("source").isNull(), "source", "_rate"))).over(everything)["_rate"]
     target = F.when(F.col("weight") > 0, F.least(most * F.col("size"), F.coalesce(rate * F.col("weight"), most * F.col("size")))).otherwise(0.0)
     return ranked.select("source", "size", target.cast("double").alias("target"))
 
@@ -73,8 +74,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: int = 3, seed: int =
     names are replaced; an empty table gives an empty result.
     """
     draw = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    # Sorts as -ln(draw) / weight does, from 0 to 1.
-    key = 1 - F.pow(draw, 1 / text_weight(F.col("text")))
+    # Sorts as -ln(draw) / weight does, from 0 to 1. The least weight spreads evenly, so no bucket gets many keys.
+    key = 1 - F.pow(draw, LEAST_WEIGHT / text_weight(F.col("text")))
     bucket = F.floor(F.col("_key") * KEY_BUCKETS)
     keyed = save(docs.select("source", "doc_id", words(F.col("text")).alias("size"), key.alias("_key"))
                      .withColumn("_bucket", bucket), "mixing-keys")
