@@ -121,7 +121,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     Texts labelled 1 are trusted. The unlabelled sample is drawn from all texts, whatever their label. The class prior
     is the share of 1 among the labels. Texts labelled 0, if any, only help to turn scores into probabilities. Labels that are null or contradict each other are left out. Without trusted
-    texts every score is 0.5.
+    texts, or without any, every score is 0.5.
     """
     known = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
                    .agg(F.min("quality").alias("quality"), F.max("quality").alias("_most")).filter("quality = _most"))
@@ -133,7 +133,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
                  .unionByName(sample_per_class(docs.select("doc_id", "text", F.lit(-1).alias("kind")), "kind", "doc_id", LEARN_TEXTS)
                               .select("kind", "text")))
     found = texts.mapInPandas(_features_of, "kind int, x array<double>").toPandas()
-    x = np.array(found["x"].tolist(), float).reshape(len(found), -1)
+    x = np.array(found["x"].tolist(), float).reshape(len(found), -1) if len(found) else np.empty((0, 1))
     # In an order that follows from the rows alone.
     bad, good, mixed = ((rows := x[found["kind"] == kind])[np.lexsort(rows.T)] if (found["kind"] == kind).any() else x[:0]
                         for kind in (0, 1, -1))
