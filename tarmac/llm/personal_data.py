@@ -34,12 +34,12 @@ _CARD = re.compile(r"(?<![0-9])[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
-_SPELLED = re.compile(r"\b[\w.+-]{1,64}(?: at [\w-]{1,64}(?: dot [A-Za-z]{2,24}){1,4}|\s?(?:@|\(at\)|\[at\])\s?"
-                      r"[\w-]{1,64}(?:\s?(?:\.|\(dot\)|\[dot\])[A-Za-z]{2,24}){1,4})\b")
+# No mail name has over 64 characters, and no part of a domain over 63.
+_SPELLED = re.compile(r"\b[\w.+-]{1,64}(?: at [\w-]{1,63}(?: dot [A-Za-z]{2,63})+|\s?(?:@|\(at\)|\[at\])\s?"
+                      r"[\w-]{1,63}(?:\s?(?:\.|\(dot\)|\[dot\])[A-Za-z]{2,63})+)\b")
 # Digits that touch a letter belong to a code word, not to a number.
 _GROUP = re.compile(r"(?:(?<![A-Za-z0-9_])\+)?\(?(?<![A-Za-z0-9_])[0-9]++\)?(?![A-Za-z_])")
 _GAP = re.compile(r"[\x20./-]{0,3}")
-_MOST_GROUPS = 8
 # What stands between a number and the next, the closest join last.
 _JOINS = " /.-"
 _DATE = re.compile(r"(?<![0-9])(?:(?:1[5-9]|20)[0-9]{2}([./-])(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
@@ -116,7 +116,7 @@ def _numbers(text: str) -> Iterator[tuple[int, int, int]]:
     groups = [(m.start(), m.end(), m[0].strip("+()")) for m in _GROUP.finditer(text)]
     for i, (start, _, digits) in enumerate(groups):
         plus = text[start] == "+"
-        for j in range(i, min(i + _MOST_GROUPS, len(groups))):
+        for j in range(i, len(groups)):
             if j > i:
                 if text[groups[j][0]] == "+" or not _GAP.fullmatch(text, groups[j - 1][1], groups[j][0]):
                     break

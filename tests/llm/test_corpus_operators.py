@@ -106,6 +106,24 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix_sources(empty, mixing.cycle_weights(empty)).count() == 0
 
 
+def test_mix_targets_with_a_tie_of_the_nameless_source(spark):
+    sizes = [20000, 50, 1, 1, 50, 1000, 50, 1000, 1000]
+    rows = [(name, size, (5.0, 2.0, 1.0)[i % 3]) for i, (name, size) in enumerate(zip([*"abcdefgh", None], sizes))]
+    found = mixing.targets(spark.createDataFrame(rows, "source string, size long, weight double"), 3)
+    assert found.agg(F.sum("target")).first()[0] == pytest.approx(sum(sizes))
+
+
+def test_tokens_of_odd_spaces_and_markers(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a<|endoftext|>b", "x <|endoftext|> y", " lead", "trail ", "line\n", "a \nb\n c", "tab\t end\n", "\u0120 a\u0120b", "  two  ", " ", "\u00a0x \u00a0", "x\u2003 y", "é\u3000"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: np.frombuffer(r["tokens"], "<u4").tolist() for r in packing.token_pieces(docs, path).collect()}
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
@@ -202,6 +220,17 @@ def test_languages_on_held_out_texts(spark, docs):
     assert docs.select(languages.language(F.col("text"), model).alias("l")).filter("l.score not between 0 and 1").isEmpty()
 
 
+def test_quality_of_no_texts(empty):
+    labels = empty.sparkSession.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert empty.select(quality.quality(F.col("text"), quality.learn(empty, labels))).count() == 0
+
+
+def test_numbers_in_many_groups():
+    # A made-up card number, written digit by digit.
+    text = "card " + " ".join("4111111111111111")
+    assert (5, 2, len(text)) in set(personal_data._numbers(text))
+
+
 def test_quality_on_held_out_texts(spark):
     junk = [" ".join(w + "###" for w in words(80, i).split()) for i in range(300)]
     rows = [(i, words(80, i) if i % 4 else junk[i % 300]) for i in range(600)]
