@@ -62,7 +62,7 @@ def delay_pipeline() -> Pipeline:
     ])
 
 
-def _with_doubles(df: DataFrame) -> DataFrame:
+def with_doubles(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.col(c).cast("double").alias(f"{c}_d") for c in NUMERIC_FEATURES])
 
 
@@ -72,7 +72,7 @@ def train_and_score(spark: SparkSession, rows: DataFrame, model_path: str) -> tu
     Returns the scored test rows (id, label, probability) and the test area
     under the ROC curve (None when the test set holds a single class).
     """
-    rows = _with_doubles(rows)
+    rows = with_doubles(rows)
     model = delay_pipeline().fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path)
     scored = model.transform(rows.where(F.col("split") == "test")).select(

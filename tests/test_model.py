@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from conftest import data
-from tarmac.plans import model
+from tarmac.operators.keyed import KeyedTable
+from tarmac.plans import live, model
 from tarmac.session import new_location
+from tarmac.sources.tables import read_table
+from tarmac.streaming.forecast import delay_risk, run_forecast
+from tarmac.streaming.unified import live_weather_sums
 
 
 def test_held_out_auc(spark):
@@ -21,3 +27,21 @@ def test_held_out_auc(spark):
         "label", F.coalesce("r", F.lit(0.0)).alias("probability"))
     base_auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(base)
     assert auc >= 0.60 and auc >= base_auc + 0.05
+
+
+def test_live_weather_is_scored_as_the_history_is(spark, small):
+    model.train_and_score(spark, model.weather_delay_training_sets(spark, data("sf0.01")), path := new_location(spark, "model"))
+    trained, airports = PipelineModel.load(path), read_table(spark, small, "airports")
+    forecast = KeyedTable(spark, new_location(spark, "forecast"), ["airport_code", "date"], ["batch"])
+    sums = live_weather_sums(spark, new_location(spark, "sums"), airports)
+    messages = read_table(spark, small, "weather_messages")
+    messages.orderBy(F.rand(1)).repartition(2).write.parquet(source := new_location(spark, "source"))
+    stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    run_forecast(stream, trained, sums, forecast, new_location(spark, "checkpoint"), {"availableNow": True})
+    expected = delay_risk(trained, live.live_daily_weather(live.weather_table(spark, small), airports))
+    assert expected.count() > 0
+
+    def found(df):
+        return {(r["airport_code"], r["date"]): r["delay_probability"] for r in df.collect()}
+
+    assert found(forecast.read()) == pytest.approx(found(expected))
