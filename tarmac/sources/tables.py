@@ -22,3 +22,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` below ``root`` as a stream, from its start."""
     return spark.readStream.schema(read_table(spark, root, name).schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows for inspection; with ``order_by``, the first ``n`` in that order."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data
 from tarmac.plans import feeds, flights, kpis, live, warehouse, weather
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import preview, read_table
 
 TYPERS = [(feeds.FLIGHTS, "flight_records"), (feeds.MONTHLY, "monthly_delay_stats"),
           (feeds.SAMPLES, "flight_samples"), (feeds.STATIONS, "station_readings"),
@@ -42,3 +42,8 @@ def test_no_python_udf_in_batch_plans(spark, query):
     df = query(warehouse.monthly_table(spark, root)) if query is warehouse.fact_flight_delays_frame \
         else query(spark, root)
     assert "EvalPython" not in plan_text(df)
+
+
+def test_preview(spark):
+    assert [r["id"] for r in preview(spark.range(100), 3, ["id"]).collect()] == [0, 1, 2]
+    assert preview(spark.range(100), 5).count() == 5
