@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import path_exists
@@ -41,6 +41,27 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
                       *[F.col("_w._v").getField(c).alias(c) for c in values]).select(*df.columns)
 
 
+def within_keys(keys: DataFrame, names: list[str]) -> Column:
+    """A condition that holds for every row whose ``names`` equal those of a row of ``keys``, and for few others.
+
+    It gives the lowest and highest value of each column. Parquet files keep these for every block of rows, so a scan
+    under the condition passes over files from other days or of other keys without reading their rows. Timestamps count
+    only in files written with ``spark.sql.parquet.outputTimestampType`` set to ``TIMESTAMP_MICROS``.
+    """
+    kinds = dict(keys.dtypes)
+    # Microseconds do not depend on a time zone on their way through Python.
+    plain = {k: F.unix_micros(k) if kinds[k] == "timestamp" else F.col(k) for k in names if kinds[k] != "timestamp_ntz"}
+    if not plain:
+        return F.lit(True)
+    ends = keys.agg(*[F.struct(F.min(v), F.max(v), F.count_if(v.isNull())) for v in plain.values()]).first()
+    condition = F.lit(True)
+    for k, (low, high, nulls) in zip(plain, ends):
+        bounds = [F.timestamp_micros(F.lit(v).cast("long")) if kinds[k] == "timestamp" else F.lit(v).cast(kinds[k]) for v in (low, high)]
+        inside = F.col(k).between(*bounds)
+        condition &= inside | F.col(k).isNull() if nulls else inside
+    return condition
+
+
 def newest_first(df: DataFrame, entity: list[str], ts: str, n: int | None = None,
                  rank_col: str = "rank") -> DataFrame:
     """Each entity's rows ranked newest first (rank 1), keeping the ``n`` newest.
@@ -92,7 +113,9 @@ class KeyedTable:
         used. Repeating a load id replaces that load's rows.
 
         With ``only_winners`` the load is compared with the stored keys first,
-        so rows that would change nothing are not written. Streams turn it off:
+        so rows that would change nothing are not written. Only stored rows
+        between the load's lowest and highest keys are read; for this, the
+        keys of ``df`` are computed once more. Streams turn it off:
         each micro-batch then writes its own latest rows without scanning the
         table, and reads resolve the winners.
 
@@ -106,7 +129,8 @@ class KeyedTable:
         stored = self.stored(exclude_load=load_id) if only_winners else None
         held = F.lit(False)
         if stored is not None:
-            best = latest_by_key(stored.select(*self.keys, *self.order), self.keys, self.order)
+            near = stored.where(within_keys(df, self.keys)).select(*self.keys, *self.order)
+            best = latest_by_key(near, self.keys, self.order)
             best = best.select(*[F.col(k).alias(f"_s_{k}") for k in self.keys],
                                F.struct(*[F.col(o) for o in self.order]).alias("_s_order"))
             cond = None

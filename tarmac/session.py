@@ -28,7 +28,8 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
     Whole-stage code generation is skipped for a stage whose generated method
     would exceed 8000 bytecodes, the size above which the JVM never compiles
     a method to native code; the wide typing projections would otherwise run
-    interpreted.
+    interpreted. Timestamps are stored as plain numbers, with the bounds
+    that let a scan pass over files of other times.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +40,7 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.codegen.hugeMethodLimit", "8000")
+               .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
                .config("spark.ui.enabled", "false"))
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.keyed import KeyedTable, latest_by_key, newest_first
+from tarmac.operators.keyed import KeyedTable, latest_by_key, newest_first, within_keys
 from tarmac.session import new_location
 
 
@@ -73,6 +73,47 @@ def test_compaction_equals_reading(spark):
     assert rows(again.read()) == rows(table.read())
 
 
+def scanned_rows(df):
+    """Rows that the Parquet scans of ``df`` hand on when it runs."""
+    df.collect()
+    plan, found = [df._jdf.queryExecution().executedPlan()], 0
+    while plan:
+        node = plan.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            found += node.metrics().apply("numOutputRows").value()
+        plan += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_loads_of_other_days_are_not_read(spark):
+    table = KeyedTable(spark, new_location(spark, "t"), ["day", "at", "k"], ["seq"])
+    for day in range(1, 5):
+        rows_ = spark.range(1000).selectExpr(f"date'2024-01-0{day}' as day", f"timestamp'2024-01-0{day} 01:00:00' + make_interval(0, 0, 0, 0, 0, 0, id) as at",
+                                             "cast(id as string) as k", "1 as seq")
+        table.upsert(rows_, str(day))
+    came = rows_.where("k = '7'")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert scanned_rows(table.stored().select("k")) == 4000
+        for names in (["day"], ["at"], table.keys):
+            assert scanned_rows(table.stored().where(within_keys(came, names)).select("k")) == 1000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_upsert_finds_null_and_odd_keys(spark):
+    schema = "k string, x float, at timestamp, v int, seq int"
+    keys = [("a", 0.1, None), (None, float("nan"), None), ("b", None, None), (None, None, None), ("", -0.0, None)]
+    table = KeyedTable(spark, new_location(spark, "t"), ["k", "x", "at"], ["seq"])
+    table.upsert(spark.createDataFrame([(*k, 1, 1) for k in keys], schema), "1")
+    for key in keys:
+        table.upsert(spark.createDataFrame([(*key, 2, 1)], schema).withColumn("seq", F.lit(1)).withColumn("v", F.lit(1)))
+    assert table.stored().count() == len(keys)
+    table.upsert(spark.createDataFrame([(*k, 2, 2) for k in keys], schema), "2")
+    table.upsert(spark.createDataFrame([], schema), "3")
+    assert [r["v"] for r in table.read().collect()] == [2] * len(keys)
+
+
 def test_newest_first(spark):
     df = spark.createDataFrame([("s", i) for i in range(30)] + [("t", 1)], "s string, t int")
     got = newest_first(df, ["s"], "t", 24).where("s = 's'").orderBy("rank").collect()
