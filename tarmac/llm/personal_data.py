@@ -52,7 +52,7 @@ _NAMED = re.compile(r"(?i)(?:phone|phone number|tel|tel[eé]fono|t[eé]l[eé]pho
 # How numbers are written; # is any digit. Those in the second lists are of other kinds, or parts of longer numbers.
 _PHONE_FORMS = ("(###) ###-####", "(###)###-####", "###-###-####", "### ### ####", "###.###.####", "1-###-###-####", "1 (###) ###-####",
                 "0##/#######", "0###/######", "0##/########", "0## #######", "0#### ######", "0## ########", "0### ### ####", "0##-#######",
-                "(0##) #######", "0# ## ## ## ##", "0#-##-##-##-##", "0## ### ## ##", "6## ## ## ##", "00## ## #######", "00# ### ### ####", "+# (###) ###-####",
+                "(0##) #######", "0# ## ## ## ##", "0#-##-##-##-##", "0## ### ## ##", "6## ## ## ##", "00## ## #######", "00# ### ### ####", "00## ## ### ## ##", "00## ### ### ###", "00## # ## ## ## ##", "+# (###) ###-####",
                 "+## ## #######", "+###########")
 _NAMED_FORMS = ("##########", "0##########", "###-####", "### ####", "#### ####", "## ## ## ##", "### ### ###", "### ## ## ##", "########")
 _OTHER_FORMS = ("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "2#.###.###", "1 ### ###", "### ### ###", "##.#######", "###.####",

@@ -201,6 +201,7 @@ def test_personal_data_beside_numbers_and_without_country_code(docs):
              "4111111111111111 4111111111111111": ["4111111111111111"] * 2, "room 2 212-555-0147": ["212-555-0147"],
              "212-555-0147 212-555-0148": ["212-555-0147", "212-555-0148"], "tel. 2125550147": ["2125550147"],
              "+1 (269) 555-3296 4111111111111111": ["+1 (269) 555-3296", "4111111111111111"], "lee at mail dot com": ["lee at mail dot com"],
+             "ring 0041 79 123 45 67 today": ["0041 79 123 45 67"], "0033 6 12 34 56 78": ["0033 6 12 34 56 78"],
              "on 2024-01-15 10:30": [], "from 1914-1918": [], "id 2125550147": [], "10.0.0.256": [], "4111 1111 1111 1112": [], "12 345 678 in all": [],
              "1 2 3 4 5 6 7 8 9 10 11": []}
     found = docs.sparkSession.createDataFrame([(t,) for t in texts], "text string")
