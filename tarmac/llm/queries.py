@@ -83,7 +83,7 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and positions of the personal data in each document."""
+    """Personal data in each document: how many strict matches of each kind, and the positions of all spans."""
     docs = documents(spark, root)
     found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), personal_data.learn(docs)).alias("_found"))
     every = F.array_sort(F.concat("_found.strict", "_found.added"))
@@ -92,7 +92,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = {f"n_{name}": F.size(F.filter(every, lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
+    counts = {f"n_{name}": F.size(F.filter("_found.strict", lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
                         F.sha2(listed(F.col("_found.strict")), 256).alias("base_sha256"), listed(every).alias("spans"))
 

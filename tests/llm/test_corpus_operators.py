@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_duplicates, languages, licences, likelihood, mixing, near_duplicates, packing, personal_data, quality, repetition
+from tarmac.llm import exact_duplicates, languages, licences, likelihood, mixing, near_duplicates, packing, personal_data, quality, queries, repetition
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, size string"
 
@@ -209,6 +209,15 @@ def test_personal_data_beside_numbers_and_without_country_code(docs):
     assert {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["s"]["added"]] for r in rows} == texts
 
 
+def test_personal_data_counts_strict_matches(spark, tmp_path):
+    # Made-up addresses and numbers.
+    texts = ["+1 (555) 010-9999 or 212-555-0147, ann@mail.example.com or lee at mail dot com", "call 212-555-0147 now", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in queries.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in map(rows.get, range(3))] == [(1, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert [rows[i]["spans"].count("phone") for i in range(3)] == [2, 1, 0]
+
+
 def test_languages_on_held_out_texts(spark, docs):
     kinds = {"aa": "ba ce di fo gu", "bb": "str ink olt erd ump", "cc": "é à ou ai ê"}
     rows = [(i, words(40, i, kinds[lang]), lang) for i in range(240) for lang in [list(kinds)[i % 3]]]
