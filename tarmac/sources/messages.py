@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schemas import MESSAGE_SCHEMA
+from tarmac.sources.tables import stream_table
+
+
+def stored_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The messages of table ``name`` below ``root``, a file or a folder of files, as a stream with a declared schema."""
+    return stream_table(spark, root, name, MESSAGE_SCHEMA)
 
 
 def message_stream_from_files(spark: SparkSession, folder: str, pattern: str = "*.parquet",

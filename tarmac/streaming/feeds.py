@@ -16,7 +16,7 @@ from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
 from tarmac.session import new_location
-from tarmac.sources.messages import message_stream_from_files
+from tarmac.sources.messages import message_stream_from_files, stored_messages
 from tarmac.streaming.upserts import BatchWriter, drain, keyed_writer, start_upsert_stream
 
 # Triggers of the long-running streams.
@@ -69,7 +69,7 @@ def aircraft_stream(spark: SparkSession, root: str, trigger: dict | None = None)
     By default the stored messages below ``root`` are consumed and the stream
     stops; pass ``AIRCRAFT_TRIGGER`` to keep it running every 15 seconds.
     """
-    messages = message_stream_from_files(spark, root, pattern="aircraft_messages.parquet")
+    messages = stored_messages(spark, root, "aircraft_messages")
     return feed_stream(messages, feeds.AIRCRAFT, trigger or BACKLOG_TRIGGER)
 
 
@@ -79,7 +79,7 @@ def weather_stream(spark: SparkSession, root: str, trigger: dict | None = None)
     By default the stored messages are consumed and the stream stops; pass
     ``WEATHER_TRIGGER`` to keep it running every 30 seconds.
     """
-    messages = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
+    messages = stored_messages(spark, root, "weather_messages")
     return feed_stream(messages, feeds.WEATHER, trigger or BACKLOG_TRIGGER)
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import data
-from tarmac.streaming import departures
+from tarmac.session import new_location
+from tarmac.sources.messages import stored_messages
+from tarmac.streaming import departures, feeds
+from tarmac.streaming.upserts import drain
 
 TABLES = ["airports", "aircraft_messages", "weather_messages", "flight_samples", "station_readings", "weather_stations", "monthly_delay_stats"]
 
@@ -20,6 +23,15 @@ def folders(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     departures.live_departure_delays,
+    feeds.aircraft_stream,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
+
+
+def test_stream_reads_every_file(spark, folders):
+    table = new_location(spark, "messages")
+    query = (stored_messages(spark, folders, "weather_messages").writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{table}_checkpoint").start(table, format="parquet"))
+    drain(query)
+    assert spark.read.parquet(table).count() == spark.read.parquet(f"{folders}/weather_messages.parquet").count() > 0
