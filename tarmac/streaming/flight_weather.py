@@ -15,7 +15,7 @@ from tarmac import schemas as S
 from tarmac.operators.keyed import KeyedTable, latest_by_key
 from tarmac.plans import feeds, live
 from tarmac.session import new_location
-from tarmac.sources.messages import message_stream_from_files
+from tarmac.sources.messages import stored_messages
 from tarmac.sources.tables import read_table
 from tarmac.streaming.unified import unified_log
 from tarmac.streaming.upserts import drain
@@ -103,7 +103,7 @@ def run_flight_weather(aircraft: DataFrame, weather: DataFrame, tables: FlightWe
 def _run_stored(spark: SparkSession, root: str) -> FlightWeather:
     path = new_location(spark, "flight_weather")
     tables = FlightWeather(spark, path, read_table(spark, root, "airports"))
-    feeds_read = (message_stream_from_files(spark, root, pattern=f"{name}_messages.parquet") for name in ("aircraft", "weather"))
+    feeds_read = (stored_messages(spark, root, f"{name}_messages") for name in ("aircraft", "weather"))
     run_flight_weather(*feeds_read, tables, f"{path}/checkpoint", {"availableNow": True})
     return tables
 

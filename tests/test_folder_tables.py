@@ -7,7 +7,7 @@ import pytest
 from conftest import data
 from tarmac.session import new_location
 from tarmac.sources.messages import stored_messages
-from tarmac.streaming import departures, feeds
+from tarmac.streaming import departures, feeds, flight_weather
 from tarmac.streaming.upserts import drain
 
 TABLES = ["airports", "aircraft_messages", "weather_messages", "flight_samples", "station_readings", "weather_stations", "monthly_delay_stats"]
@@ -24,6 +24,7 @@ def folders(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     departures.live_departure_delays,
     feeds.aircraft_stream,
+    flight_weather.live_airport_risk,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
