@@ -16,7 +16,7 @@ from tarmac.operators.keyed import KeyedTable, latest_by_key
 from tarmac.plans import feeds, live
 from tarmac.plans.weather import daily_airport_weather
 from tarmac.session import new_location
-from tarmac.sources.messages import message_stream_from_files
+from tarmac.sources.messages import message_stream_from_files, stored_messages
 from tarmac.sources.tables import read_table
 from tarmac.streaming.feeds import BACKLOG_TRIGGER
 from tarmac.streaming.unified import live_days, live_weather_sums
@@ -188,7 +188,7 @@ def ground_movements(spark: SparkSession, root: str) -> DataFrame:
     """Take-offs in the live aircraft feed, as a stream, with the nearest airport of the last position on the ground."""
     path = new_location(spark, "takeoffs")
     found = TakeOffs(spark, path, read_table(spark, root, "airports"))
-    run_takeoffs(message_stream_from_files(spark, root, pattern="aircraft_messages.parquet"), found, f"{path}/checkpoint", BACKLOG_TRIGGER)
+    run_takeoffs(stored_messages(spark, root, "aircraft_messages"), found, f"{path}/checkpoint", BACKLOG_TRIGGER)
     return found.read()
 
 
