@@ -15,7 +15,7 @@ from tarmac.operators.keyed import KeyedTable, latest_by_key
 from tarmac.plans import feeds
 from tarmac.plans.model import NUMERIC_FEATURES, train_and_score, weather_delay_training_sets, with_doubles
 from tarmac.session import new_location
-from tarmac.sources.messages import message_stream_from_files
+from tarmac.sources.messages import stored_messages
 from tarmac.sources.tables import read_table
 from tarmac.streaming.revisions import RevisedSums
 from tarmac.streaming.unified import DAY, live_days, live_weather_sums
@@ -52,6 +52,6 @@ def live_delay_forecast(spark: SparkSession, root: str) -> DataFrame:
     path = new_location(spark, "delay_forecast")
     train_and_score(spark, weather_delay_training_sets(spark, root), f"{path}/model")
     forecast = KeyedTable(spark, f"{path}/forecast", DAY, ["batch"])
-    run_forecast(message_stream_from_files(spark, root, pattern="weather_messages.parquet"), PipelineModel.load(f"{path}/model"),
+    run_forecast(stored_messages(spark, root, "weather_messages"), PipelineModel.load(f"{path}/model"),
                  live_weather_sums(spark, path, read_table(spark, root, "airports")), forecast, f"{path}/checkpoint", {"availableNow": True})
     return latest_by_key(forecast.read(), ["airport_code"], ["date"])

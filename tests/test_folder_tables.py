@@ -7,7 +7,7 @@ import pytest
 from conftest import data
 from tarmac.session import new_location
 from tarmac.sources.messages import stored_messages
-from tarmac.streaming import departures, feeds, flight_weather, live
+from tarmac.streaming import departures, feeds, flight_weather, forecast, live
 from tarmac.streaming.upserts import drain
 
 TABLES = ["airports", "aircraft_messages", "weather_messages", "flight_samples", "station_readings", "weather_stations", "monthly_delay_stats"]
@@ -26,6 +26,7 @@ def folders(spark, tmp_path_factory):
     feeds.aircraft_stream,
     flight_weather.live_airport_risk,
     live.ground_movements,
+    forecast.live_delay_forecast,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
