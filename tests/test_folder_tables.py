@@ -27,6 +27,7 @@ def folders(spark, tmp_path_factory):
     flight_weather.live_airport_risk,
     live.ground_movements,
     forecast.live_delay_forecast,
+    flight_weather.live_flight_weather_join,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
