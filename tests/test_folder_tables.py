@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data
+from tarmac.plans import publish
 from tarmac.session import new_location
 from tarmac.sources.messages import stored_messages
 from tarmac.streaming import departures, feeds, flight_weather, forecast, live
@@ -28,6 +29,7 @@ def folders(spark, tmp_path_factory):
     live.ground_movements,
     forecast.live_delay_forecast,
     flight_weather.live_flight_weather_join,
+    publish.publish_kpis,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
