@@ -15,7 +15,7 @@ from tarmac.operators.keyed import KeyedTable
 from tarmac.plans import feeds
 from tarmac.plans.feeds import FeedSpec
 from tarmac.session import new_location
-from tarmac.sources.messages import message_stream_from_files
+from tarmac.sources.messages import stored_messages
 from tarmac.streaming.feeds import keyed_stream_table
 from tarmac.streaming.upserts import drain
 
@@ -65,7 +65,7 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every aircraft state and message of both live feeds that can't be stored, with the reason."""
     path = new_location(spark, "rejects")
     for spec in (feeds.AIRCRAFT, feeds.WEATHER):
-        messages = message_stream_from_files(spark, root, pattern=f"{spec.name}_messages.parquet")
+        messages = stored_messages(spark, root, f"{spec.name}_messages")
         run_with_quarantine(messages, spec, keyed_stream_table(spark, spec, f"{path}/{spec.name}"), f"{path}/quarantine",
                             f"{path}/checkpoint-{spec.name}", {"availableNow": True})
     return spark.read.parquet(f"{path}/quarantine").select(*KEY, "reason")

@@ -8,7 +8,7 @@ from conftest import data
 from tarmac.plans import publish
 from tarmac.session import new_location
 from tarmac.sources.messages import stored_messages
-from tarmac.streaming import departures, feeds, flight_weather, forecast, live
+from tarmac.streaming import departures, feeds, flight_weather, forecast, live, rejects
 from tarmac.streaming.upserts import drain
 
 TABLES = ["airports", "aircraft_messages", "weather_messages", "flight_samples", "station_readings", "weather_stations", "monthly_delay_stats"]
@@ -30,6 +30,7 @@ def folders(spark, tmp_path_factory):
     forecast.live_delay_forecast,
     flight_weather.live_flight_weather_join,
     publish.publish_kpis,
+    rejects.rejected_messages,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
