@@ -88,8 +88,8 @@ def run_metrics(per_message: DataFrame, path: str, checkpoint: str, trigger: dic
 
 def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per minute and topic: messages, decoded rows, rejected rows and mean value, over both feeds."""
-    a = message_stream_from_files(spark, root, pattern="aircraft_messages.parquet")
-    w = message_stream_from_files(spark, root, pattern="weather_messages.parquet")
+    a = stored_messages(spark, root, "aircraft_messages")
+    w = stored_messages(spark, root, "weather_messages")
     path = new_location(spark, "stream_metrics")
     run_metrics(aircraft_message_metrics(a).unionByName(weather_message_metrics(w)), path, f"{path}_checkpoint", BACKLOG_TRIGGER)
     return stored_metrics(spark, path)

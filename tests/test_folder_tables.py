@@ -31,6 +31,7 @@ def folders(spark, tmp_path_factory):
     flight_weather.live_flight_weather_join,
     publish.publish_kpis,
     rejects.rejected_messages,
+    live.stream_metrics,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
