@@ -32,6 +32,7 @@ def folders(spark, tmp_path_factory):
     publish.publish_kpis,
     rejects.rejected_messages,
     live.stream_metrics,
+    live.weather_window_means,
 ], ids=lambda job: job.__name__)
 def test_job_finds_rows_in_folders(spark, folders, job):
     assert not job(spark, folders).isEmpty()
