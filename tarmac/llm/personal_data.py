@@ -263,7 +263,8 @@ def learn(docs: DataFrame) -> SpanModel:
             for text in batch["text"]:
                 good, bad = strict_spans(text)
                 out += [(True, _features(text, *c)) for c in good] + [(False, _features(text, *c)) for c in bad if c[1] == 1]
-            yield pd.DataFrame({"good": [g for g, _ in out], "x": [list(map(float, x)) for _, x in out]})
+            # Typed, since a batch may decide nothing.
+            yield pd.DataFrame({"good": pd.Series([g for g, _ in out], dtype=bool), "x": pd.Series([list(map(float, x)) for _, x in out], dtype=object)})
 
     texts = docs.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "text", F.lit(0).alias("_all"))
     found = sample_per_class(texts, "_all", "doc_id", LEARN_TEXTS).select("text").mapInPandas(decided, "good boolean, x array<double>").toPandas()

@@ -92,8 +92,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = {f"n_{name}": F.size(F.filter("_found.strict", lambda s, k=k: s["kind"] == k)).cast("long") for k, name in enumerate(personal_data.KINDS)}
-    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()),
+    def count(kind: int) -> Column:
+        return F.size(F.filter("_found.strict", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)),
                         F.sha2(listed(F.col("_found.strict")), 256).alias("base_sha256"), listed(every).alias("spans"))
 
 
