@@ -7,11 +7,14 @@ split by date into train and test sets. The classifier is an MLlib pipeline
 gradient-boosted trees) trained on the train set only and scored on every
 test flight; the fitted model and its test area under the ROC curve are
 saved in the shared folder.
+
+Flights of one airport and day have the same weather, so the trees learn from
+one weighted row for all flights alike, dealt to tasks of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -27,6 +30,8 @@ SPLIT_DATE = "2023-07-01"
 NUMERIC_FEATURES = ["temperature_c", "wind_speed_kt", "visibility_km", "precip_mm", "storm_flag", "month"]
 TRAINING_COLUMNS = ["id_vuelo", "split", "label", "fecha_vuelo", "codigo_aeropuerto_origen", "month",
                     "temperature_c", "wind_speed_kt", "visibility_km", "precip_mm", "storm_flag"]
+# Rows that one task of the tree learning keeps: each has a value for every origin airport, so they are wide.
+TASK_ROWS = 20_000
 
 
 def training_rows(enriched: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def weather_delay_training_sets(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*TRAINING_COLUMNS)
 
 
-def delay_pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
     doubles = [f"{c}_d" for c in NUMERIC_FEATURES]
     return Pipeline(stages=[
         Imputer(inputCols=doubles, outputCols=[f"{c}_i" for c in doubles], strategy="mean"),
@@ -58,7 +63,6 @@ def delay_pipeline() -> Pipeline:
         OneHotEncoder(inputCol="_origin_idx", outputCol="_origin_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=[f"{c}_i" for c in doubles] + ["_origin_vec"], outputCol="features",
                         handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, seed=7),
     ])
 
 
@@ -66,6 +70,28 @@ def with_doubles(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.col(c).cast("double").alias(f"{c}_d") for c in NUMERIC_FEATURES])
 
 
+def counted_flights(flights: DataFrame) -> DataFrame:
+    """One row for all flights with the same features and label, and their number as ``flights``."""
+    return flights.groupBy(*[f"{c}_d" for c in NUMERIC_FEATURES], "codigo_aeropuerto_origen", "label").agg(
+        F.count("*").cast("double").alias("flights"))
+
+
+def in_tasks(rows: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """``rows`` dealt evenly to so many tasks that each has about ``most`` rows at most."""
+    return rows.repartition(max(1, -(-rows.count() // most)))
+
+
+def fit_delay_model(flights: DataFrame) -> PipelineModel:
+    """Fit the features and the trees on ``flights``."""
+    features = feature_pipeline().fit(flights)
+    counted = counted_flights(flights).persist()
+    try:
+        trees = GBTClassifier(labelCol="label", featuresCol="features", weightCol="flights", maxIter=20, maxDepth=4, seed=7)
+        return PipelineModel([*features.stages, trees.fit(features.transform(in_tasks(counted)))])
+    finally:
+        counted.unpersist()
+
+
 def train_and_score(spark: SparkSession, rows: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:
     """Fit on the train rows, save the model, and score the test rows.
 
@@ -73,7 +99,7 @@ def train_and_score(spark: SparkSession, rows: DataFrame, model_path: str) -> tu
     under the ROC curve (None when the test set holds a single class).
     """
     rows = with_doubles(rows)
-    model = delay_pipeline().fit(rows.where(F.col("split") == "train"))
+    model = fit_delay_model(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path)
     scored = model.transform(rows.where(F.col("split") == "test")).select(
         "id_vuelo", "label", F.get(vector_to_array("probability"), 1).alias("probability"))

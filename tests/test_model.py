@@ -29,6 +29,16 @@ def test_held_out_auc(spark):
     assert auc >= 0.60 and auc >= base_auc + 0.05
 
 
+def test_flights_alike_are_learned_as_one_row_in_bounded_tasks(spark):
+    days = [(float(t), origin, label) for t in range(30) for origin in ("AAA", None) for label in (0, 1)]
+    flights = spark.createDataFrame(days * 5, "temperature_c double, codigo_aeropuerto_origen string, label int").withColumns(
+        {c: F.lit(None).cast("double") for c in model.NUMERIC_FEATURES[1:]})
+    counted = model.counted_flights(model.with_doubles(flights))
+    assert [r["flights"] for r in counted.collect()] == [5.0] * len(days)
+    sizes = [r["count"] for r in model.in_tasks(counted, 25).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(days) and max(sizes) <= 30
+
+
 def test_live_weather_is_scored_as_the_history_is(spark, small):
     model.train_and_score(spark, model.weather_delay_training_sets(spark, data("sf0.01")), path := new_location(spark, "model"))
     trained, airports = PipelineModel.load(path), read_table(spark, small, "airports")
