@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -96,14 +96,8 @@ def _encoder(vocabulary: str) -> _Encoder:
     return _Encoder(vocabulary)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Cut the tokens of each document into pieces of at most ``SEQUENCE``.
-
-    ``docs`` has ``doc_id`` and ``text`` (null counts as empty); ``tokenizer`` is the path of a tokenizer file, read
-    here and sent to the tasks. Each document's ids end with ``END_ID``, so an empty one has one token. Returns
-    ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``tokens``: the ids as
-    little-endian unsigned 32-bit integers. Repeated rows give repeated pieces.
-    """
+def _cutter(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The function that cuts a task's texts into pieces of token ids."""
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,9 +115,22 @@ def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
                 out = pd.DataFrame(pieces, columns=["doc_id", "start", "length", "doc_tokens", "tokens"])
                 yield out.astype({"doc_id": batch["doc_id"].dtype}) if len(out) else out
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, f"doc_id {kind}, start long, length long, doc_tokens long, tokens binary")
+    return cut
+
+
+def _pieces_schema(docs: DataFrame) -> str:
+    return f"doc_id {dict(docs.dtypes)['doc_id']}, start long, length long, doc_tokens long, tokens binary"
+
+
+def token_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Cut the tokens of each document into pieces of at most ``SEQUENCE``.
+
+    ``docs`` has ``doc_id`` and ``text`` (null counts as empty); ``tokenizer`` is the path of a tokenizer file, read
+    here and sent to the tasks. Each document's ids end with ``END_ID``, so an empty one has one token. Returns
+    ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``tokens``: the ids as
+    little-endian unsigned 32-bit integers. Repeated rows give repeated pieces.
+    """
+    return docs.select("doc_id", "text").mapInPandas(_cutter(tokenizer), _pieces_schema(docs))
 
 
 def _dearest(prices: np.ndarray, widths: np.ndarray, room: int) -> np.ndarray:
@@ -198,6 +205,16 @@ def cut_patterns(counts: np.ndarray, most_steps: int = 20_000) -> list[tuple[np.
     return found + [(pattern, 1) for _, pattern in bins]
 
 
+def _ranks(classes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Number the rows of each class. ``seen`` has each class's next number and moves on."""
+    order = np.argsort(classes, kind="stable")
+    sizes = np.bincount(classes, minlength=len(seen))
+    ranks = np.empty(len(classes), np.int64)
+    ranks[order] = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(seen, sizes)
+    seen += sizes
+    return ranks
+
+
 def pack(pieces: DataFrame) -> DataFrame:
     """Place pieces into sequences of at most ``SEQUENCE`` tokens: adds ``sequence_id`` and ``offset``.
 
@@ -205,26 +222,42 @@ def pack(pieces: DataFrame) -> DataFrame:
     the two new names are replaced. Pieces of one sequence follow one another from offset 0 without gaps. An empty
     table gives an empty result.
     """
-    room = SEQUENCE // GRID
     pieces = pieces.drop("sequence_id", "offset")
     kind = F.ceil(F.col("length") / GRID).cast("int")
     schema = pieces.withColumns({"_class": F.lit(0), "_part": F.lit(0), "_rank": F.lit(0).cast("long")}).schema
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the pieces of each class within the task."""
-        part, seen = TaskContext.get().partitionId(), np.zeros(room + 1, np.int64)
+        part, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE // GRID + 1, np.int64)
         for batch in batches:
             classes = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
-            order = np.argsort(classes, kind="stable")
-            sizes = np.bincount(classes, minlength=room + 1)
-            ranks = np.empty(len(classes), np.int64)
-            ranks[order] = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(seen, sizes)
-            seen += sizes
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(classes), part, np.int32)), pa.array(ranks)],
+                [*batch.columns, pa.array(np.full(len(classes), part, np.int32)), pa.array(_ranks(classes, seen))],
                 names=[*batch.schema.names, "_part", "_rank"])
 
-    ranked = save(pieces.withColumn("_class", kind).mapInArrow(rank, schema), "packing-pieces")
+    return _placed(save(pieces.withColumn("_class", kind).mapInArrow(rank, schema), "packing-pieces"))
+
+
+def pack_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The pieces of ``token_pieces``, placed as ``pack`` does.
+
+    Each task cuts and numbers its pieces in one Python process; the two functions in turn keep two processes a task.
+    """
+    cut = _cutter(tokenizer)
+
+    def cut_and_rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(SEQUENCE // GRID + 1, np.int64)
+        for pieces in cut(batches):
+            classes = -(-pieces["length"].to_numpy(np.int64) // GRID)
+            yield pieces.assign(_class=classes, _part=part, _rank=_ranks(classes, seen))
+
+    schema = f"{_pieces_schema(docs)}, _class int, _part int, _rank long"
+    return _placed(save(docs.select("doc_id", "text").mapInPandas(cut_and_rank, schema), "packing-pieces"))
+
+
+def _placed(ranked: DataFrame) -> DataFrame:
+    """Give pieces their places by ``_rank``, which numbers those of each ``_class`` within a ``_part``."""
+    room = SEQUENCE // GRID
     parts = ranked.groupBy("_class", "_part").agg(F.count("*").alias("_count"))
     offsets = save(parts.withColumn("_before", F.sum("_count").over(Window.partitionBy("_class").orderBy("_part")) - F.col("_count")),
                    "packing-offsets")
@@ -261,4 +294,4 @@ def pack(pieces: DataFrame) -> DataFrame:
     # At most SEQUENCE pieces share a sequence.
     inside = Window.partitionBy("sequence_id").orderBy(F.col("_class").desc(), "_rank")
     return (placed.withColumn("offset", F.sum("length").over(inside) - F.col("length"))
-                  .select(*pieces.columns, "sequence_id", "offset"))
+                  .select(*[c for c in ranked.columns if c not in ("_class", "_part", "_rank")], "sequence_id", "offset"))

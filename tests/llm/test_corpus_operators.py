@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import exact_duplicates, languages, licences, likelihood, mixing, near_duplicates, packing, personal_data, quality, queries, repetition
+from tarmac.llm.tables import save
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, size string"
 
@@ -144,6 +145,18 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_packing_texts_keeps_one_python_process_a_task(docs, empty, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plans = []
+    monkeypatch.setattr(packing, "save", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or save(df, name))
+    found = packing.pack_texts(docs, path)
+    assert plans[0].split("== Physical Plan ==")[1].count("MapIn") == 1
+    expected = packing.pack(packing.token_pieces(docs, path))
+    assert found.columns == expected.columns
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert packing.pack_texts(empty, path).count() == 0
+
+
 def test_repetition_rules(docs):
     assert repetition.figures("a b c a b c\nx y\nx y")[:5] == (10, 10, 0, 1, 6)
     assert repetition.figures(words(200, 3))[-1]
